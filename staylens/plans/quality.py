@@ -196,3 +196,27 @@ FROM listings GROUP BY market, host_id
 HAVING min(calculated_host_listings_count) IS NOT NULL
    AND (min(calculated_host_listings_count) <> count(DISTINCT id) OR max(calculated_host_listings_count) <> count(DISTINCT id))
 """
+
+
+def _integrity_sql() -> str:
+    from staylens.plans.mart import APARTMENTS_SQL, HOSTS_SQL
+
+    return f"""
+WITH apt AS ({APARTMENTS_SQL}), hosts AS ({HOSTS_SQL}),
+merged_listings AS (SELECT host_id, listing_id FROM apt GROUP BY host_id, listing_id),
+merged_hosts AS (SELECT host_id FROM hosts GROUP BY host_id)
+SELECT 'listing_rows' AS "check", (SELECT count(*) FROM merged_listings) AS value, CAST(NULL AS BOOLEAN) AS passed
+UNION ALL SELECT 'listing_key_repeats', v, v = 0 FROM (
+  SELECT (SELECT count(*) FROM merged_listings) - (SELECT count(*) FROM (SELECT DISTINCT listing_id, host_id FROM merged_listings) d) AS v) t
+UNION ALL SELECT 'host_rows', (SELECT count(*) FROM merged_hosts), NULL
+UNION ALL SELECT 'host_key_repeats', v, v = 0 FROM (
+  SELECT (SELECT count(*) FROM merged_hosts) - (SELECT count(*) FROM (SELECT DISTINCT host_id FROM merged_hosts) d) AS v) t
+UNION ALL SELECT 'host_orphans', v, v = 0 FROM (
+  SELECT count(*) AS v FROM merged_listings WHERE host_id IS NOT NULL AND host_id NOT IN (SELECT host_id FROM hosts)) t
+UNION ALL SELECT 'host_orphans_strict', v, v = 0 FROM (
+  SELECT count(*) AS v FROM merged_listings m WHERE host_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM hosts h WHERE h.host_id = m.host_id)) t
+"""
+
+
+INTEGRITY_CHECKS_SQL = _integrity_sql()

@@ -1,0 +1,70 @@
+"""A Parquet table that a stream upserts by key, one micro-batch at a time.
+
+Each micro-batch writes the whole new table into one of two slot folders,
+never the one holding the last committed version, and then records
+(epoch, slot) in a commit log. Readers take the slot of the latest commit.
+Replaying an epoch after a failure finds the same last commit, so it
+rewrites the same slot with the same rows: the upsert is idempotent, and a
+half-written slot is never read.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_COMMIT = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("slot", T.LongType())])
+
+
+class KeyedTable:
+    def __init__(self, root: str, keys: tuple[str, ...], schema: T.StructType):
+        self.root = root.rstrip("/")
+        self.keys = keys
+        self.schema = schema
+
+    def _commits(self, spark: SparkSession) -> DataFrame | None:
+        try:
+            return spark.read.schema(_COMMIT).parquet(f"{self.root}/_commits")
+        except AnalysisException:
+            return None
+
+    def _last_commit(self, spark: SparkSession, before: int | None = None) -> tuple[int, int] | None:
+        commits = self._commits(spark)
+        if commits is None:
+            return None
+        if before is not None:
+            commits = commits.where(F.col("epoch") < before)
+        last = commits.orderBy(F.col("epoch").desc()).limit(1).collect()
+        return (last[0]["epoch"], last[0]["slot"]) if last else None
+
+    def _slot_path(self, slot: int) -> str:
+        return f"{self.root}/slot={slot}"
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table as of the latest committed micro-batch."""
+        last = self._last_commit(spark)
+        if last is None:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(self._slot_path(last[1]))
+
+    def upsert(self, rows: DataFrame, epoch: int) -> None:
+        """Replace the rows of every key present in ``rows``, add new keys, keep the rest."""
+        spark = rows.sparkSession
+        last = self._last_commit(spark, before=epoch)
+        fresh = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        if last is None:
+            merged, slot = fresh, 0
+        else:
+            current = spark.read.schema(self.schema).parquet(self._slot_path(last[1]))
+            touched = fresh.select(*[F.col(k).alias(f"_touched_{k}") for k in self.keys]).distinct()
+            same_key = [current[k].eqNullSafe(touched[f"_touched_{k}"]) for k in self.keys]
+            cond = same_key[0]
+            for c in same_key[1:]:
+                cond = cond & c
+            kept = current.join(touched, cond, "left_anti")
+            merged, slot = kept.unionByName(fresh), 1 - last[1]
+        merged.write.mode("overwrite").parquet(self._slot_path(slot))
+        commit = spark.createDataFrame([(epoch, slot)], _COMMIT).coalesce(1)
+        commit.write.mode("overwrite").parquet(f"{self.root}/_commits/at={epoch}")
