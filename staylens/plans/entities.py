@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions import title_key
+from staylens.sources.sinks import require_checkpoint_dir
 from staylens.sources.tables import read_table
 
 GROUP = ("host_id", "title")
@@ -36,6 +37,7 @@ def connected_components(members: DataFrame, max_rounds: int = 10_000) -> DataFr
     ``members`` holds (id, host_id, title); rows with a NULL title or host
     belong to no group, but their id is still a node.
     """
+    require_checkpoint_dir(members.sparkSession)
     nodes = members.select("id").distinct()
     links = members.where(F.col("title").isNotNull() & F.col("host_id").isNotNull()).select("id", *GROUP).distinct()
     links = links.checkpoint()

@@ -19,13 +19,13 @@ def output_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/staylens"
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names; streams keep their progress under it."""
-    sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder that ``DataFrame.checkpoint()`` writes to, as the cluster names it
+    in ``spark.checkpoint.dir``; iterative jobs cut their lineage there."""
+    root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    return root.rstrip("/")
+    return root
 
 
 def run_stamp() -> str:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from staylens.operators.merge import MERGED_HOST_DDL, MERGED_LISTING_DDL, merge_hosts, merge_listings
 from staylens.plans.mart import apartments, hosts
-from staylens.sources.sinks import checkpoint_root, output_root
+from staylens.sources.sinks import output_root
 from staylens.sources.tables import SCHEMAS, struct
 from staylens.streaming.keyed_table import KeyedTable
 
@@ -76,7 +76,7 @@ def run_review_dedup(spark: SparkSession, source: FileStream, table_path: str, c
         .start()
     )
     _run(query)
-    return spark.read.parquet(table_path)
+    return spark.read.schema(SCHEMAS["listing_reviews"]).parquet(table_path)
 
 
 # ---- daily availability counts --------------------------------------------------
@@ -233,9 +233,14 @@ def run_host_merge(spark: SparkSession, listings: FileStream, table_root: str, c
 # ---- entry points over a folder of raw tables -------------------------------------
 
 def _places(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
-    """Output and checkpoint folders of a job over one input root."""
+    """Output and checkpoint folders of a job over one input root.
+
+    The checkpoint sits beside the output it describes, so progress and
+    results always move, and disappear, together.
+    """
     tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{output_root(spark)}/streams/{job}/{tag}", f"{checkpoint_root(spark)}/staylens/{job}/{tag}"
+    base = f"{output_root(spark)}/streams/{job}/{tag}"
+    return f"{base}/table", f"{base}/checkpoint"
 
 
 def review_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
