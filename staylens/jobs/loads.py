@@ -1,8 +1,9 @@
 """Staging loads: raw tables into typed staging tables, one per market.
 
-Each market-level table is written once, partitioned by market, in a single
-pass over the input; every market also gets its own named view over its
-partition, so a reader of one market touches only that market's files.
+A market-level table is written once, in a single pass over the input,
+partitioned by a folder key derived from the market, with the market kept as
+a data column; every partition folder is therefore a complete table of its
+market, registered as ``<table>_<market>`` beside the all-markets table.
 """
 
 from __future__ import annotations
@@ -17,22 +18,38 @@ from staylens.sources.sinks import Layout, ensure_namespace, output_root, row_co
 from staylens.sources.staging import calendar_parse_report, stage_calendar
 from staylens.sources.tables import check_schema, table_path
 
+PART = "market_part"
 
-def _slug(market: str) -> str:
+
+def market_part(market: F.Column) -> F.Column:
+    """A folder-safe key per market: a lower-case slug plus a hash of the exact
+    text, so two spellings never share a folder."""
+    slug = F.regexp_replace(F.lower(market), "[^a-z0-9]+", "_")
+    return F.coalesce(F.concat(slug, F.lit("_"), F.substring(F.sha1(market), 1, 8)), F.lit("no_market"))
+
+
+def _slug(market: str | None) -> str:
+    if market is None:
+        return "no_market"
     return re.sub(r"[^0-9a-z]+", "_", market.strip().lower()).strip("_") or "unnamed"
 
 
-def per_market_views(spark: SparkSession, layout: Layout, table: str) -> list[str]:
-    """Create or replace one view per market over the partitioned staging table."""
+def per_market_tables(spark: SparkSession, layout: Layout, table: str) -> list[str]:
+    """Register one table per market over its partition folder of the staging table."""
     name = layout.name(layout.staging, table)
-    markets = [r[0] for r in spark.table(name).select("market").distinct().collect()]
-    views = []
-    for m in sorted(markets, key=lambda v: (v is None, v or "")):
-        view = f"{layout.staging}.{table}_{_slug(m) if m is not None else 'no_market'}"
-        literal = "IS NULL" if m is None else "= '" + m.replace("'", "''") + "'"
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {name} WHERE market {literal}")
-        views.append(view)
-    return views
+    parts = spark.table(name).select("market", PART).distinct().collect()
+    slugs = [_slug(r["market"]) for r in parts]
+    names = []
+    for r in sorted(parts, key=lambda r: r[PART]):
+        slug = _slug(r["market"])
+        if slugs.count(slug) > 1:
+            slug = r[PART]
+        market_table = f"{layout.staging}.{table}_{slug}"
+        spark.sql(f"DROP TABLE IF EXISTS {market_table}")
+        location = f"{layout.path(layout.staging, table)}/{PART}={r[PART]}"
+        spark.sql(f"CREATE TABLE {market_table} USING parquet LOCATION '{location}'")
+        names.append(market_table)
+    return names
 
 
 def _raw(spark: SparkSession, raw_root: str, name: str) -> DataFrame:
@@ -42,9 +59,10 @@ def _raw(spark: SparkSession, raw_root: str, name: str) -> DataFrame:
 
 
 def stage_market_table(spark: SparkSession, df: DataFrame, layout: Layout, table: str) -> DataFrame:
+    """Write ``df`` as the all-markets staging table and one table per market."""
     ensure_namespace(spark, layout.staging)
-    name = save_table(df, layout, layout.staging, table, partition_by=("market",))
-    per_market_views(spark, layout, table)
+    name = save_table(df.withColumn(PART, market_part(F.col("market"))), layout, layout.staging, table, partition_by=(PART,))
+    per_market_tables(spark, layout, table)
     return spark.table(name).select(*df.columns)
 
 

@@ -51,3 +51,13 @@ def assert_same_rows(df, root: str, sql: str, ordered: bool = False):
         got, expected = sorted(got, key=_key), sorted(expected, key=_key)
     for g, e in zip(got, expected):
         assert all(_close(a, b) for a, b in zip(g, e)), (g, e)
+
+
+def assert_same_frames(got_df, want_df):
+    """Two DataFrames hold the same rows, doubles compared with a tolerance."""
+    assert got_df.columns == want_df.columns
+    got = sorted((tuple(_norm(v) for v in r) for r in got_df.collect()), key=_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in want_df.collect()), key=_key)
+    assert len(got) == len(want), (len(got), len(want))
+    for g, e in zip(got, want):
+        assert all(_close(a, b) for a, b in zip(g, e)), (g, e)

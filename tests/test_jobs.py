@@ -12,7 +12,7 @@ from staylens.plans import quality, reports, trends
 from staylens.plans.mart import long_home_value, long_inventory, long_rent
 from staylens.sources.sinks import Layout
 from staylens.sources.tables import SchemaMismatch
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_same_frames, assert_same_rows
 
 
 def rows(df):
@@ -45,8 +45,10 @@ def test_staging_keeps_every_row_per_market(spark, sf0001, scratch):
     raw = spark.read.parquet(f"{sf0001}/listings.parquet")
     assert staged.exceptAll(raw).count() == 0 and raw.exceptAll(staged).count() == 0
     for market, n in raw.groupBy("market").count().collect():
-        view = f"staging.listings_{market.lower()}"
-        assert spark.table(view).count() == n
+        per_market = spark.table(f"staging.listings_{market.lower()}")
+        assert per_market.count() == n
+        assert per_market.where(F.col("market") != market).count() == 0
+    assert "listings_austin" in [t.name for t in spark.catalog.listTables("staging")]
 
 
 def test_staging_rejects_a_wrong_schema(spark, scratch):
@@ -122,9 +124,7 @@ def test_views_equal_the_dataframe_reports(spark, sf0001, scratch):
             long_inventory(spark.read.parquet(f"{sf0001}/inventory_index.parquet")), merged),
     }
     for view, df in pairs.items():
-        got = spark.table(f"reports.{view}")
-        assert got.columns == df.columns, view
-        assert got.exceptAll(df).count() == 0 and df.exceptAll(got).count() == 0, view
+        assert_same_frames(spark.table(f"reports.{view}"), df)
     counts = {r.view_name: r.row_count for r in publish.publish_reports_into(spark, Layout(scratch)).collect()}
     assert set(counts) == set(publish.VIEWS)
 

@@ -9,6 +9,7 @@ from staylens.plans.mart import apartments, hosts
 from staylens.streaming import jobs
 from staylens.streaming.jobs import FileStream
 from tests.conftest import data_dir
+from tests.oracle import assert_same_frames
 
 
 def split(root: str, table: str, folder: str, parts: int) -> list[str]:
@@ -30,8 +31,7 @@ def publish(path: str) -> None:
 
 
 def same(a, b):
-    assert a.count() == b.count()
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert_same_frames(a, b.select(*a.columns))
 
 
 def test_review_dedup_resumes_without_loss_or_repeats(spark, scratch):
