@@ -24,7 +24,7 @@ def money(c: str | Column) -> Column:
     Every ``$`` and ``,`` is removed and the rest is read as a number; NULL,
     empty or unreadable text gives NULL.
     """
-    return F.regexp_replace(_col(c), r"[$,]", "").try_cast(T.DoubleType())
+    return F.translate(_col(c), "$,", "").try_cast(T.DoubleType())
 
 
 def listing_flag(c: str | Column) -> Column:

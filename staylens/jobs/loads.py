@@ -25,7 +25,8 @@ def market_part(market: F.Column) -> F.Column:
     """A folder-safe key per market: a lower-case slug plus a hash of the exact
     text, so two spellings never share a folder."""
     slug = F.regexp_replace(F.lower(market), "[^a-z0-9]+", "_")
-    return F.coalesce(F.concat(slug, F.lit("_"), F.substring(F.sha1(market), 1, 8)), F.lit("no_market"))
+    tag = F.lower(F.hex(F.xxhash64(market)))
+    return F.when(market.isNull(), F.lit("no_market")).otherwise(F.concat(slug, F.lit("_"), tag))
 
 
 def _slug(market: str | None) -> str:

@@ -15,7 +15,7 @@ from staylens.sources.tables import read_table
 CALENDAR_WINDOW_START = dt.date(2020, 12, 20)
 
 # Money text: '$', digits ungrouped or grouped in threes by commas, '.', two digits.
-MONEY_PATTERN = r"^\$([0-9]+|[0-9]{1,3}(,[0-9]{3})+)\.[0-9]{2}$"
+MONEY_PATTERN = r"^\$([0-9]+|[0-9]{1,3}(,[0-9]{3})+)\.[0-9]{2}\z"
 
 
 def calendar_failures(calendar: DataFrame, window_start: dt.date = CALENDAR_WINDOW_START) -> DataFrame:
