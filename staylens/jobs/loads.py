@@ -22,32 +22,29 @@ PART = "market_part"
 
 
 def market_part(market: F.Column) -> F.Column:
-    """A folder-safe key per market: a lower-case slug plus a hash of the exact
+    """A folder-safe key per market: a lower-case slug, then a hash of the exact
     text, so two spellings never share a folder."""
     slug = F.regexp_replace(F.lower(market), "[^a-z0-9]+", "_")
     tag = F.lower(F.hex(F.xxhash64(market)))
     return F.when(market.isNull(), F.lit("no_market")).otherwise(F.concat(slug, F.lit("_"), tag))
 
 
-def _slug(market: str | None) -> str:
-    if market is None:
-        return "no_market"
-    return re.sub(r"[^0-9a-z]+", "_", market.strip().lower()).strip("_") or "unnamed"
-
-
 def per_market_tables(spark: SparkSession, layout: Layout, table: str) -> list[str]:
-    """Register one table per market over its partition folder of the staging table."""
+    """Register one table per market over its partition folder of the staging table.
+
+    The markets come from the catalog's partition list, so no data is read.
+    A market's table is ``<table>_<slug>``, or ``<table>_<slug>_<hash>`` when
+    two markets share a slug.
+    """
     name = layout.name(layout.staging, table)
-    parts = spark.table(name).select("market", PART).distinct().collect()
-    slugs = [_slug(r["market"]) for r in parts]
+    parts = sorted(r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {name}").collect())
+    slugs = [re.sub(r"_[0-9a-f]+$", "", p).strip("_") or "market" for p in parts]
     names = []
-    for r in sorted(parts, key=lambda r: r[PART]):
-        slug = _slug(r["market"])
-        if slugs.count(slug) > 1:
-            slug = r[PART]
-        market_table = f"{layout.staging}.{table}_{slug}"
+    for part, slug in zip(parts, slugs):
+        suffix = slug if slugs.count(slug) == 1 else part
+        market_table = f"{layout.staging}.{table}_{suffix}"
         spark.sql(f"DROP TABLE IF EXISTS {market_table}")
-        location = f"{layout.path(layout.staging, table)}/{PART}={r[PART]}"
+        location = f"{layout.path(layout.staging, table)}/{PART}={part}"
         spark.sql(f"CREATE TABLE {market_table} USING parquet LOCATION '{location}'")
         names.append(market_table)
     return names
@@ -62,7 +59,8 @@ def _raw(spark: SparkSession, raw_root: str, name: str) -> DataFrame:
 def stage_market_table(spark: SparkSession, df: DataFrame, layout: Layout, table: str) -> DataFrame:
     """Write ``df`` as the all-markets staging table and one table per market."""
     ensure_namespace(spark, layout.staging)
-    name = save_table(df.withColumn(PART, market_part(F.col("market"))), layout, layout.staging, table, partition_by=(PART,))
+    keyed = df.withColumn(PART, market_part(F.col("market")))
+    name = save_table(keyed, layout, layout.staging, table, partition_by=(PART,))
     per_market_tables(spark, layout, table)
     return spark.table(name).select(*df.columns)
 
