@@ -42,11 +42,12 @@ def build_datamart_from(spark: SparkSession, layout: Layout) -> DataFrame:
     return row_counts(spark, written, "table_name")
 
 
-def stage_all(spark: SparkSession, raw_root: str, layout: Layout) -> None:
-    load_listings_into(spark, raw_root, layout)
-    load_calendar_into(spark, raw_root, layout)
-    load_reviews_into(spark, raw_root, layout)
-    load_reference_files_into(spark, raw_root, layout)
+def stage_all(spark: SparkSession, raw_root: str, layout: Layout, fmt: str = "parquet") -> None:
+    """Stage every raw table under ``raw_root``, given as Parquet or CSV files."""
+    load_listings_into(spark, raw_root, layout, fmt)
+    load_calendar_into(spark, raw_root, layout, fmt)
+    load_reviews_into(spark, raw_root, layout, fmt)
+    load_reference_files_into(spark, raw_root, layout, fmt)
 
 
 def build_datamart(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.sources.csv import read_csv
 from staylens.sources.sinks import Layout, ensure_namespace, output_root, row_counts, save_table
 from staylens.sources.staging import calendar_parse_report, stage_calendar
 from staylens.sources.tables import check_schema, table_path
@@ -50,7 +51,13 @@ def per_market_tables(spark: SparkSession, layout: Layout, table: str) -> list[s
     return names
 
 
-def _raw(spark: SparkSession, raw_root: str, name: str) -> DataFrame:
+def read_raw(spark: SparkSession, raw_root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Raw table ``name`` under ``raw_root`` as ``<name>.parquet`` or ``<name>.csv``,
+    rejected unless its columns and types are the declared ones."""
+    if fmt == "csv":
+        return read_csv(spark, f"{raw_root.rstrip('/')}/{name}.csv", name)
+    if fmt != "parquet":
+        raise ValueError(f"unknown raw format {fmt!r}")
     df = spark.read.parquet(table_path(raw_root, name))
     check_schema(df, name)
     return df
@@ -65,9 +72,9 @@ def stage_market_table(spark: SparkSession, df: DataFrame, layout: Layout, table
     return spark.table(name).select(*df.columns)
 
 
-def load_listings_into(spark: SparkSession, raw_root: str, layout: Layout) -> DataFrame:
+def load_listings_into(spark: SparkSession, raw_root: str, layout: Layout, fmt: str = "parquet") -> DataFrame:
     """Stage listing rows as they arrive: repeats, versions and NULL ids stay."""
-    return stage_market_table(spark, _raw(spark, raw_root, "listings"), layout, "listings")
+    return stage_market_table(spark, read_raw(spark, raw_root, "listings", fmt), layout, "listings")
 
 
 @dataclass
@@ -76,16 +83,16 @@ class CalendarLoad:
     parse_report: DataFrame
 
 
-def load_calendar_into(spark: SparkSession, raw_root: str, layout: Layout) -> CalendarLoad:
+def load_calendar_into(spark: SparkSession, raw_root: str, layout: Layout, fmt: str = "parquet") -> CalendarLoad:
     """Stage calendar rows typed, and record per market how many values did not parse."""
-    raw = _raw(spark, raw_root, "listing_calendar")
+    raw = read_raw(spark, raw_root, "listing_calendar", fmt)
     rows = stage_market_table(spark, stage_calendar(raw), layout, "calendar")
     report = save_table(calendar_parse_report(raw), layout, layout.staging, "calendar_parse_report")
     return CalendarLoad(rows, spark.table(report))
 
 
-def load_reviews_into(spark: SparkSession, raw_root: str, layout: Layout) -> DataFrame:
-    return stage_market_table(spark, _raw(spark, raw_root, "listing_reviews"), layout, "reviews")
+def load_reviews_into(spark: SparkSession, raw_root: str, layout: Layout, fmt: str = "parquet") -> DataFrame:
+    return stage_market_table(spark, read_raw(spark, raw_root, "listing_reviews", fmt), layout, "reviews")
 
 
 REFERENCE_TABLES = {
@@ -96,10 +103,10 @@ REFERENCE_TABLES = {
 }
 
 
-def load_reference_files_into(spark: SparkSession, raw_root: str, layout: Layout) -> DataFrame:
+def load_reference_files_into(spark: SparkSession, raw_root: str, layout: Layout, fmt: str = "parquet") -> DataFrame:
     """Stage the neighbourhood list and the three wide index files unchanged."""
     names = {
-        table: save_table(_raw(spark, raw_root, source), layout, layout.staging, table)
+        table: save_table(read_raw(spark, raw_root, source, fmt), layout, layout.staging, table)
         for table, source in REFERENCE_TABLES.items()
     }
     return row_counts(spark, names, "table_name")

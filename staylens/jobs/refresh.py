@@ -32,11 +32,11 @@ def check_keys(spark: SparkSession, layout: Layout) -> DataFrame:
     return spark.table(save_table(checks, layout, layout.mart, "integrity_checks"))
 
 
-def run_full_refresh(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:
-    """Run every step from the raw tables under ``raw_root`` into ``out_root``;
-    return the key-check rows of this run."""
+def run_full_refresh(spark: SparkSession, raw_root: str, out_root: str, fmt: str = "parquet") -> DataFrame:
+    """Run every step from the raw tables under ``raw_root`` (Parquet or CSV)
+    into ``out_root``; return the key-check rows of this run."""
     layout = Layout(out_root)
-    stage_all(spark, raw_root, layout)
+    stage_all(spark, raw_root, layout, fmt)
     build_datamart_from(spark, layout)
     merge_entities(spark, layout)
     checks = check_keys(spark, layout)
