@@ -20,12 +20,16 @@ def output_root(spark: SparkSession) -> str:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder that ``DataFrame.checkpoint()`` writes to, as the cluster names it
-    in ``spark.checkpoint.dir``; iterative jobs cut their lineage there."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    return root
+    """The shared folder that ``DataFrame.checkpoint()`` writes to.
+
+    It is the one the cluster names in ``spark.checkpoint.dir``. Only when the
+    session has none is one set, under the warehouse folder, which every
+    executor can reach as it holds the tables.
+    """
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{output_root(spark)}/checkpoints")
+    return sc.getCheckpointDir()
 
 
 def run_stamp() -> str:
