@@ -20,7 +20,7 @@ from staylens.operators.merge import MERGED_HOST_DDL, MERGED_LISTING_DDL, merge_
 from staylens.plans.mart import apartments, hosts
 from staylens.sources.sinks import output_root
 from staylens.sources.tables import SCHEMAS, struct
-from staylens.streaming.keyed_table import KeyedTable
+from staylens.streaming.keyed_table import KeyedTable, bucket_of
 
 
 @dataclass(frozen=True)
@@ -97,7 +97,7 @@ def daily_availability(calendar: DataFrame) -> DataFrame:
 
 def run_daily_availability(spark: SparkSession, source: FileStream, table_root: str, checkpoint: str) -> DataFrame:
     """Keep per-(market, date) counts current; each micro-batch upserts the changed dates."""
-    table = KeyedTable(table_root, ("market", "date"), DAILY_COUNTS)
+    table = KeyedTable(table_root, ("market", "date"), DAILY_COUNTS, buckets=16)
     query = (
         daily_availability(source.read(spark))
         .writeStream.outputMode("update")
@@ -112,15 +112,26 @@ def run_daily_availability(spark: SparkSession, source: FileStream, table_root:
 
 # ---- incremental merges -----------------------------------------------------------
 
-def _epoch_rows(df: DataFrame, path: str, epoch: int) -> None:
-    """Store a micro-batch's rows under ``epoch=N``; a replay rewrites the same folder."""
-    df.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+BUCKETS = 64
 
 
-def _stored(spark: SparkSession, path: str, schema: T.StructType, epoch: int) -> DataFrame:
-    """Rows stored by micro-batches up to ``epoch``."""
-    full = T.StructType(schema.fields + [T.StructField("epoch", T.LongType())])
-    return spark.read.schema(full).parquet(path).where(F.col("epoch") <= epoch).drop("epoch")
+def _store(df: DataFrame, path: str, epoch: int, by: str) -> list[int]:
+    """Store a micro-batch's rows under ``epoch=N/bucket=B``, bucketed by
+    ``by``; a replay rewrites the same folder. Returns the buckets written."""
+    keyed = df.withColumn("bucket", bucket_of([by], BUCKETS)).cache()
+    try:
+        keyed.write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/epoch={epoch}")
+        return sorted(r["bucket"] for r in keyed.select("bucket").distinct().collect())
+    finally:
+        keyed.unpersist()
+
+
+def _stored(spark: SparkSession, path: str, schema: T.StructType, epoch: int, buckets: list[int]) -> DataFrame:
+    """Rows stored by micro-batches up to ``epoch`` in the given buckets; the
+    epoch and bucket filters prune folders before any file is opened."""
+    full = T.StructType(schema.fields + [T.StructField("epoch", T.LongType()), T.StructField("bucket", T.LongType())])
+    rows = spark.read.schema(full).parquet(path)
+    return rows.where((F.col("epoch") <= epoch) & F.col("bucket").isin(buckets)).drop("epoch", "bucket")
 
 
 LISTING_COLUMNS = [f.name for f in SCHEMAS["listings"].fields]
@@ -145,21 +156,25 @@ class ListingMergeBatch:
 
     def _merge(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        new_listings = batch.where(F.col("kind") == "listing").select(*LISTING_COLUMNS)
+        new_listings = batch.where((F.col("kind") == "listing") & F.col("id").isNotNull()).select(*LISTING_COLUMNS)
         new_stays = (
             batch.where((F.col("kind") == "calendar") & F.col("listing_id").isNotNull())
             .select("market", "listing_id", "maximum_nights")
             .distinct()
         )
-        _epoch_rows(new_listings, self.listings_path, epoch)
-        _epoch_rows(new_stays, self.stays_path, epoch)
+        buckets = sorted(
+            set(_store(new_listings, self.listings_path, epoch, "id"))
+            | set(_store(new_stays, self.stays_path, epoch, "listing_id"))
+        )
+        if not buckets:
+            return
         touched = (
-            new_listings.where(F.col("id").isNotNull()).select(F.col("id").alias("touched"))
+            new_listings.select(F.col("id").alias("touched"))
             .unionByName(new_stays.select(F.col("listing_id").alias("touched")))
             .distinct()
         )
-        listings = _stored(spark, self.listings_path, SCHEMAS["listings"], epoch)
-        stays = _stored(spark, self.stays_path, STAY_SCHEMA, epoch)
+        listings = _stored(spark, self.listings_path, SCHEMAS["listings"], epoch, buckets)
+        stays = _stored(spark, self.stays_path, STAY_SCHEMA, epoch, buckets)
         listings = listings.join(touched, listings["id"] == touched["touched"], "left_semi")
         stays = stays.join(touched, stays["listing_id"] == touched["touched"], "left_semi")
         self.table.upsert(merge_listings(apartments(listings, stays)), epoch)
@@ -169,7 +184,9 @@ def run_listing_merge(
     spark: SparkSession, listings: FileStream, calendar: FileStream, table_root: str, checkpoint: str
 ) -> DataFrame:
     """Keep the merged listings current as listing and calendar files arrive."""
-    table = KeyedTable(table_root, ("host_id", "listing_id"), struct(MERGED_LISTING_DDL))
+    table = KeyedTable(
+        table_root, ("host_id", "listing_id"), struct(MERGED_LISTING_DDL), bucket_by=("listing_id",), buckets=BUCKETS
+    )
     listing_rows = listings.read(spark).select(
         F.lit("listing").alias("kind"),
         *LISTING_COLUMNS,
@@ -208,16 +225,18 @@ class HostMergeBatch:
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         new_rows = batch.select(*HOST_ROW_SCHEMA.fieldNames()).distinct()
-        _epoch_rows(new_rows, self.path, epoch)
+        buckets = _store(new_rows, self.path, epoch, "host_id")
+        if not buckets:
+            return
         touched = new_rows.select(F.col("host_id").alias("touched")).distinct()
-        rows = _stored(spark, self.path, HOST_ROW_SCHEMA, epoch)
+        rows = _stored(spark, self.path, HOST_ROW_SCHEMA, epoch, buckets)
         rows = rows.join(touched, rows["host_id"].eqNullSafe(touched["touched"]), "left_semi")
         self.table.upsert(merge_hosts(hosts(rows)), epoch)
 
 
 def run_host_merge(spark: SparkSession, listings: FileStream, table_root: str, checkpoint: str) -> DataFrame:
     """Keep the merged hosts current as listing files arrive."""
-    table = KeyedTable(table_root, ("host_id",), struct(MERGED_HOST_DDL))
+    table = KeyedTable(table_root, ("host_id",), struct(MERGED_HOST_DDL), buckets=BUCKETS)
     query = (
         listings.read(spark)
         .select(*HOST_ROW_SCHEMA.fieldNames())

@@ -1,70 +1,98 @@
 """A Parquet table that a stream upserts by key, one micro-batch at a time.
 
-Each micro-batch writes the whole new table into one of two slot folders,
-never the one holding the last committed version, and then records
-(epoch, slot) in a commit log. Readers take the slot of the latest commit.
-Replaying an epoch after a failure finds the same last commit, so it
-rewrites the same slot with the same rows: the upsert is idempotent, and a
-half-written slot is never read.
+Rows are spread over ``buckets`` by a hash of the bucket columns (the key,
+or a part of it). Each bucket is stored as versions, ``bucket=B/epoch=N``;
+a micro-batch writes a new version of only the buckets its rows fall in, and
+then records (bucket, epoch) pairs in a commit log. Readers take each
+bucket's latest committed version.
+
+Replaying a micro-batch after a failure finds the same earlier commits, so it
+rewrites the same version folders with the same rows: the upsert is
+idempotent, and a half-written version is never read. Superseded versions
+stay on storage until an operator compacts the table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMIT = T.StructType([T.StructField("epoch", T.LongType()), T.StructField("slot", T.LongType())])
+_COMMIT = T.StructType([T.StructField("bucket", T.LongType()), T.StructField("epoch", T.LongType())])
+
+
+def bucket_of(cols: Sequence[str], buckets: int) -> Column:
+    """The bucket of a row: a hash of ``cols`` modulo the bucket count."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("bigint")
 
 
 class KeyedTable:
-    def __init__(self, root: str, keys: tuple[str, ...], schema: T.StructType):
+    def __init__(
+        self,
+        root: str,
+        keys: tuple[str, ...],
+        schema: T.StructType,
+        bucket_by: tuple[str, ...] | None = None,
+        buckets: int = 64,
+    ):
         self.root = root.rstrip("/")
         self.keys = keys
         self.schema = schema
+        self.bucket_by = bucket_by or keys
+        self.buckets = buckets
 
-    def _commits(self, spark: SparkSession) -> DataFrame | None:
+    def _latest(self, spark: SparkSession, before: int | None = None) -> dict[int, int]:
+        """Latest committed epoch of each bucket, at most one row per bucket."""
         try:
-            return spark.read.schema(_COMMIT).parquet(f"{self.root}/_commits")
+            commits = spark.read.schema(_COMMIT).parquet(f"{self.root}/_commits")
         except AnalysisException:
-            return None
-
-    def _last_commit(self, spark: SparkSession, before: int | None = None) -> tuple[int, int] | None:
-        commits = self._commits(spark)
-        if commits is None:
-            return None
+            return {}
         if before is not None:
             commits = commits.where(F.col("epoch") < before)
-        last = commits.orderBy(F.col("epoch").desc()).limit(1).collect()
-        return (last[0]["epoch"], last[0]["slot"]) if last else None
+        rows = commits.groupBy("bucket").agg(F.max("epoch").alias("epoch")).collect()
+        return {r["bucket"]: r["epoch"] for r in rows}
 
-    def _slot_path(self, slot: int) -> str:
-        return f"{self.root}/slot={slot}"
+    def _version(self, bucket: int, epoch: int) -> str:
+        return f"{self.root}/bucket={bucket}/epoch={epoch}"
+
+    def _read_versions(self, spark: SparkSession, versions: dict[int, int]) -> DataFrame:
+        if not versions:
+            return spark.createDataFrame([], self.schema)
+        paths = [self._version(b, e) for b, e in sorted(versions.items())]
+        return spark.read.schema(self.schema).parquet(*paths)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as of the latest committed micro-batch."""
-        last = self._last_commit(spark)
-        if last is None:
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(self._slot_path(last[1]))
+        return self._read_versions(spark, self._latest(spark))
 
     def upsert(self, rows: DataFrame, epoch: int) -> None:
         """Replace the rows of every key present in ``rows``, add new keys, keep the rest."""
         spark = rows.sparkSession
-        last = self._last_commit(spark, before=epoch)
         fresh = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        if last is None:
-            merged, slot = fresh, 0
-        else:
-            current = spark.read.schema(self.schema).parquet(self._slot_path(last[1]))
-            touched = fresh.select(*[F.col(k).alias(f"_touched_{k}") for k in self.keys]).distinct()
-            same_key = [current[k].eqNullSafe(touched[f"_touched_{k}"]) for k in self.keys]
+        fresh = fresh.withColumn("bucket", bucket_of(self.bucket_by, self.buckets)).cache()
+        try:
+            touched = sorted(r["bucket"] for r in fresh.select("bucket").distinct().collect())
+            if not touched:
+                return
+            latest = self._latest(spark, before=epoch)
+            current = self._read_versions(spark, {b: latest[b] for b in touched if b in latest})
+            keys = fresh.select(*[F.col(k).alias(f"_touched_{k}") for k in self.keys]).distinct()
+            same_key = [current[k].eqNullSafe(keys[f"_touched_{k}"]) for k in self.keys]
             cond = same_key[0]
             for c in same_key[1:]:
                 cond = cond & c
-            kept = current.join(touched, cond, "left_anti")
-            merged, slot = kept.unionByName(fresh), 1 - last[1]
-        merged.write.mode("overwrite").parquet(self._slot_path(slot))
-        commit = spark.createDataFrame([(epoch, slot)], _COMMIT).coalesce(1)
-        commit.write.mode("overwrite").parquet(f"{self.root}/_commits/at={epoch}")
+            kept = current.join(keys, cond, "left_anti").withColumn("bucket", bucket_of(self.bucket_by, self.buckets))
+            version = kept.unionByName(fresh).withColumn("epoch", F.lit(epoch).cast("bigint"))
+            (
+                version.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("bucket", "epoch")
+                .parquet(self.root)
+            )
+            commit = spark.createDataFrame([(b, epoch) for b in touched], _COMMIT).coalesce(1)
+            commit.write.mode("overwrite").parquet(f"{self.root}/_commits/at={epoch}")
+        finally:
+            fresh.unpersist()

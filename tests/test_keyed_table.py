@@ -1,0 +1,51 @@
+"""Upserts by key: replace, add, replay and ignore uncommitted versions."""
+
+import os
+
+from staylens.sources.tables import struct
+from staylens.streaming.keyed_table import KeyedTable
+
+SCHEMA = struct("k BIGINT, v STRING")
+
+
+def table_rows(spark, table):
+    return sorted(tuple(r) for r in table.read(spark).collect())
+
+
+def frame(spark, rows):
+    return spark.createDataFrame(rows, SCHEMA)
+
+
+def test_upsert_replaces_and_adds(spark, scratch):
+    t = KeyedTable(os.path.join(scratch, "t"), ("k",), SCHEMA, buckets=4)
+    assert table_rows(spark, t) == []
+    t.upsert(frame(spark, [(1, "a"), (2, "b"), (3, "c")]), 0)
+    t.upsert(frame(spark, [(2, "B"), (4, "d")]), 1)
+    assert table_rows(spark, t) == [(1, "a"), (2, "B"), (3, "c"), (4, "d")]
+
+
+def test_replayed_epoch_gives_the_same_table(spark, scratch):
+    t = KeyedTable(os.path.join(scratch, "t"), ("k",), SCHEMA, buckets=4)
+    t.upsert(frame(spark, [(1, "a"), (2, "b")]), 0)
+    t.upsert(frame(spark, [(2, "B")]), 1)
+    once = table_rows(spark, t)
+    t.upsert(frame(spark, [(2, "B")]), 1)
+    assert table_rows(spark, t) == once == [(1, "a"), (2, "B")]
+
+
+def test_uncommitted_version_is_never_read(spark, scratch):
+    root = os.path.join(scratch, "t")
+    t = KeyedTable(root, ("k",), SCHEMA, buckets=1)
+    t.upsert(frame(spark, [(1, "a")]), 0)
+    # A version written by a micro-batch that stopped before its commit.
+    frame(spark, [(1, "half")]).write.parquet(os.path.join(root, "bucket=0", "epoch=1"))
+    assert table_rows(spark, t) == [(1, "a")]
+    t.upsert(frame(spark, [(1, "done")]), 1)
+    assert table_rows(spark, t) == [(1, "done")]
+
+
+def test_null_key_is_one_key(spark, scratch):
+    t = KeyedTable(os.path.join(scratch, "t"), ("k",), SCHEMA, buckets=2)
+    t.upsert(frame(spark, [(None, "a")]), 0)
+    t.upsert(frame(spark, [(None, "b")]), 1)
+    assert table_rows(spark, t) == [(None, "b")]
