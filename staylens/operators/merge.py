@@ -99,12 +99,20 @@ def merge_hosts(hosts: DataFrame) -> DataFrame:
 
 
 def keyed_records(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Each row as (key, record), clustered so that a key's records are adjacent.
+    """Each row as (key, record), in key order so that a key's records are adjacent.
 
     This is the grouped view of the input for inspection. It never gathers a
-    group into one value, so a key with millions of rows is no harder to write
-    than many small keys.
+    group into one value, and it range-partitions on the key plus a hash of
+    the record, so a key with a third of all rows spreads over consecutive
+    tasks instead of landing on one.
     """
     key = F.struct(*keys).alias("key")
     record = F.struct(*rows.columns).alias("record")
-    return rows.select(key, record).repartition(F.col("key")).sortWithinPartitions("key")
+    spread = F.xxhash64(F.col("record")).alias("spread")
+    return (
+        rows.select(key, record)
+        .withColumn("spread", spread)
+        .repartitionByRange("key", "spread")
+        .sortWithinPartitions("key", "spread")
+        .drop("spread")
+    )
