@@ -177,6 +177,120 @@ def top_hosts_for(listings: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("market", "rank", "host_id", "listings")
 
 
+# Minimum stay from which a listing rents by the month rather than by the night.
+LONG_STAY_NIGHTS = 30
+# Lower bounds of the review-count bands: 0, 1-9, 10-49, 50-99, 100 and more.
+REVIEW_BANDS = (0, 1, 10, 50, 100)
+
+
+def host_policy_for(listings: DataFrame, long_stay: int = LONG_STAY_NIGHTS) -> DataFrame:
+    """Per market: listing rows, mean minimum stay, share of rows requiring at
+    least ``long_stay`` nights, and share of rows whose host lists two or more
+    distinct ids in that market.
+
+    Rows are summed per host first and then per market, so a host holding a
+    twentieth of all listings is one partial row per task, never a join key.
+    """
+    per_host = (
+        listings.where(F.col("id").isNotNull())
+        .groupBy("market", "host_id")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("id").alias("ids"),
+            F.sum("minimum_nights").alias("nights"),
+            F.count("minimum_nights").alias("with_nights"),
+            F.count_if(F.col("minimum_nights") >= long_stay).alias("long_rows"),
+        )
+    )
+    return (
+        per_host.groupBy("market")
+        .agg(
+            F.sum("rows").alias("listing_rows"),
+            F.sum("nights").alias("nights"),
+            F.sum("with_nights").alias("with_nights"),
+            F.sum("long_rows").alias("long_rows"),
+            F.sum(F.when(F.col("ids") >= 2, F.col("rows")).otherwise(F.lit(0))).alias("multi_rows"),
+        )
+        .select(
+            "market",
+            "listing_rows",
+            F.try_divide(F.col("nights"), F.col("with_nights")).alias("avg_minimum_nights"),
+            (F.lit(100) * F.col("long_rows") / F.col("listing_rows")).alias("long_stay_pct"),
+            (F.lit(100) * F.col("multi_rows") / F.col("listing_rows")).alias("multi_listing_host_pct"),
+        )
+    )
+
+
+def review_band(reviews: F.Column) -> F.Column:
+    """The lower bound of the review-count band a listing falls in."""
+    band = F.lit(None).cast("bigint")
+    for bound in REVIEW_BANDS:
+        band = F.when(reviews >= bound, F.lit(bound).cast("bigint")).otherwise(band)
+    return band
+
+
+def price_by_review_band_for(listings: DataFrame) -> DataFrame:
+    """Per market and review band: rows, mean price and mean free days."""
+    return (
+        listings.where(F.col("id").isNotNull() & F.col("number_of_reviews").isNotNull())
+        .groupBy("market", review_band(F.col("number_of_reviews")).alias("min_reviews"))
+        .agg(
+            F.count(F.lit(1)).alias("listing_rows"),
+            F.avg("price").alias("avg_price"),
+            F.avg("availability_365").alias("avg_availability"),
+        )
+    )
+
+
+def supply_vs_inventory_for(calendar: DataFrame, inventory_index: DataFrame) -> DataFrame:
+    """Per market and month: distinct listings with calendar rows and available
+    listing-days, beside the mean for-sale inventory of that month."""
+    supply = (
+        calendar.where(F.col("listing_id").isNotNull())
+        .groupBy("market", month_start("date").alias("month_start"))
+        .agg(
+            F.count_distinct("listing_id").alias("active_listings"),
+            F.count_if(F.col("available") == F.lit(True)).alias("available_days"),
+        )
+    )
+    homes = (
+        market_long(inventory_index, "inventory")
+        .groupBy("market", month_start("date").alias("month_start"))
+        .agg(F.avg("inventory").alias("avg_inventory"))
+    )
+    return supply.join(homes, ["market", "month_start"], "inner").select(
+        "market",
+        "month_start",
+        "active_listings",
+        "available_days",
+        "avg_inventory",
+        ratio(F.col("active_listings"), F.col("avg_inventory")).alias("listings_per_home_for_sale"),
+    )
+
+
+def price_dispersion_for(listings: DataFrame) -> DataFrame:
+    """Per neighbourhood with two or more priced rows: rows, mean, sample
+    standard deviation and coefficient of variation of price."""
+    return (
+        listings.where(F.col("price").isNotNull())
+        .groupBy("market", "neighbourhood")
+        .agg(
+            F.count(F.lit(1)).alias("priced_rows"),
+            F.avg("price").alias("avg_price"),
+            F.stddev_samp(F.col("price").cast("double")).alias("stddev_price"),
+        )
+        .where(F.col("priced_rows") >= 2)
+        .select(
+            "market",
+            "neighbourhood",
+            "priced_rows",
+            "avg_price",
+            "stddev_price",
+            ratio(F.col("stddev_price"), F.col("avg_price")).alias("variation"),
+        )
+    )
+
+
 def _listings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "listings")
 
@@ -324,3 +438,58 @@ SELECT market, rank, host_id, listings FROM (
   FROM (SELECT market, host_id, count(DISTINCT id) AS listings FROM listings GROUP BY market, host_id) h) r
 WHERE rank <= 10
 """
+
+
+def host_policy_by_market(spark: SparkSession, root: str) -> DataFrame:
+    return host_policy_for(_listings(spark, root))
+
+
+def price_by_review_band(spark: SparkSession, root: str) -> DataFrame:
+    return price_by_review_band_for(_listings(spark, root))
+
+
+def market_supply_vs_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return supply_vs_inventory_for(_calendar(spark, root), read_table(spark, root, "inventory_index"))
+
+
+def neighbourhood_price_dispersion(spark: SparkSession, root: str) -> DataFrame:
+    return price_dispersion_for(_listings(spark, root))
+
+
+HOST_POLICY_SQL = """
+WITH h AS (SELECT market, host_id, count(DISTINCT id) AS ids FROM listings WHERE id IS NOT NULL GROUP BY 1, 2)
+SELECT l.market, count(*) AS listing_rows, avg(l.minimum_nights) AS avg_minimum_nights,
+       100 * count(*) FILTER (WHERE l.minimum_nights >= 30) / count(*) AS long_stay_pct,
+       100 * count(*) FILTER (WHERE h.ids >= 2) / count(*) AS multi_listing_host_pct
+FROM listings l JOIN h ON h.market = l.market AND h.host_id IS NOT DISTINCT FROM l.host_id
+WHERE l.id IS NOT NULL GROUP BY l.market
+"""
+
+PRICE_BY_REVIEW_BAND_SQL = """
+SELECT market, CAST(CASE WHEN number_of_reviews >= 100 THEN 100 WHEN number_of_reviews >= 50 THEN 50
+            WHEN number_of_reviews >= 10 THEN 10 WHEN number_of_reviews >= 1 THEN 1
+            WHEN number_of_reviews >= 0 THEN 0 END AS BIGINT) AS min_reviews,
+       count(*) AS listing_rows, avg(price) AS avg_price, avg(availability_365) AS avg_availability
+FROM listings WHERE id IS NOT NULL AND number_of_reviews IS NOT NULL GROUP BY 1, 2
+"""
+
+MARKET_SUPPLY_VS_INVENTORY_SQL = """
+WITH supply AS (
+  SELECT market, CAST(date_trunc('month', date) AS DATE) AS month_start, count(DISTINCT listing_id) AS active_listings,
+         count(*) FILTER (WHERE available = 't') AS available_days
+  FROM listing_calendar WHERE listing_id IS NOT NULL GROUP BY 1, 2),
+homes AS (
+  SELECT market, CAST(date_trunc('month', date) AS DATE) AS month_start, avg(v) AS avg_inventory FROM (
+    SELECT date, 'Austin' AS market, austin AS v FROM inventory_index
+    UNION ALL SELECT date, 'Boston', boston FROM inventory_index
+    UNION ALL SELECT date, 'LA', la FROM inventory_index) x GROUP BY 1, 2)
+SELECT s.market, s.month_start, s.active_listings, s.available_days, h.avg_inventory,
+       CASE WHEN h.avg_inventory = 0 THEN NULL ELSE s.active_listings / h.avg_inventory END AS listings_per_home_for_sale
+FROM supply s JOIN homes h ON s.market = h.market AND s.month_start = h.month_start
+"""
+
+NEIGHBOURHOOD_PRICE_DISPERSION_SQL = """
+SELECT market, neighbourhood, count(*) AS priced_rows, avg(price) AS avg_price, stddev_samp(price) AS stddev_price,
+       CASE WHEN avg(price) = 0 THEN NULL ELSE stddev_samp(price) / avg(price) END AS variation
+FROM listings WHERE price IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2
+"""

@@ -44,6 +44,10 @@ CASES = [
     (market.weekend_price_premium, market.WEEKEND_PRICE_PREMIUM_SQL, False),
     (market.review_activity_by_month, market.REVIEW_ACTIVITY_SQL, False),
     (market.top_hosts_by_market, market.TOP_HOSTS_SQL, False),
+    (market.host_policy_by_market, market.HOST_POLICY_SQL, False),
+    (market.price_by_review_band, market.PRICE_BY_REVIEW_BAND_SQL, False),
+    (market.market_supply_vs_inventory, market.MARKET_SUPPLY_VS_INVENTORY_SQL, False),
+    (market.neighbourhood_price_dispersion, market.NEIGHBOURHOOD_PRICE_DISPERSION_SQL, False),
 ]
 
 
