@@ -4,17 +4,30 @@ Steps run in order, each on the saved outputs of the steps before it: stage
 the raw tables, build the mart, merge listings and hosts, check keys, publish
 the views. Every step overwrites what it writes, so rerunning after a stop at
 any step, or running twice, leaves the same tables, views and check rows.
+
+A run given a ``run_id`` records each finished step under the output root;
+rerunning with the same id after a stop skips the steps already done.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.jobs.cleanse import HOST_MERGE, LISTING_MERGE, run_merge
 from staylens.jobs.datamart import build_datamart_from, stage_all
+from staylens.jobs.loads import (
+    load_calendar_into,
+    load_listings_into,
+    load_reference_files_into,
+    load_reviews_into,
+)
 from staylens.jobs.publish import publish_reports_into
 from staylens.plans.quality import integrity_checks_for
-from staylens.sources.sinks import Layout, output_root, save_table
+from staylens.sources.sinks import Layout, output_root, run_stamp, save_table
+from staylens.sources.tables import struct
 
 
 def merge_entities(spark: SparkSession, layout: Layout) -> tuple[DataFrame, DataFrame]:
@@ -32,16 +45,59 @@ def check_keys(spark: SparkSession, layout: Layout) -> DataFrame:
     return spark.table(save_table(checks, layout, layout.mart, "integrity_checks"))
 
 
-def run_full_refresh(spark: SparkSession, raw_root: str, out_root: str, fmt: str = "parquet") -> DataFrame:
+STEP_SCHEMA = struct("step STRING")
+
+
+class Progress:
+    """Steps finished by one run, kept under the output root."""
+
+    def __init__(self, spark: SparkSession, layout: Layout, run_id: str):
+        self.spark = spark
+        self.path = f"{layout.root.rstrip('/')}/_progress/{run_id}"
+
+    def done(self) -> set[str]:
+        try:
+            return {r["step"] for r in self.spark.read.schema(STEP_SCHEMA).parquet(self.path).collect()}
+        except AnalysisException:
+            return set()
+
+    def mark(self, step: str) -> None:
+        row = self.spark.createDataFrame([(step,)], STEP_SCHEMA).coalesce(1)
+        row.write.mode("overwrite").parquet(f"{self.path}/at={step}")
+
+
+def refresh_steps(spark: SparkSession, raw_root: str, layout: Layout, fmt: str) -> list[tuple[str, Callable[[], object]]]:
+    return [
+        ("stage_listings", lambda: load_listings_into(spark, raw_root, layout, fmt)),
+        ("stage_calendar", lambda: load_calendar_into(spark, raw_root, layout, fmt)),
+        ("stage_reviews", lambda: load_reviews_into(spark, raw_root, layout, fmt)),
+        ("stage_reference_files", lambda: load_reference_files_into(spark, raw_root, layout, fmt)),
+        ("build_mart", lambda: build_datamart_from(spark, layout)),
+        ("merge_listings", lambda: run_merge(spark, spark.table(layout.name(layout.mart, "apartment")), LISTING_MERGE, layout)),
+        ("merge_hosts", lambda: run_merge(spark, spark.table(layout.name(layout.mart, "host")), HOST_MERGE, layout)),
+        ("check_keys", lambda: check_keys(spark, layout)),
+        ("publish_reports", lambda: publish_reports_into(spark, layout)),
+    ]
+
+
+def run_full_refresh(
+    spark: SparkSession, raw_root: str, out_root: str, fmt: str = "parquet", run_id: str | None = None
+) -> DataFrame:
     """Run every step from the raw tables under ``raw_root`` (Parquet or CSV)
-    into ``out_root``; return the key-check rows of this run."""
+    into ``out_root``; return the key-check rows of this run.
+
+    Pass the ``run_id`` of a stopped run to resume it: finished steps are
+    skipped, the rest run in order.
+    """
     layout = Layout(out_root)
-    stage_all(spark, raw_root, layout, fmt)
-    build_datamart_from(spark, layout)
-    merge_entities(spark, layout)
-    checks = check_keys(spark, layout)
-    publish_reports_into(spark, layout)
-    return checks
+    progress = Progress(spark, layout, run_id or run_stamp())
+    finished = progress.done()
+    for step, action in refresh_steps(spark, raw_root, layout, fmt):
+        if step in finished:
+            continue
+        action()
+        progress.mark(step)
+    return spark.table(layout.name(layout.mart, "integrity_checks"))
 
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:

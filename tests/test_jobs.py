@@ -154,3 +154,29 @@ def test_orphans_under_not_in_and_strict(spark):
     nulls = check_values(spark, listings, [(1,)], [(1,), (None,)])
     assert nulls["host_orphans"] == (0, True)
     assert nulls["host_orphans_strict"] == (1, False)
+
+
+def test_resumed_run_skips_finished_steps(spark, sf0001, scratch, monkeypatch):
+    from staylens.jobs import refresh as job
+
+    expected = rows(refresh.run_full_refresh(spark, sf0001, os.path.join(scratch, "clean")))
+    out = os.path.join(scratch, "resumed")
+    real_merge = job.run_merge
+
+    def stop_at_hosts(spark_, rows_, spec, layout, **kw):
+        if spec is job.HOST_MERGE:
+            raise RuntimeError("stopped")
+        return real_merge(spark_, rows_, spec, layout, **kw)
+
+    monkeypatch.setattr(job, "run_merge", stop_at_hosts)
+    with pytest.raises(RuntimeError):
+        job.run_full_refresh(spark, sf0001, out, run_id="r1")
+    monkeypatch.setattr(job, "run_merge", real_merge)
+
+    def must_not_run(*args, **kw):
+        raise AssertionError("a finished step ran again")
+
+    monkeypatch.setattr(job, "load_listings_into", must_not_run)
+    monkeypatch.setattr(job, "build_datamart_from", must_not_run)
+    assert rows(job.run_full_refresh(spark, sf0001, out, run_id="r1")) == expected
+    assert job.Progress(spark, Layout(out), "r1").done() == {s for s, _ in job.refresh_steps(spark, sf0001, Layout(out), "parquet")}
