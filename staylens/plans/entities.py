@@ -4,7 +4,8 @@ Two ids link when a row of each shares host_id and title (trimmed, fully
 case-folded). Each (host_id, title) group is a hyperedge over its ids; the
 connected components come from iterative min-label propagation: every group
 takes the least label of its members, every id the least label of its groups,
-until no label falls. Links are never expanded into pairs, so a group of a
+and then the label of its label (pointer jumping, so a chain of n linked
+titles settles in about log n rounds rather than n), until no label falls. Links are never expanded into pairs, so a group of a
 million ids costs a million rows, not a trillion. Each round is checkpointed
 to the cluster's checkpoint folder, which keeps the plan short and lets a
 lost executor's work be recomputed from the last round only.
@@ -50,6 +51,12 @@ def connected_components(members: DataFrame, max_rounds: int = 10_000) -> DataFr
             F.least("label", "candidate").alias("label"),
             F.coalesce(F.col("candidate") < F.col("label"), F.lit(False)).alias("fell"),
         )
+        pointer = step.select(F.col("id").alias("pointer"), F.col("label").alias("pointer_label"))
+        step = step.join(pointer, step["label"] == pointer["pointer"], "left").select(
+            "id",
+            F.least("label", "pointer_label").alias("label"),
+            (F.col("fell") | F.coalesce(F.col("pointer_label") < F.col("label"), F.lit(False))).alias("fell"),
+        )
         step = step.checkpoint()
         if step.where("fell").isEmpty():
             return step.select("id", "label")

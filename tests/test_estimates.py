@@ -127,3 +127,12 @@ def test_price_model_scores_every_priced_row(spark):
     priced = read_table(spark, root, "listings").where("id IS NOT NULL AND price > 0").count()
     assert out.count() == priced
     assert out.where("predicted_price IS NULL OR predicted_price <= 0").count() == 0
+
+
+def test_long_chain_settles_in_few_rounds(spark):
+    # Made up for the test: listing i shares a title with listing i + 1 only.
+    n = 300
+    rows = [(i, 1, f"title {i}") for i in range(n)] + [(i + 1, 1, f"title {i}") for i in range(n - 1)]
+    members = spark.createDataFrame(rows, "id BIGINT, host_id BIGINT, name STRING")
+    got = {r.id: r.label for r in entities.connected_components(entities.id_groups(members), max_rounds=15).collect()}
+    assert got == {i: 0 for i in range(n)}
