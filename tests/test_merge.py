@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -138,3 +139,57 @@ def test_listing_merge_matches_row_by_row_fold(spark, rows, seed):
         assert g.number_of_reviews == sum(m[9] for m in members if m[9] is not None)
         assert g.reviews_per_month == (sum(rpm) / len(rpm) if rpm else None)
         assert g.name in {m[2] for m in members}
+
+
+def fold_listings(rows):
+    """The merge rules applied to collected rows, one key at a time, in plain Python."""
+    groups = {}
+    for r in rows:
+        groups.setdefault((r.host_id, r.listing_id), []).append(r)
+    out = {}
+    for key, members in groups.items():
+        prices = [m.price for m in members if m.price is not None]
+        rpm = [m.reviews_per_month for m in members if m.reviews_per_month is not None]
+        out[key] = (
+            sum(prices) / len(prices) if prices else None,
+            min([m.minimum_nights for m in members if m.minimum_nights is not None] + [365]),
+            max([m.maximum_nights for m in members if m.maximum_nights is not None] + [0]),
+            sum((m.availability_365 or 0) for m in members if m.price is not None),
+            sum(m.number_of_reviews for m in members if m.number_of_reviews is not None),
+            sum(rpm) / len(rpm) if rpm else None,
+            {(m.name, m.room_type, m.city, m.last_review) for m in members},
+        )
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_listing_merge_on_real_rows_matches_the_fold(spark, scale):
+    from staylens.plans.mart import model_apartment
+    from tests.conftest import data_dir
+
+    apartment = model_apartment(spark, data_dir(scale))
+    expected = fold_listings(apartment.collect())
+    got = merge_listings(apartment).collect()
+    assert len(got) == len(expected)
+    for g in got:
+        price, low, high, avail, reviews, rpm, described = expected[(g.host_id, g.listing_id)]
+        assert (g.min_night, g.max_night, g.availability, g.number_of_reviews) == (low, high, avail, reviews)
+        assert (g.price is None and price is None) or abs(g.price - price) < 1e-9
+        assert (g.reviews_per_month is None and rpm is None) or abs(g.reviews_per_month - rpm) < 1e-9
+        assert (g.name, g.room_type, g.city, g.last_review) in described
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_host_merge_on_real_rows_matches_the_fold(spark, scale):
+    from staylens.plans.mart import model_host
+    from tests.conftest import data_dir
+
+    hosts = model_host(spark, data_dir(scale))
+    rows = hosts.collect()
+    got = {r.host_id: r for r in merge_hosts(hosts).collect()}
+    totals, names = {}, {}
+    for h, n, c in rows:
+        totals[h] = totals.get(h, 0) + (c or 0)
+        names.setdefault(h, set()).add(n)
+    assert {h: r.listings_count for h, r in got.items()} == totals
+    assert all(r.host_name in names[h] for h, r in got.items())
