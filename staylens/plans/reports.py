@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions import ratio, year_number
-from staylens.operators.merge import merge_listings
-from staylens.plans.mart import apartments, long_home_value, long_inventory, long_rent
+from staylens.plans.mart import long_home_value, long_inventory, long_rent
+from staylens.plans.merges import merged_listings
 from staylens.plans.trends import yoy_inventory_for, yoy_rent_for
 from staylens.sources.tables import read_table
 
@@ -72,10 +72,6 @@ def inventory_vs_availability_for(inventory: DataFrame, merged: DataFrame) -> Da
     return availability.join(change, "city", "inner").select("avg_listing_availability", "avg_change_inventory", "city")
 
 
-def merged_listings(spark: SparkSession, root: str) -> DataFrame:
-    return merge_listings(apartments(read_table(spark, root, "listings"), read_table(spark, root, "listing_calendar")))
-
-
 def report_value_to_price(spark: SparkSession, root: str) -> DataFrame:
     return value_to_price_for(long_home_value(read_table(spark, root, "home_value_index")), merged_listings(spark, root))
 
