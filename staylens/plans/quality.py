@@ -220,3 +220,69 @@ UNION ALL SELECT 'host_orphans_strict', v, v = 0 FROM (
 
 
 INTEGRITY_CHECKS_SQL = _integrity_sql()
+
+
+def key_check(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """One row: rows, distinct keys (NULL counting as a value) and whether the key is unique."""
+    counted = rows.agg(
+        F.count(F.lit(1)).alias("row_count"), F.count_distinct(F.struct(*keys)).alias("distinct_keys")
+    )
+    return counted.select("row_count", "distinct_keys", (F.col("row_count") == F.col("distinct_keys")).alias("is_unique"))
+
+
+def row_count(rows: DataFrame) -> DataFrame:
+    return rows.agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def _merged(spark: SparkSession, root: str):
+    from staylens.plans.merges import host_merge_input, merged_hosts, merged_listings
+
+    return merged_listings(spark, root), merged_hosts(spark, root), host_merge_input(spark, root)
+
+
+def check_listing_row_count(spark: SparkSession, root: str) -> DataFrame:
+    return row_count(_merged(spark, root)[0])
+
+
+def check_listing_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    return key_check(_merged(spark, root)[0], ("listing_id", "host_id"))
+
+
+def check_host_row_count(spark: SparkSession, root: str) -> DataFrame:
+    return row_count(_merged(spark, root)[1])
+
+
+def check_host_primary_key(spark: SparkSession, root: str) -> DataFrame:
+    return key_check(_merged(spark, root)[1], ("host_id",))
+
+
+def check_host_foreign_key(spark: SparkSession, root: str) -> DataFrame:
+    """Merged listings whose host id is NOT IN the host table, counted."""
+    listings, _, hosts = _merged(spark, root)
+    return not_in_parent(listings, "host_id", hosts, "host_id").agg(F.count(F.lit(1)).alias("orphans"))
+
+
+def _check_sqls() -> tuple[str, str, str, str, str]:
+    from staylens.plans.mart import APARTMENTS_SQL, HOSTS_SQL
+
+    merged_listings = f"(SELECT host_id, listing_id FROM ({APARTMENTS_SQL}) a GROUP BY host_id, listing_id)"
+    merged_hosts = f"(SELECT host_id FROM ({HOSTS_SQL}) h GROUP BY host_id)"
+    return (
+        f"SELECT count(*) AS row_count FROM {merged_listings} m",
+        f"""SELECT count(*) AS row_count, count(DISTINCT (listing_id, host_id)) AS distinct_keys,
+                   count(*) = count(DISTINCT (listing_id, host_id)) AS is_unique FROM {merged_listings} m""",
+        f"SELECT count(*) AS row_count FROM {merged_hosts} m",
+        f"""SELECT count(*) AS row_count, count(DISTINCT (host_id)) AS distinct_keys,
+                   count(*) = count(DISTINCT (host_id)) AS is_unique FROM {merged_hosts} m""",
+        f"""SELECT count(*) AS orphans FROM {merged_listings} m
+            WHERE host_id IS NOT NULL AND host_id NOT IN (SELECT host_id FROM ({HOSTS_SQL}) h)""",
+    )
+
+
+(
+    CHECK_LISTING_ROW_COUNT_SQL,
+    CHECK_LISTING_PRIMARY_KEY_SQL,
+    CHECK_HOST_ROW_COUNT_SQL,
+    CHECK_HOST_PRIMARY_KEY_SQL,
+    CHECK_HOST_FOREIGN_KEY_SQL,
+) = _check_sqls()

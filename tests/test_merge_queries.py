@@ -43,3 +43,25 @@ def test_unknown_host_rows_count_as_the_key_check_does(spark):
         merges.merged_listings(spark, root), merges.merged_hosts(spark, root),
         merges.host_merge_input(spark, root)).collect()}
     assert orphans == checks["host_orphans"]
+
+
+CHECKS = [
+    (quality.check_listing_row_count, quality.CHECK_LISTING_ROW_COUNT_SQL),
+    (quality.check_listing_primary_key, quality.CHECK_LISTING_PRIMARY_KEY_SQL),
+    (quality.check_host_row_count, quality.CHECK_HOST_ROW_COUNT_SQL),
+    (quality.check_host_primary_key, quality.CHECK_HOST_PRIMARY_KEY_SQL),
+    (quality.check_host_foreign_key, quality.CHECK_HOST_FOREIGN_KEY_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", CHECKS, ids=[q.__name__ for q, _ in CHECKS])
+def test_key_checks_match_sql(spark, scale, query, sql):
+    root = data_dir(scale)
+    assert_same_rows(query(spark, root), root, sql)
+
+
+def test_key_check_fails_on_a_repeated_key(spark):
+    rows = spark.createDataFrame([(1, 10), (1, 10), (None, 20), (None, 20)], "host_id BIGINT, listing_id BIGINT")
+    [r] = quality.key_check(rows, ("listing_id", "host_id")).collect()
+    assert (r.row_count, r.distinct_keys, r.is_unique) == (4, 2, False)
