@@ -91,7 +91,7 @@ def run_full_refresh(
     """
     layout = Layout(out_root)
     progress = Progress(spark, layout, run_id or run_stamp())
-    finished = progress.done()
+    finished = progress.done() if run_id else set()
     for step, action in refresh_steps(spark, raw_root, layout, fmt):
         if step in finished:
             continue
