@@ -2,6 +2,8 @@
 
 from staylens.functions.columns import (
     city_or_market,
+    in_later_year,
+    in_year,
     is_weekend,
     listing_flag,
     money,
@@ -15,6 +17,8 @@ from staylens.functions.columns import (
 
 __all__ = [
     "city_or_market",
+    "in_later_year",
+    "in_year",
     "is_weekend",
     "listing_flag",
     "money",

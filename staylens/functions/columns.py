@@ -8,6 +8,8 @@ UDF.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,6 +48,18 @@ def month_number(c: str | Column) -> Column:
     return F.month(_col(c)).cast(T.LongType())
 
 
+def in_year(c: str | Column, year: int) -> Column:
+    """The date falls in ``year``, written as a date range so that the filter
+    reaches the Parquet scan (a filter on ``year(date)`` does not)."""
+    c = _col(c)
+    return (c >= F.lit(dt.date(year, 1, 1))) & (c < F.lit(dt.date(year + 1, 1, 1)))
+
+
+def in_later_year(c: str | Column, year: int) -> Column:
+    """The date falls in a year after ``year``, as a pushable date bound."""
+    return _col(c) >= F.lit(dt.date(year + 1, 1, 1))
+
+
 def month_start(c: str | Column) -> Column:
     """First day of the date's month."""
     return F.trunc(_col(c), "month")

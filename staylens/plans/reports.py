@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.functions import ratio, year_number
+from staylens.functions import in_later_year, ratio
 from staylens.plans.mart import long_home_value, long_inventory, long_rent
 from staylens.plans.merges import merged_listings
 from staylens.plans.trends import yoy_inventory_for, yoy_rent_for
@@ -21,7 +21,7 @@ def value_to_price_for(home_value: DataFrame, merged: DataFrame, after_year: int
     """Mean home value per city after ``after_year`` beside the mean merged nightly
     price per (city, room_type), with the value-to-price ratio."""
     value = (
-        home_value.where((year_number("date") > after_year) & F.col("city").isNotNull())
+        home_value.where(in_later_year("date", after_year) & F.col("city").isNotNull())
         .groupBy("city")
         .agg(F.avg("home_value").alias("home_value"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.functions import month_number, percent_change, year_number
+from staylens.functions import in_year, month_number, percent_change, year_number
 from staylens.operators.periods import consecutive_year_pairs
 from staylens.plans.mart import apartments, long_home_value, long_inventory, long_rent
 from staylens.sources.tables import read_table
@@ -32,7 +32,7 @@ def city_room_price_for(apartment: DataFrame, min_nights_below: int | None = Non
 
 def above_average_months_for(inventory: DataFrame, city: str = "Boston", year: int = 2019) -> DataFrame:
     """Months of a year whose mean inventory in a city beats the mean of all that year's rows."""
-    rows = inventory.where((F.col("city") == city) & (year_number("date") == year))
+    rows = inventory.where((F.col("city") == city) & in_year("date", year))
     year_mean = rows.select(F.avg("inventory")).scalar()
     return (
         rows.groupBy(month_number("date").alias("month"))

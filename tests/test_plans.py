@@ -65,3 +65,8 @@ def test_calendar_shrinks_before_the_listing_join(spark):
     text = plan(mart.model_apartment(spark, data_dir("sf0.01")))
     join = text.index("Join Inner")
     assert "HashAggregate" in text[join:], "distinct stays below the join"
+
+
+def test_year_filter_reaches_the_scan(spark):
+    text = plan(explore.monthly_value_vs_rent(spark, data_dir("sf0.01")))
+    assert "GreaterThanOrEqual(date,2020-01-01)" in text and "LessThan(date,2021-01-01)" in text
