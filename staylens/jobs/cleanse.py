@@ -9,6 +9,7 @@ run does the same on a fixed 100-row sample, into its own table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -35,15 +36,19 @@ TRIAL_ROWS = 100
 
 @dataclass(frozen=True)
 class MergeSpec:
+    """One merge job: its name, output table, input columns, key, output types and rules."""
+
     job: str
     table: str
     inputs: tuple[str, ...]
     key: tuple[str, ...]
     ddl: str
-    merge: object
+    merge: Callable[[DataFrame], DataFrame]
 
 
-LISTING_MERGE = MergeSpec("listing_cleanse", "apartment_merged", LISTING_MERGE_INPUT, LISTING_KEY, MERGED_LISTING_DDL, merge_listings)
+LISTING_MERGE = MergeSpec(
+    "listing_cleanse", "apartment_merged", LISTING_MERGE_INPUT, LISTING_KEY, MERGED_LISTING_DDL, merge_listings
+)
 HOST_MERGE = MergeSpec("host_cleanse", "host_merged", HOST_MERGE_INPUT, HOST_KEY, MERGED_HOST_DDL, merge_hosts)
 
 
