@@ -51,6 +51,7 @@ def test_csv_with_wrong_header_is_rejected(spark, scratch):
     import pytest
 
     path = os.path.join(scratch, "bad.csv")
+    # Made up for the test: a reviews file whose header names a wrong column.
     with open(path, "w", encoding="utf-8") as f:
         f.write("listing_id,day,market\n1,2021-01-01,Austin\n")
     with pytest.raises(Exception):

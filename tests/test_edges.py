@@ -22,6 +22,7 @@ def month_end(year, month=6):
 
 
 def test_gap_year_pairs_nothing_across_it(spark):
+    # Made up for the test: rents for 2017, 2018 and 2020, with 2019 missing.
     rows = [(month_end(2017), None, 100.0, None, None, None), (month_end(2018), None, 110.0, None, None, None),
             (month_end(2020), None, 150.0, None, None, None)]
     out = yoy_rent_for(long_rent(spark.createDataFrame(rows, RENT))).where("city1 = 'Austin'").collect()

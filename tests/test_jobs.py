@@ -53,6 +53,7 @@ def test_staging_keeps_every_row_per_market(spark, sf0001, scratch):
 
 def test_staging_rejects_a_wrong_schema(spark, scratch):
     bad = os.path.join(scratch, "raw")
+    # Made up for the test: a listings file with the wrong columns.
     spark.createDataFrame([(1, "x")], "id INT, name STRING").write.parquet(f"{bad}/listings.parquet")
     with pytest.raises(SchemaMismatch):
         loads.load_listings_into(spark, bad, Layout(os.path.join(scratch, "out")))
@@ -60,6 +61,7 @@ def test_staging_rejects_a_wrong_schema(spark, scratch):
 
 def test_calendar_load_types_and_reports_parse_failures(spark, scratch):
     raw = os.path.join(scratch, "raw")
+    # Made up for the test: a clean row, an unreadable flag and unreadable money text.
     cal = [
         (1, "2021-01-01", "t", "$1,085.00", "$1,000.00", 1, 5, "Austin"),
         (1, "2021-01-02", "x", "12.5", None, 1, 5, "Austin"),

@@ -51,6 +51,7 @@ def test_null_availability_adds_zero(spark):
 
 
 def test_descriptive_columns_come_from_one_row(spark):
+    # Made up for the test: one listing scraped twice with different descriptions.
     rows = [
         (1, 7, "B name", "Hotel room", "LA", 10, 1, 1, 1, 1, dt.date(2020, 1, 2), None),
         (1, 7, "A name", "Private room", "Los Angeles", 20, 1, 1, 1, 1, dt.date(2019, 1, 1), None),
@@ -66,6 +67,7 @@ def test_null_key_is_a_key(spark):
 
 
 def test_host_in_two_markets_counts_both(spark):
+    # Made up for the test: host 7 with equal rows in two markets, host 8 without a count.
     rows = [(7, "Sam", 2), (7, "Sam", 2), (8, "Lee", None)]
     out = {r.host_id: r for r in merge_hosts(spark.createDataFrame(rows, HOSTS)).collect()}
     assert out[7].listings_count == 4 and out[7].host_name == "Sam"
