@@ -291,6 +291,36 @@ def price_dispersion_for(listings: DataFrame) -> DataFrame:
     )
 
 
+def host_price_spread_for(listings: DataFrame) -> DataFrame:
+    """Hosts pricing listings in two or more markets: their cheapest and dearest
+    market by mean price, and the spread between the two means."""
+    per_market = (
+        listings.where(F.col("id").isNotNull() & F.col("price").isNotNull())
+        .groupBy("host_id", "market")
+        .agg(F.avg("price").alias("avg_price"))
+    )
+    return (
+        per_market.groupBy("host_id")
+        .agg(
+            F.count(F.lit(1)).alias("market_count"),
+            F.min_by("market", F.struct("avg_price", "market")).alias("cheapest_market"),
+            F.min("avg_price").alias("cheapest_avg_price"),
+            F.max_by("market", F.struct("avg_price", F.col("market"))).alias("dearest_market"),
+            F.max("avg_price").alias("dearest_avg_price"),
+        )
+        .where(F.col("market_count") >= 2)
+        .select(
+            "host_id",
+            "market_count",
+            "cheapest_market",
+            "cheapest_avg_price",
+            "dearest_market",
+            "dearest_avg_price",
+            (F.col("dearest_avg_price") - F.col("cheapest_avg_price")).alias("spread"),
+        )
+    )
+
+
 def _listings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "listings")
 
@@ -493,3 +523,18 @@ SELECT market, neighbourhood, count(*) AS priced_rows, avg(price) AS avg_price,
        CASE WHEN avg(price) = 0 THEN NULL ELSE stddev_samp(price) / avg(price) END AS variation
 FROM listings WHERE price IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2
 """
+
+
+def host_portfolio_price_spread(spark: SparkSession, root: str) -> DataFrame:
+    return host_price_spread_for(_listings(spark, root))
+
+
+HOST_PORTFOLIO_PRICE_SPREAD_SQL = """
+WITH m AS (SELECT host_id, market, avg(price) AS avg_price FROM listings
+           WHERE id IS NOT NULL AND price IS NOT NULL GROUP BY host_id, market)
+SELECT host_id, count(*) AS market_count,
+       arg_min(market, (avg_price, market)) AS cheapest_market, min(avg_price) AS cheapest_avg_price,
+       arg_max(market, (avg_price, market)) AS dearest_market, max(avg_price) AS dearest_avg_price,
+       max(avg_price) - min(avg_price) AS spread
+FROM m GROUP BY host_id HAVING count(*) >= 2
+"""

@@ -27,7 +27,7 @@ READ_ONLY = [
     market.host_multi_market_portfolio, market.neighbourhood_profile, market.room_type_mix,
     market.availability_profile, market.weekend_price_premium, market.review_activity_by_month,
     market.top_hosts_by_market, market.host_policy_by_market, market.price_by_review_band,
-    market.market_supply_vs_inventory, market.neighbourhood_price_dispersion,
+    market.market_supply_vs_inventory, market.neighbourhood_price_dispersion, market.host_portfolio_price_spread,
     approx.listing_price_quantiles_approx, approx.calendar_price_median_approx, approx.reviewed_listings_approx,
 ]
 

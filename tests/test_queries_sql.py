@@ -48,6 +48,7 @@ CASES = [
     (market.price_by_review_band, market.PRICE_BY_REVIEW_BAND_SQL, False),
     (market.market_supply_vs_inventory, market.MARKET_SUPPLY_VS_INVENTORY_SQL, False),
     (market.neighbourhood_price_dispersion, market.NEIGHBOURHOOD_PRICE_DISPERSION_SQL, False),
+    (market.host_portfolio_price_spread, market.HOST_PORTFOLIO_PRICE_SPREAD_SQL, False),
 ]
 
 
