@@ -3,7 +3,8 @@
 A run reads its input once (kept in memory or on local disk for the three
 outputs that use it), writes three JSON-lines dumps under one folder stamped
 with the run time (the input rows, the rows clustered by key, the merged
-rows), and overwrites the merged table with the declared column types. A trial
+rows), and overwrites the merged table with the declared column types. The
+dumps can be turned off for runs where nobody inspects them. A trial
 run does the same on a fixed 100-row sample, into its own table.
 """
 
@@ -59,14 +60,23 @@ def trial_sample(rows: DataFrame, n: int = TRIAL_ROWS) -> DataFrame:
 
 
 def run_merge(
-    spark: SparkSession, rows: DataFrame, spec: MergeSpec, layout: Layout, trial: bool = False, stamp: str | None = None
+    spark: SparkSession,
+    rows: DataFrame,
+    spec: MergeSpec,
+    layout: Layout,
+    trial: bool = False,
+    stamp: str | None = None,
+    dumps: bool = True,
 ) -> DataFrame:
-    """Merge ``rows``, write dumps and the merged table; return the merged table."""
+    """Merge ``rows``, write the merged table and, unless ``dumps`` is off, the
+    three run dumps; return the merged table."""
     source = rows.select(*spec.inputs)
     if trial:
         source = trial_sample(source)
     job = spec.job + ("_trial" if trial else "")
     table = spec.table + ("_trial" if trial else "")
+    if not dumps:
+        return spark.table(save_table(typed(spec.merge(source), spec.ddl), layout, layout.mart, table))
     folder = layout.run_folder(job, stamp or run_stamp())
     source = source.persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -182,3 +182,10 @@ def test_resumed_run_skips_finished_steps(spark, sf0001, scratch, monkeypatch):
     monkeypatch.setattr(job, "build_datamart_from", must_not_run)
     assert rows(job.run_full_refresh(spark, sf0001, out, run_id="r1")) == expected
     assert job.Progress(spark, Layout(out), "r1").done() == {s for s, _ in job.refresh_steps(spark, sf0001, Layout(out), "parquet")}
+
+
+def test_merge_without_dumps_writes_only_the_table(spark, sf0001, scratch):
+    layout = Layout(scratch)
+    merged = cleanse.run_merge(spark, cleanse._host_rows(spark, sf0001), cleanse.HOST_MERGE, layout, dumps=False)
+    assert merged.count() > 0
+    assert not os.path.exists(os.path.join(scratch, "runs"))
