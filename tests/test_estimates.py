@@ -4,6 +4,8 @@ brute-force union-find; the price model against a mean-only guess on held-out ro
 import math
 from collections import defaultdict
 
+import pytest
+
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
@@ -21,8 +23,9 @@ def within_rank_error(values, q, reported, rel=0.01):
     return any(abs(p - target) <= slack for p in positions)
 
 
-def test_listing_price_quantiles_within_one_percent_of_rank(spark):
-    listings = read_table(spark, data_dir("sf0.1"), "listings")
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_listing_price_quantiles_within_one_percent_of_rank(spark, scale):
+    listings = read_table(spark, data_dir(scale), "listings")
     groups = defaultdict(list)
     for r in listings.where("price IS NOT NULL").select("market", "room_type", "price").collect():
         groups[(r.market, r.room_type)].append(r.price)
@@ -35,8 +38,9 @@ def test_listing_price_quantiles_within_one_percent_of_rank(spark):
             assert within_rank_error(values, q, v), (r, q)
 
 
-def test_calendar_median_within_one_percent_of_rank(spark):
-    cal = stage_calendar(read_table(spark, data_dir("sf0.01"), "listing_calendar"))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_calendar_median_within_one_percent_of_rank(spark, scale):
+    cal = stage_calendar(read_table(spark, data_dir(scale), "listing_calendar"))
     groups = defaultdict(list)
     for r in cal.where("price IS NOT NULL").select("market", F.trunc("date", "month").alias("m"), "price").collect():
         groups[(r.market, r.m)].append(r.price)
@@ -47,8 +51,9 @@ def test_calendar_median_within_one_percent_of_rank(spark):
         assert within_rank_error(groups[(r.market, r.month_start)], 0.5, r.median_price)
 
 
-def test_reviewed_listings_within_five_percent(spark):
-    reviews = read_table(spark, data_dir("sf0.1"), "listing_reviews")
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_reviewed_listings_within_five_percent(spark, scale):
+    reviews = read_table(spark, data_dir(scale), "listing_reviews")
     exact = {
         (r.market, r.year): r.d
         for r in reviews.where("listing_id IS NOT NULL")
