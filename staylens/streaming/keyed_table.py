@@ -3,8 +3,10 @@
 Rows are spread over ``buckets`` by a hash of the bucket columns (the key,
 or a part of it). Each bucket is stored as versions, ``bucket=B/epoch=N``;
 a micro-batch writes a new version of only the buckets its rows fall in, and
-then records (bucket, epoch) pairs in a commit log. Readers take each
-bucket's latest committed version.
+then commits the table's whole bucket-to-version map as ``_commits/at=N``.
+Readers find the newest commit from the folder names alone and read that one
+small file, so the cost of a read does not grow with the number of
+micro-batches.
 
 Replaying a micro-batch after a failure finds the same earlier commits, so it
 rewrites the same version folders with the same rows: the upsert is
@@ -14,6 +16,7 @@ stay on storage until an operator compacts the table.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -44,15 +47,21 @@ class KeyedTable:
         self.bucket_by = bucket_by or keys
         self.buckets = buckets
 
-    def _latest(self, spark: SparkSession, before: int | None = None) -> dict[int, int]:
-        """Latest committed epoch of each bucket, at most one row per bucket."""
+    def _commit_epochs(self, spark: SparkSession) -> list[int]:
+        """Epochs with a commit, read from the commit folders' names."""
         try:
             commits = spark.read.schema(_COMMIT).parquet(f"{self.root}/_commits")
         except AnalysisException:
+            return []
+        found = (re.search(r"/at=(\d+)/", path) for path in commits.inputFiles())
+        return sorted({int(m.group(1)) for m in found if m})
+
+    def _latest(self, spark: SparkSession, before: int | None = None) -> dict[int, int]:
+        """Latest committed version of each bucket, as of the newest commit before ``before``."""
+        epochs = [e for e in self._commit_epochs(spark) if before is None or e < before]
+        if not epochs:
             return {}
-        if before is not None:
-            commits = commits.where(F.col("epoch") < before)
-        rows = commits.groupBy("bucket").agg(F.max("epoch").alias("epoch")).collect()
+        rows = spark.read.schema(_COMMIT).parquet(f"{self.root}/_commits/at={epochs[-1]}").collect()
         return {r["bucket"]: r["epoch"] for r in rows}
 
     def _version(self, bucket: int, epoch: int) -> str:
@@ -92,7 +101,8 @@ class KeyedTable:
                 .partitionBy("bucket", "epoch")
                 .parquet(self.root)
             )
-            commit = spark.createDataFrame([(b, epoch) for b in touched], _COMMIT).coalesce(1)
+            versions = {**latest, **{b: epoch for b in touched}}
+            commit = spark.createDataFrame(sorted(versions.items()), _COMMIT).coalesce(1)
             commit.write.mode("overwrite").parquet(f"{self.root}/_commits/at={epoch}")
         finally:
             fresh.unpersist()
