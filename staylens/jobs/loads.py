@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from staylens.sources.csv import read_csv
 from staylens.sources.sinks import Layout, ensure_namespace, output_root, row_counts, save_table
 from staylens.sources.staging import calendar_parse_report, stage_calendar
-from staylens.sources.tables import check_schema, table_path
+from staylens.plans.quality import calendar_failures
+from staylens.sources.tables import check_schema, read_table, table_path
 
 PART = "market_part"
 
@@ -128,16 +129,15 @@ def load_reference_files(spark: SparkSession, root: str) -> DataFrame:
     return load_reference_files_into(spark, root, Layout(output_root(spark)))
 
 
-def _quarantine(spark: SparkSession, raw_root: str, layout: Layout) -> DataFrame:
-    from staylens.plans.quality import calendar_failures
-
-    raw = spark.read.parquet(table_path(raw_root, "listing_calendar"))
+def quarantine_calendar(spark: SparkSession, raw_root: str, layout: Layout) -> DataFrame:
+    """Write calendar rows that fail validation to the staging quarantine table."""
+    raw = read_table(spark, raw_root, "listing_calendar")
     return spark.table(save_table(calendar_failures(raw), layout, layout.staging, "calendar_quarantine"))
 
 
 def calendar_bad_rows(spark: SparkSession, root: str) -> DataFrame:
     """Write calendar rows that fail validation to a quarantine table and return them."""
-    return _quarantine(spark, root, Layout(output_root(spark)))
+    return quarantine_calendar(spark, root, Layout(output_root(spark)))
 
 
 LOAD_LISTINGS_SQL = "SELECT * FROM listings"
