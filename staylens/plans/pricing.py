@@ -1,7 +1,8 @@
 """What drives nightly price, per market, and a price for every listing row.
 
-A linear model of log price on market-specific room type and neighbourhood
-effects plus stay limits, reviews and availability. MLlib fits it from
+A linear model of log price with market-specific effects throughout: room
+type and neighbourhood levels within each market, and a slope per market for
+minimum stay, reviews, availability and review rate. MLlib fits it from
 distributed sufficient statistics (one pass aggregates the normal
 equations), so the fit scales with rows while the model stays as small as
 the number of categories.
@@ -10,7 +11,7 @@ the number of categories.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,11 +41,17 @@ def price_features(listings: DataFrame) -> DataFrame:
 
 
 def price_pipeline(reg_param: float = 0.01) -> Pipeline:
+    """Index and encode the categories, give every market its own numeric
+    slopes, and fit a ridge-regularised linear model of log price."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORIES]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORIES], outputCols=[f"{c}_vec" for c in CATEGORIES])
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORIES] + list(NUMERIC), outputCol="features")
+    levels = [c for c in CATEGORIES if c != "market"]
+    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in levels], outputCols=[f"{c}_vec" for c in levels])
+    markets = OneHotEncoder(inputCols=["market_ix"], outputCols=["market_vec"], dropLast=False)
+    numeric = VectorAssembler(inputCols=list(NUMERIC), outputCol="numeric_vec")
+    per_market = Interaction(inputCols=["market_vec", "numeric_vec"], outputCol="market_numeric")
+    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in levels] + ["market_numeric"], outputCol="features")
     model = LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param, solver="normal")
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[*indexers, encoder, markets, numeric, per_market, assembler, model])
 
 
 def fit_price_model(features: DataFrame) -> PipelineModel:
@@ -58,19 +65,38 @@ def predict_prices(model: PipelineModel, features: DataFrame) -> DataFrame:
     )
 
 
-def price_drivers(model: PipelineModel) -> list[tuple[str, float]]:
-    """(feature, weight on log price) pairs of a fitted model, largest effect first.
+DRIVER_SCHEMA = "attribute STRING, market STRING, level STRING, weight DOUBLE"
 
-    Each category column encodes its seen labels in index order: the indexer
-    adds a slot for unseen labels and the encoder drops the last slot.
+
+def price_drivers(model: PipelineModel) -> list[tuple[str, str | None, str, float]]:
+    """(attribute, market, level, weight on log price) of every model feature,
+    largest effect first.
+
+    Room type and neighbourhood levels encode their seen labels in index
+    order (the indexer adds a slot for unseen labels and the encoder drops
+    the last slot); the numeric slopes come one block per market, in the
+    market indexer's order, with a slot for an unseen market at the end.
     """
-    indexers = model.stages[: len(CATEGORIES)]
-    names = [f"{c}={label}" for indexer, c in zip(indexers, CATEGORIES) for label in indexer.labels]
-    names += list(NUMERIC)
+    indexers = {c: stage for c, stage in zip(CATEGORIES, model.stages[: len(CATEGORIES)])}
+    names: list[tuple[str, str | None, str]] = []
+    for column, attribute in (("market_room", "room_type"), ("market_neighbourhood", "neighbourhood")):
+        for label in indexers[column].labels:
+            market, level = label.split("|", 1) if "|" in label else (None, label)
+            names.append((attribute, market, level))
+    for market in [*indexers["market"].labels, None]:
+        names += [(numeric, market, numeric) for numeric in NUMERIC]
     weights = model.stages[-1].coefficients.toArray().tolist()
     if len(names) != len(weights):
         raise ValueError(f"{len(names)} feature names for {len(weights)} weights")
-    return sorted(zip(names, weights), key=lambda kv: -abs(kv[1]))
+    rows = [(a, m, lv, w) for (a, m, lv), w in zip(names, weights)]
+    return sorted(rows, key=lambda r: -abs(r[3]))
+
+
+def price_drivers_by_market(spark: SparkSession, root: str) -> DataFrame:
+    """Fit on every priced listing row; one row per attribute level and market
+    with its weight on log price: what drives price, market by market."""
+    model = fit_price_model(price_features(read_table(spark, root, "listings")))
+    return spark.createDataFrame(price_drivers(model), DRIVER_SCHEMA)
 
 
 def price_driver_model(spark: SparkSession, root: str) -> DataFrame:

@@ -122,8 +122,20 @@ def test_price_model_beats_the_mean_on_held_out_rows(spark):
     scored = model.transform(features.where(held_out))
     r2 = RegressionEvaluator(labelCol="label", metricName="r2").evaluate(scored)
     assert r2 > 0.2
-    drivers = dict(pricing.price_drivers(model))
-    assert set(pricing.NUMERIC) <= set(drivers)
+    drivers = pricing.price_drivers(model)
+    markets = {m for _, m, _, _ in drivers if m}
+    assert markets == {"Austin", "Boston", "LA"}
+    for market in markets:
+        slopes = {lv for a, m, lv, _ in drivers if m == market and a in pricing.NUMERIC}
+        assert slopes == set(pricing.NUMERIC)
+
+
+def test_price_drivers_by_market_rows(spark):
+    out = pricing.price_drivers_by_market(spark, data_dir("sf0.01"))
+    assert out.columns == ["attribute", "market", "level", "weight"]
+    rows = out.collect()
+    assert {r.attribute for r in rows} >= {"room_type", "neighbourhood", *pricing.NUMERIC}
+    assert all(r.weight == r.weight for r in rows)
 
 
 def test_price_model_scores_every_priced_row(spark):
