@@ -11,7 +11,7 @@ from staylens.jobs.loads import (
     load_reviews_into,
 )
 from staylens.plans import mart
-from staylens.sources.sinks import Layout, ensure_namespace, output_root, row_counts, save_table
+from staylens.sources.sinks import Layout, count_rows, ensure_namespace, output_root, save_counted
 
 
 def build_datamart_from(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -38,8 +38,8 @@ def build_datamart_from(spark: SparkSession, layout: Layout) -> DataFrame:
         "inventory": mart.long_inventory(st("inventory")),
         "cities": mart.cities(spark),
     }
-    written = {name: save_table(df, layout, layout.mart, name) for name, df in models.items()}
-    return row_counts(spark, written, "table_name")
+    counted = {name: save_counted(df, layout, layout.mart, name)[1] for name, df in models.items()}
+    return count_rows(spark, counted, "table_name")
 
 
 def stage_all(spark: SparkSession, raw_root: str, layout: Layout, fmt: str = "parquet") -> None:

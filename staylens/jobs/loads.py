@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.sources.csv import read_csv
-from staylens.sources.sinks import Layout, ensure_namespace, output_root, row_counts, save_table
+from staylens.sources.sinks import Layout, count_rows, ensure_namespace, output_root, save_counted, save_table
 from staylens.sources.staging import calendar_parse_report, stage_calendar
 from staylens.plans.quality import calendar_failures
 from staylens.sources.tables import check_schema, read_table, table_path
@@ -106,11 +106,11 @@ REFERENCE_TABLES = {
 
 def load_reference_files_into(spark: SparkSession, raw_root: str, layout: Layout, fmt: str = "parquet") -> DataFrame:
     """Stage the neighbourhood list and the three wide index files unchanged."""
-    names = {
-        table: save_table(read_raw(spark, raw_root, source, fmt), layout, layout.staging, table)
+    counted = {
+        table: save_counted(read_raw(spark, raw_root, source, fmt), layout, layout.staging, table)[1]
         for table, source in REFERENCE_TABLES.items()
     }
-    return row_counts(spark, names, "table_name")
+    return count_rows(spark, counted, "table_name")
 
 
 def load_listings(spark: SparkSession, root: str) -> DataFrame:

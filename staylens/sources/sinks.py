@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -73,6 +73,19 @@ def save_table(
     return name
 
 
+def save_counted(df: DataFrame, layout: Layout, namespace: str, table: str) -> tuple[str, int]:
+    """Overwrite the table like ``save_table`` and return its name with the
+    number of rows written, counted during the write instead of by a scan."""
+    rows = Observation(f"rows_{namespace}_{table}")
+    name = save_table(df.observe(rows, F.count(F.lit(1)).alias("rows")), layout, namespace, table)
+    return name, int(rows.get["rows"])
+
+
+def count_rows(spark: SparkSession, counted: dict[str, int], label: str) -> DataFrame:
+    """One row per table: ``label`` and its row count."""
+    return spark.createDataFrame(list(counted.items()), f"{label} STRING, row_count BIGINT")
+
+
 def typed(df: DataFrame, ddl: str) -> DataFrame:
     """Select df's columns cast to the declared ``name TYPE, ...`` list, in that order."""
     cols = [c.split() for c in ddl.split(",")]
