@@ -61,10 +61,20 @@ def test_top_hosts_limit_each_group_before_the_shuffle(spark):
     assert text.count("WindowGroupLimit") >= 2
 
 
-def test_calendar_shrinks_before_the_listing_join(spark):
-    text = plan(mart.model_apartment(spark, data_dir("sf0.01")))
-    join = text.index("Join Inner")
-    assert "HashAggregate" in text[join:], "distinct stays below the join"
+def test_apartment_distinct_reuses_the_join_partitioning(spark):
+    """At scale neither side is broadcast: the calendar shrinks to distinct stay
+    limits, both sides shuffle once on (market, id), and the distinct after the
+    join needs no shuffle of its own."""
+    import re
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(mart.model_apartment(spark, data_dir("sf0.01")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanges = re.findall(r"^\(\d+\) Exchange", text, flags=re.M)
+    assert "SortMergeJoin" in text
+    assert len(exchanges) == 3, text
 
 
 def test_year_filter_reaches_the_scan(spark):
