@@ -80,3 +80,18 @@ def test_apartment_distinct_reuses_the_join_partitioning(spark):
 def test_year_filter_reaches_the_scan(spark):
     text = plan(explore.monthly_value_vs_rent(spark, data_dir("sf0.01")))
     assert "GreaterThanOrEqual(date,2020-01-01)" in text and "LessThan(date,2021-01-01)" in text
+
+
+def test_merges_aggregate_on_the_map_side(spark):
+    from staylens.plans import merges
+
+    for query in (merges.merged_listings, merges.merged_hosts):
+        text = plan(query(spark, data_dir("sf0.01")))
+        assert text.count("SortAggregate") + text.count("HashAggregate") >= 2, query.__name__
+        assert "Partial" in text or "partial_" in text, query.__name__
+
+
+def test_orphan_rows_are_counted_before_the_anti_join(spark):
+    text = plan(quality.orphan_calendar_listings(spark, data_dir("sf0.01")))
+    join = text.index("LeftAnti")
+    assert "partial_count" in text[join:], "calendar rows are counted below the join"
