@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staylens.sources.sinks import require_checkpoint_dir
 from staylens.sources.tables import table_path
 
-ARROW = {
-    "bigint": pa.int64(),
-    "int": pa.int32(),
-    "double": pa.float64(),
-    "boolean": pa.bool_(),
-    "string": pa.string(),
-    "array<bigint>": pa.list_(pa.int64()),
-    "array<double>": pa.list_(pa.float64()),
+# The Arrow and Spark type of each kind of column that the jobs make.
+TYPES = {
+    "bigint": (pa.int64(), T.LongType()),
+    "int": (pa.int32(), T.IntegerType()),
+    "double": (pa.float64(), T.DoubleType()),
+    "boolean": (pa.bool_(), T.BooleanType()),
+    "string": (pa.string(), T.StringType()),
+    "binary": (pa.binary(), T.BinaryType()),
+    "array<bigint>": (pa.list_(pa.int64()), T.ArrayType(T.LongType())),
+    "array<double>": (pa.list_(pa.float64()), T.ArrayType(T.DoubleType())),
 }
 
 # Lower-cases A-Z and leaves every other byte as it is.
@@ -46,33 +49,43 @@ def staged(df: DataFrame, label: str) -> DataFrame:
 
 
 def record_batch(columns: Iterable, fields: dict[str, str]) -> pa.RecordBatch:
-    arrays = [pa.array(c, type=ARROW[kind]) for c, kind in zip(columns, fields.values(), strict=True)]
+    arrays = [pa.array(c, type=TYPES[kind][0]) for c, kind in zip(columns, fields.values(), strict=True)]
     return pa.RecordBatch.from_arrays(arrays, names=list(fields))
 
 
-def ddl(fields: dict[str, str]) -> str:
-    return ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
+def schema_of(fields: dict[str, str]) -> T.StructType:
+    return T.StructType([T.StructField(name, TYPES[kind][1]) for name, kind in fields.items()])
 
 
 def with_computed(
-    df: DataFrame, fields: dict[str, str], compute: Callable[..., Iterable], inputs: tuple[str, ...] = ("text",)
+    df: DataFrame,
+    fields: dict[str, str],
+    compute: Callable[..., Iterable],
+    inputs: tuple[str, ...] = ("text",),
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
-    """df with new columns that ``compute`` makes from lists of the input columns' values.
+    """The ``keep`` columns of df (default: all) with new columns that ``compute`` makes of the inputs.
 
-    ``compute`` gets a batch of rows and returns one list for each field. A
-    column of df that bears a new column's name is replaced; inputs are read
-    before that.
+    ``compute`` gets a batch of rows as one list of values for each input column
+    and returns one list for each field. A column of df that bears a new
+    column's name is replaced; inputs are read before that.
     """
     taken = {name.lower() for name in fields}
-    kept = [c for c in df.columns if c.lower() not in taken]
-    args = [f"__in_{i}" for i in range(len(inputs))]
-    source = df.select(*[df[c] for c in kept], *[df[c].alias(a) for c, a in zip(inputs, args, strict=True)])
-    schema = T.StructType([df.schema[c] for c in kept] + list(T._parse_datatype_string(ddl(fields)).fields))
+    kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in taken]
+    source = df.select(*kept, *[c for c in inputs if c not in kept])
+    at = [source.columns.index(c) for c in inputs]
+    schema = T.StructType([source.schema[c] for c in kept] + schema_of(fields).fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = compute(*[batch.column(len(kept) + i).to_pylist() for i in range(len(args))])
+            made = list(compute(*[batch.column(i).to_pylist() for i in at])) if batch.num_rows else [[]] * len(fields)
             new = record_batch(made, fields)
             yield pa.RecordBatch.from_arrays(batch.columns[: len(kept)] + new.columns, names=kept + list(fields))
 
     return source.mapInArrow(run, schema)
+
+
+def with_text(docs: DataFrame, text: Column, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of docs, their text replaced and its length in n_chars, if they have it, brought up to date."""
+    new = {"text": text, "n_chars": F.length(text).cast("bigint")}
+    return docs.select(*[new.get(c, F.col(f"`{c}`")).alias(c) for c in columns])

@@ -55,8 +55,12 @@ def fingerprint(text: str | None, shingle_words: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """docs with a ``fp`` column."""
-    return with_computed(docs, {"fp": "bigint"}, lambda texts: [[fingerprint(t, shingle_words) for t in texts]])
+    """(doc_id, fp) of every row."""
+
+    def compute(texts: list) -> list:
+        return [[fingerprint(t, shingle_words) for t in texts]]
+
+    return with_computed(docs, {"fp": "bigint"}, compute, keep=["doc_id"])
 
 
 def byte_keys(max_bits: int) -> list[int]:
@@ -130,7 +134,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     empty or without words share fingerprint 0. Repeated rows stay repeated. A
     null doc_id gets the component of its text, which is null if all of it are.
     """
-    prints = staged(fingerprints(docs.select("doc_id", "text"), shingle_words).select("doc_id", "fp"), "fingerprints")
+    prints = staged(fingerprints(docs, shingle_words), "fingerprints")
     first = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     joined = components(near_links(prints, max_bits)).withColumnRenamed("node", "fp")
     group = F.coalesce("component", "fp")
