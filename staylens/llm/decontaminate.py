@@ -33,12 +33,12 @@ WORD = re.compile(rb"[^ ]+")
 
 def words_of(text: str | None) -> list[str]:
     """Lower-cased runs of letters, digits and characters outside ASCII."""
-    return b" ".join((text or "").encode().translate(PART).split()).decode().split(" ") if text else []
+    return [w.decode() for w in (text or "").encode().translate(PART).split()]
 
 
 def windows(text: str | None, size: int = 10) -> set[str]:
     """The text's windows of ``size`` words, each between spaces; a shorter text is one window."""
-    words = [w for w in words_of(text) if w]
+    words = words_of(text)
     return {f" {' '.join(words[i : i + size])} " for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
@@ -118,10 +118,11 @@ def marked(
     fields = {"n_words": "bigint", "n_hit": "bigint", "spans": "array<bigint>", "items": "array<bigint>"}
 
     def look(text: str | None) -> tuple:
-        n, hit, items = scan(text, automaton(blocks[0].value)) if blocks else (len(words_of(text)), np.zeros(0, bool), set())
-        for more in blocks[1:]:
-            _, also, others = scan(text, automaton(more.value))
-            hit, items = hit | also, items | others
+        n = len(words_of(text)) if not blocks else 0
+        hit, items = np.zeros(n, bool), set()
+        for k, block in enumerate(blocks):
+            n, also, others = scan(text, automaton(block.value))
+            hit, items = (hit | also if k else also), items | others
         spans = [x for span in original_spans(text, hit) for x in span] if hit.any() else []
         return n, int(hit.sum()), spans, sorted(i for i in items if i is not None)
 

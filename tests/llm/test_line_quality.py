@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staylens.llm.line_quality import clean, cleaned, document_verdicts, judged, line_fault
 
-PROSE = "The harbour was quiet in the early morning light. Two boats had left before dawn, as they always did."
+PROSE = "The harbour was quiet in the early morning light. Two boats had left before dawn, as they always did in spring."
 
 
 def plain_counts(text):
