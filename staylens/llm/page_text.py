@@ -113,7 +113,7 @@ def parse(html: str | None) -> Page:
         if m[2] is None:
             continue
         tag = m[2].lower()
-        if tag in INLINE and len(m[3]) < 3:
+        if tag in INLINE and not m[1] and len(m[3]) < 3:  # without attributes it can't be furniture
             if tag == "br":
                 parts.append(" ")
             continue
