@@ -23,10 +23,11 @@ def _col(c: str | Column) -> Column:
 def money(c: str | Column) -> Column:
     """Money text such as ``$1,085.00`` as a double.
 
-    Every ``$`` and ``,`` is removed and the rest is read as a number; NULL,
-    empty or unreadable text gives NULL.
+    Every ``$`` and ``,`` is removed and the rest must be a plain decimal number
+    without a sign; NULL, empty or any other text gives NULL.
     """
-    return F.translate(_col(c), "$,", "").try_cast(T.DoubleType())
+    plain = F.translate(_col(c), "$,", "")
+    return F.when(plain.rlike(r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), plain.cast(T.DoubleType()))
 
 
 def listing_flag(c: str | Column) -> Column:

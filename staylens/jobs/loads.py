@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.sources.csv import read_csv
-from staylens.sources.sinks import Layout, count_rows, ensure_namespace, output_root, save_counted, save_table
+from staylens.sources.sinks import Layout, count_rows, output_root, point_table, save_counted, save_table
 from staylens.sources.staging import calendar_parse_report, stage_calendar
 from staylens.plans.quality import calendar_failures
 from staylens.sources.tables import check_schema, read_table, table_path
@@ -34,21 +34,23 @@ def market_part(market: F.Column) -> F.Column:
 def per_market_tables(spark: SparkSession, layout: Layout, table: str) -> list[str]:
     """Register one table per market over its partition folder of the staging table.
 
-    The markets come from the catalog's partition list, so no data is read.
+    The markets come from the names of the table's files, so no data is read.
     A market's table is ``<table>_<slug>``, or ``<table>_<slug>_<hash>`` when
-    two markets share a slug.
+    two markets share a slug. Tables of markets that are gone are dropped.
     """
-    name = layout.name(layout.staging, table)
-    parts = sorted(r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {name}").collect())
-    slugs = [re.sub(r"_[0-9a-f]+$", "", p).strip("_") or "market" for p in parts]
+    staged = spark.table(layout.name(layout.staging, table))
+    found = (re.match(rf"(.*/{PART}=([^/]+))/", file) for file in staged.inputFiles())
+    folders = {m[2]: m[1] for m in found if m}
+    slugs = {part: re.sub(r"_[0-9a-f]+$", "", part).strip("_") or "market" for part in sorted(folders)}
     names = []
-    for part, slug in zip(parts, slugs):
-        suffix = slug if slugs.count(slug) == 1 else part
-        market_table = f"{layout.staging}.{table}_{suffix}"
-        spark.sql(f"DROP TABLE IF EXISTS {market_table}")
-        location = f"{layout.path(layout.staging, table)}/{PART}={part}"
-        spark.sql(f"CREATE TABLE {market_table} USING parquet LOCATION '{location}'")
-        names.append(market_table)
+    for part, slug in slugs.items():
+        suffix = slug if list(slugs.values()).count(slug) == 1 else part
+        names.append(f"{layout.staging}.{table}_{suffix}")
+        point_table(spark, names[-1], folders[part], staged.schema, market_of=table)
+    for other in spark.catalog.listTables(layout.staging, f"{table}_*"):
+        name = f"{layout.staging}.{other.name}"
+        if name not in names and spark.sql(f"SHOW TBLPROPERTIES {name} ('market_of')").first()["value"] == table:
+            spark.sql(f"DROP TABLE {name}")
     return names
 
 
@@ -66,7 +68,6 @@ def read_raw(spark: SparkSession, raw_root: str, name: str, fmt: str = "parquet"
 
 def stage_market_table(spark: SparkSession, df: DataFrame, layout: Layout, table: str) -> DataFrame:
     """Write ``df`` as the all-markets staging table and one table per market."""
-    ensure_namespace(spark, layout.staging)
     keyed = df.withColumn(PART, market_part(F.col("market")))
     name = save_table(keyed, layout, layout.staging, table, partition_by=(PART,))
     per_market_tables(spark, layout, table)

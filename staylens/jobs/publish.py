@@ -57,6 +57,9 @@ def publish_reports_into(spark: SparkSession, layout: Layout) -> DataFrame:
     names = {}
     for view, sql in VIEWS.items():
         name = f"{layout.reports}.{view}"
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql.format(mart=layout.mart)}")
+        text = sql.format(mart=layout.mart)
+        # Altering a view keeps it readable throughout; replacing one drops it first.
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {name} AS {text}")
+        spark.sql(f"ALTER VIEW {name} AS {text}")
         names[view] = name
     return row_counts(spark, names, "view_name")

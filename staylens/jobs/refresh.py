@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.jobs.cleanse import HOST_MERGE, LISTING_MERGE, run_merge
@@ -23,10 +22,11 @@ from staylens.jobs.loads import (
     load_listings_into,
     load_reference_files_into,
     load_reviews_into,
+    per_market_tables,
 )
 from staylens.jobs.publish import publish_reports_into
 from staylens.plans.quality import integrity_checks_for
-from staylens.sources.sinks import Layout, output_root, run_stamp, save_table
+from staylens.sources.sinks import Layout, attach_tables, output_root, read_if_written, run_stamp, save_table
 from staylens.sources.tables import struct
 
 
@@ -46,6 +46,7 @@ def check_keys(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 STEP_SCHEMA = struct("step STRING")
+STAGED_BY_MARKET = {"stage_listings": "listings", "stage_calendar": "calendar", "stage_reviews": "reviews"}
 
 
 class Progress:
@@ -56,10 +57,7 @@ class Progress:
         self.path = f"{layout.root.rstrip('/')}/_progress/{run_id}"
 
     def done(self) -> set[str]:
-        try:
-            return {r["step"] for r in self.spark.read.schema(STEP_SCHEMA).parquet(self.path).collect()}
-        except AnalysisException:
-            return set()
+        return {r["step"] for r in read_if_written(self.spark, self.path, STEP_SCHEMA).collect()}
 
     def mark(self, step: str) -> None:
         row = self.spark.createDataFrame([(step,)], STEP_SCHEMA).coalesce(1)
@@ -87,11 +85,16 @@ def run_full_refresh(
     into ``out_root``; return the key-check rows of this run.
 
     Pass the ``run_id`` of a stopped run to resume it: finished steps are
-    skipped, the rest run in order.
+    skipped, the rest run in order. That may be a new process with an empty catalog.
     """
     layout = Layout(out_root)
     progress = Progress(spark, layout, run_id or run_stamp())
     finished = progress.done() if run_id else set()
+    if finished:
+        attach_tables(spark, layout)
+        for step, table in STAGED_BY_MARKET.items():
+            if step in finished:
+                per_market_tables(spark, layout, table)
     for step, action in refresh_steps(spark, raw_root, layout, fmt):
         if step in finished:
             continue

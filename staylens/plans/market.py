@@ -73,14 +73,16 @@ def pearson_by_market(listings: DataFrame, x: str, y: str) -> DataFrame:
     """Pearson correlation of two listing columns per market, NULL without two
     rows or when either column is constant."""
     rows = listings.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+    a, b = F.col(x).cast("double"), F.col(y).cast("double")
     stats = rows.groupBy("market").agg(
         F.count(F.lit(1)).alias("n"),
-        F.corr(F.col(x).cast("double"), F.col(y).cast("double")).alias("r"),
-        F.var_pop(F.col(x).cast("double")).alias("vx"),
-        F.var_pop(F.col(y).cast("double")).alias("vy"),
+        F.covar_pop(a, b).alias("covariance"),
+        (F.stddev_pop(a) * F.stddev_pop(b)).alias("scale"),
+        # Rounding can leave a constant column with a variance, but not with two values.
+        ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("varied"),
     )
-    defined = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0) & ~F.isnan("r")
-    return stats.select("market", "n", F.when(defined, F.col("r")).alias("correlation"))
+    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide("covariance", "scale")))
+    return stats.select("market", "n", F.when(F.col("varied"), r).alias("correlation"))
 
 
 def host_portfolio_for(listings: DataFrame) -> DataFrame:

@@ -3,9 +3,8 @@
 A linear model of log price with market-specific effects throughout: room
 type and neighbourhood levels within each market, and a slope per market for
 minimum stay, reviews, availability and review rate. MLlib fits it from
-distributed sufficient statistics (one pass aggregates the normal
-equations), so the fit scales with rows while the model stays as small as
-the number of categories.
+distributed gradients, so the fit scales with rows while the model stays as
+small as the number of categories.
 """
 
 from __future__ import annotations
@@ -23,26 +22,29 @@ NUMERIC = ("log_min_nights", "log_reviews", "availability_share", "reviews_per_m
 
 
 def price_features(listings: DataFrame) -> DataFrame:
-    """Listing rows with an id and a positive price, with model features."""
-    return listings.where(F.col("id").isNotNull() & (F.col("price") > 0)).select(
+    """Listing rows with an id, with model features; ``label`` is NULL without a positive price."""
+    return listings.where(F.col("id").isNotNull()).select(
         "market",
         "id",
         "room_type",
         "neighbourhood",
         "price",
-        F.log1p(F.col("price").cast("double")).alias("label"),
+        F.when(F.col("price") > 0, F.log1p(F.col("price").cast("double"))).alias("label"),
         F.concat_ws("|", "market", "room_type").alias("market_room"),
         F.concat_ws("|", "market", "neighbourhood").alias("market_neighbourhood"),
-        F.log1p(F.greatest(F.col("minimum_nights"), F.lit(0)).cast("double")).alias("log_min_nights"),
-        F.log1p(F.greatest(F.col("number_of_reviews"), F.lit(0)).cast("double")).alias("log_reviews"),
-        (F.col("availability_365").cast("double") / 365).alias("availability_share"),
+        F.log1p(F.greatest("minimum_nights", F.lit(0)).cast("double")).alias("log_min_nights"),
+        F.log1p(F.greatest("number_of_reviews", F.lit(0)).cast("double")).alias("log_reviews"),
+        (F.coalesce("availability_365", F.lit(0)).cast("double") / 365).alias("availability_share"),
         F.coalesce(F.col("reviews_per_month"), F.lit(0.0)).alias("reviews_per_month_or_0"),
     )
 
 
 def price_pipeline(reg_param: float = 0.01) -> Pipeline:
     """Index and encode the categories, give every market its own numeric
-    slopes, and fit a ridge-regularised linear model of log price."""
+    slopes, and fit a ridge-regularised linear model of log price.
+
+    The solver has no limit on the number of levels. Levels that no priced
+    listing has are predicted from the rest of a listing's attributes."""
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORIES]
     levels = [c for c in CATEGORIES if c != "market"]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in levels], outputCols=[f"{c}_vec" for c in levels])
@@ -50,12 +52,13 @@ def price_pipeline(reg_param: float = 0.01) -> Pipeline:
     numeric = VectorAssembler(inputCols=list(NUMERIC), outputCol="numeric_vec")
     per_market = Interaction(inputCols=["market_vec", "numeric_vec"], outputCol="market_numeric")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in levels] + ["market_numeric"], outputCol="features")
-    model = LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param, solver="normal")
+    model = LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param, solver="l-bfgs")
     return Pipeline(stages=[*indexers, encoder, markets, numeric, per_market, assembler, model])
 
 
 def fit_price_model(features: DataFrame) -> PipelineModel:
-    return price_pipeline().fit(features)
+    """Fit on the rows that have a price."""
+    return price_pipeline().fit(features.where("label IS NOT NULL"))
 
 
 def predict_prices(model: PipelineModel, features: DataFrame) -> DataFrame:
@@ -100,6 +103,6 @@ def price_drivers_by_market(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_driver_model(spark: SparkSession, root: str) -> DataFrame:
-    """Fit on every priced listing row and predict each row's price."""
+    """Fit on every priced listing row and predict the price of all of them, unpriced ones included."""
     features = price_features(read_table(spark, root, "listings"))
     return predict_prices(fit_price_model(features), features)

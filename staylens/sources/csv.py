@@ -4,9 +4,10 @@ Listing titles may hold commas, doubled quotes and newlines inside quoted
 fields, so the listings reader parses quoted fields across lines; such a
 file is read whole by one task, which is why only listings use that mode.
 The other tables are line-oriented and split freely across tasks. Every
-reader applies the declared schema instead of inferring one, so values that
-do not fit their column become NULL rather than changing a column's type, and
-a header whose names differ from the declared columns is rejected.
+reader applies the declared schema instead of inferring one. A value that does
+not fit its column's type fails the read, and so does a header whose names
+differ from the declared columns, as bad input must not turn into NULL unseen.
+Deliver listings as many files, since each is one task.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ def read_csv(spark: SparkSession, path: str, name: str, multiline: bool | None =
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("mode", "PERMISSIVE")
+        .option("mode", "FAILFAST")
         .option("enforceSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

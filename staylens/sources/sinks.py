@@ -1,17 +1,22 @@
 """Where jobs write, and how.
 
 Tables are saved under an output root given by the caller, one folder per
-namespace and table, and registered in the session catalog. Writes overwrite,
-so a rerun replaces a table instead of appending to it or failing.
+namespace and table, and registered in the session catalog. Every write makes a
+new folder and then moves the table to it, so a rerun replaces a table instead
+of appending to it or failing, and jobs can run at once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
+import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def output_root(spark: SparkSession) -> str:
@@ -39,7 +44,10 @@ def run_stamp() -> str:
 
 @dataclass(frozen=True)
 class Layout:
-    """Namespaces and folders of one deployment under ``root``."""
+    """Namespaces and folders of one deployment under ``root``.
+
+    Deployments that share a catalog need namespaces of their own.
+    """
 
     root: str
     staging: str = "staging"
@@ -60,19 +68,78 @@ def ensure_namespace(spark: SparkSession, name: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet files under path, or no rows if nothing has been written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as failure:
+        if failure.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def point_table(spark: SparkSession, name: str, folder: str, schema: T.StructType, market_of: str = "") -> None:
+    """Make ``name`` the table of the files in folder and below.
+
+    A table that exists is moved to the folder in one step, so readers see
+    either the old files or the new ones.
+    """
+    columns = [(f.name, f.dataType.simpleString()) for f in schema.fields]
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes != columns:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    ddl = ", ".join(f"`{c}` {kind}" for c, kind in columns)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet OPTIONS (recursiveFileLookup 'true') "
+        f"LOCATION '{folder}' TBLPROPERTIES ('market_of' '{market_of}')"
+    )
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(name)
+
+
 def save_table(
     df: DataFrame, layout: Layout, namespace: str, table: str, partition_by: tuple[str, ...] = ()
 ) -> str:
-    """Overwrite table ``namespace.table`` with df and return its name."""
-    ensure_namespace(df.sparkSession, namespace)
-    writer = df.write.mode("overwrite").format("parquet").option("path", layout.path(namespace, table))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    """Make df the content of table ``namespace.table`` and return its name.
+
+    Every write goes to a folder of its own, so jobs that run at once don't
+    touch each other's files, and a query that has begun on the old files can
+    finish. Folders of earlier writes stay until an operator removes them.
+    ``partition_by`` columns name subfolders and aren't columns of the table.
+    """
+    spark = df.sparkSession
+    ensure_namespace(spark, namespace)
+    folder = f"{layout.path(namespace, table)}/run-{run_stamp()}-{uuid.uuid4().hex[:8]}"
+    df.write.partitionBy(*partition_by).parquet(folder)
     name = layout.name(namespace, table)
-    writer.saveAsTable(name)
+    point_table(spark, name, folder, df.drop(*partition_by).schema)
     return name
 
 
+def attach_tables(spark: SparkSession, layout: Layout) -> None:
+    """Register the newest files of every table under the layout's root.
+
+    A new process may start with an empty catalog; this gives it the tables that
+    earlier ones wrote.
+    """
+    for namespace in (layout.staging, layout.mart):
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+        try:
+            files = reader.load(f"{layout.root.rstrip('/')}/{namespace}").inputFiles()
+        except AnalysisException as failure:
+            if failure.getCondition() != "PATH_NOT_FOUND":
+                raise
+            continue
+        ensure_namespace(spark, namespace)
+        newest: dict[str, str] = {}
+        for file in files:
+            found = re.match(rf"(.*/{namespace}/([^/]+)/run-[^/]+)/", file)
+            if found:
+                newest[found[2]] = max(newest.get(found[2], ""), found[1])
+        for table, folder in newest.items():
+            schema = spark.read.option("recursiveFileLookup", True).parquet(folder).schema
+            point_table(spark, layout.name(namespace, table), folder, schema)
+
+
 def save_counted(df: DataFrame, layout: Layout, namespace: str, table: str) -> tuple[str, int]:
     """Overwrite the table like ``save_table`` and return its name with the
     number of rows written, counted during the write instead of by a scan."""

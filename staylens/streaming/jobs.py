@@ -11,16 +11,14 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staylens.operators.merge import MERGED_HOST_DDL, MERGED_LISTING_DDL, merge_hosts, merge_listings
 from staylens.plans.mart import apartments, hosts
-from staylens.sources.sinks import output_root
-from staylens.sources.tables import SCHEMAS, struct
-from staylens.streaming.keyed_table import KeyedTable, bucket_of
+from staylens.sources.sinks import output_root, read_if_written
+from staylens.sources.tables import SCHEMAS, struct, table_path
 
 
 @dataclass(frozen=True)
@@ -39,9 +37,13 @@ class FileStream:
         return reader.parquet(self.folder)
 
 
-def raw_stream(root: str, table: str) -> FileStream:
-    """The stream of a raw table stored as ``<root>/<table>.parquet``."""
-    return FileStream(root, f"{table}.parquet", table)
+def raw_stream(spark: SparkSession, root: str, table: str) -> FileStream:
+    """The stream of a raw table stored as ``<root>/<table>.parquet``, a file or a folder of files."""
+    path = table_path(root, table)
+    files = spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles()
+    if any(file.endswith(f"/{table}.parquet") for file in files):
+        return FileStream(root, f"{table}.parquet", table)
+    return FileStream(path, "*.parquet", table)
 
 
 def _run(query) -> None:
@@ -95,98 +97,92 @@ def daily_availability(calendar: DataFrame) -> DataFrame:
     )
 
 
-def run_daily_availability(spark: SparkSession, source: FileStream, table_root: str, checkpoint: str) -> DataFrame:
-    """Keep per-(market, date) counts current; each micro-batch upserts the changed dates."""
-    table = KeyedTable(table_root, ("market", "date"), DAILY_COUNTS, buckets=16)
+def run_daily_availability(spark: SparkSession, source: FileStream, table_path: str, checkpoint: str) -> DataFrame:
+    """Keep per-(market, date) counts current.
+
+    The counts live in the checkpoint; there is one row for each market and day,
+    so each micro-batch writes the table anew.
+    """
     query = (
         daily_availability(source.read(spark))
-        .writeStream.outputMode("update")
-        .foreachBatch(lambda rows, epoch: table.upsert(rows, epoch))
+        .writeStream.outputMode("complete")
+        .foreachBatch(lambda rows, epoch: rows.write.mode("overwrite").parquet(table_path))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
-    return table.read(spark)
+    return read_if_written(spark, table_path, DAILY_COUNTS)
 
 
 # ---- incremental merges -----------------------------------------------------------
 
-BUCKETS = 64
+BUCKET = T.StructField("bucket", T.LongType())
 
 
-def _store(df: DataFrame, path: str, epoch: int, by: str) -> list[int]:
-    """Store a micro-batch's rows under ``epoch=N/bucket=B``, bucketed by
-    ``by``; a replay rewrites the same folder. Returns the buckets written."""
-    keyed = df.withColumn("bucket", bucket_of([by], BUCKETS)).cache()
-    try:
-        keyed.write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/epoch={epoch}")
-        return sorted(r["bucket"] for r in keyed.select("bucket").distinct().collect())
-    finally:
-        keyed.unpersist()
+def _bucket(column: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("bigint").alias("bucket")
 
 
-def _stored(spark: SparkSession, path: str, schema: T.StructType, epoch: int, buckets: list[int]) -> DataFrame:
-    """Rows stored by micro-batches up to ``epoch`` in the given buckets; the
-    epoch and bucket filters prune folders before any file is opened."""
-    full = T.StructType(schema.fields + [T.StructField("epoch", T.LongType()), T.StructField("bucket", T.LongType())])
-    rows = spark.read.schema(full).parquet(path)
-    return rows.where((F.col("epoch") <= epoch) & F.col("bucket").isin(buckets)).drop("epoch", "bucket")
+class Facts:
+    """Distinct rows that a stream has brought, kept by micro-batch and bucket."""
 
+    def __init__(self, path: str, schema: T.StructType, by: str, buckets: int):
+        self.path, self.schema, self.by, self.buckets = path, schema, by, buckets
 
-LISTING_COLUMNS = [f.name for f in SCHEMAS["listings"].fields]
-STAY_SCHEMA = struct("market STRING, listing_id BIGINT, maximum_nights BIGINT")
+    def until(self, spark: SparkSession, epoch: int) -> DataFrame:
+        """Rows of micro-batches up to ``epoch``, with their bucket."""
+        full = T.StructType([*self.schema.fields, T.StructField("epoch", T.LongType()), BUCKET])
+        return read_if_written(spark, self.path, full).where(F.col("epoch") <= epoch).drop("epoch")
+
+    def add(self, rows: DataFrame, epoch: int) -> set[int]:
+        """Store the rows that no earlier micro-batch brought; return their buckets.
+
+        A replayed micro-batch finds the same earlier ones and writes the same rows.
+        """
+        names = self.schema.fieldNames()
+        new = rows.select(*names).subtract(self.until(rows.sparkSession, epoch - 1).select(*names))
+        folder = f"{self.path}/epoch={epoch}"
+        dealt = new.withColumn("bucket", _bucket(self.by, self.buckets)).repartition("bucket")
+        dealt.write.mode("overwrite").partitionBy("bucket").parquet(folder)
+        written = rows.sparkSession.read.schema(T.StructType([*self.schema.fields, BUCKET])).parquet(folder)
+        return {r["bucket"] for r in written.select("bucket").distinct().collect()}
+
+
+def _replace(merged: DataFrame, by: str, buckets: int, table: str) -> None:
+    """Put the merged rows in the place of their buckets' rows; other buckets stay."""
+    dealt = merged.withColumn("bucket", _bucket(by, buckets)).repartition("bucket")
+    dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
+
+
+def _merged(spark: SparkSession, table: str, ddl: str) -> DataFrame:
+    return read_if_written(spark, table, T.StructType([*struct(ddl).fields, BUCKET])).drop("bucket")
 
 
-class ListingMergeBatch:
-    """One micro-batch of listing and calendar rows: store them, then recompute
-    the merged rows of every listing id they touch, in all markets, and upsert."""
-
-    def __init__(self, state_root: str, table: KeyedTable):
-        self.listings_path = f"{state_root}/listings"
-        self.stays_path = f"{state_root}/stays"
-        self.table = table
-
-    def __call__(self, batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self._merge(batch, epoch)
-        finally:
-            batch.unpersist()
-
-    def _merge(self, batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        new_listings = batch.where((F.col("kind") == "listing") & F.col("id").isNotNull()).select(*LISTING_COLUMNS)
-        new_stays = (
-            batch.where((F.col("kind") == "calendar") & F.col("listing_id").isNotNull())
-            .select("market", "listing_id", "maximum_nights")
-            .distinct()
-        )
-        buckets = sorted(
-            set(_store(new_listings, self.listings_path, epoch, "id"))
-            | set(_store(new_stays, self.stays_path, epoch, "listing_id"))
-        )
-        if not buckets:
-            return
-        touched = (
-            new_listings.select(F.col("id").alias("touched"))
-            .unionByName(new_stays.select(F.col("listing_id").alias("touched")))
-            .distinct()
-        )
-        listings = _stored(spark, self.listings_path, SCHEMAS["listings"], epoch, buckets)
-        stays = _stored(spark, self.stays_path, STAY_SCHEMA, epoch, buckets)
-        listings = listings.join(touched, listings["id"] == touched["touched"], "left_semi")
-        stays = stays.join(touched, stays["listing_id"] == touched["touched"], "left_semi")
-        self.table.upsert(merge_listings(apartments(listings, stays)), epoch)
+LISTING_COLUMNS = [f.name for f in SCHEMAS["listings"].fields]
+STAY_SCHEMA = struct("market STRING, listing_id BIGINT, maximum_nights BIGINT")
 
 
 def run_listing_merge(
-    spark: SparkSession, listings: FileStream, calendar: FileStream, table_root: str, checkpoint: str
+    spark: SparkSession, listings: FileStream, calendar: FileStream, table_root: str, checkpoint: str, buckets: int = 64
 ) -> DataFrame:
-    """Keep the merged listings current as listing and calendar files arrive."""
-    table = KeyedTable(
-        table_root, ("host_id", "listing_id"), struct(MERGED_LISTING_DDL), bucket_by=("listing_id",), buckets=BUCKETS
-    )
+    """Keep the merged listings current as listing and calendar files arrive.
+
+    Each micro-batch merges anew the buckets of listing ids for which it brings
+    facts not seen before, from all stored facts. ``buckets`` must stay the
+    same for a table.
+    """
+    table = f"{table_root}/merged"
+    known = Facts(f"{table_root}/listings", SCHEMAS["listings"], "id", buckets)
+    stays = Facts(f"{table_root}/stays", STAY_SCHEMA, "listing_id", buckets)
+
+    def merge(batch: DataFrame, epoch: int) -> None:
+        touched = known.add(batch.where("kind = 'listing' AND id IS NOT NULL"), epoch)
+        touched |= stays.add(batch.where("kind = 'calendar' AND listing_id IS NOT NULL"), epoch)
+        if touched:
+            both = (f.until(batch.sparkSession, epoch).where(F.col("bucket").isin(touched)).drop("bucket") for f in (known, stays))
+            _replace(merge_listings(apartments(*both)), "listing_id", buckets, table)
+
     listing_rows = listings.read(spark).select(
         F.lit("listing").alias("kind"),
         *LISTING_COLUMNS,
@@ -202,51 +198,41 @@ def run_listing_merge(
     )
     query = (
         listing_rows.unionByName(calendar_rows)
-        .writeStream.foreachBatch(ListingMergeBatch(f"{table_root}/_ingested", table))
+        .writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
-    return table.read(spark)
+    return _merged(spark, table, MERGED_LISTING_DDL)
 
 
 HOST_ROW_SCHEMA = struct("market STRING, host_id BIGINT, host_name STRING, calculated_host_listings_count BIGINT")
 
 
-class HostMergeBatch:
-    """One micro-batch of listing rows: store their host rows, then recompute
-    the merged row of every host they touch and upsert it."""
-
-    def __init__(self, state_root: str, table: KeyedTable):
-        self.path = f"{state_root}/hosts"
-        self.table = table
-
-    def __call__(self, batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        new_rows = batch.select(*HOST_ROW_SCHEMA.fieldNames()).distinct()
-        buckets = _store(new_rows, self.path, epoch, "host_id")
-        if not buckets:
-            return
-        touched = new_rows.select(F.col("host_id").alias("touched")).distinct()
-        rows = _stored(spark, self.path, HOST_ROW_SCHEMA, epoch, buckets)
-        rows = rows.join(touched, rows["host_id"].eqNullSafe(touched["touched"]), "left_semi")
-        self.table.upsert(merge_hosts(hosts(rows)), epoch)
+def run_host_merge(
+    spark: SparkSession, listings: FileStream, table_root: str, checkpoint: str, buckets: int = 64
+) -> DataFrame:
+    """Keep the merged hosts current as listing files arrive, as ``run_listing_merge`` does for listings."""
+    table = f"{table_root}/merged"
+    known = Facts(f"{table_root}/hosts", HOST_ROW_SCHEMA, "host_id", buckets)
 
+    def merge(batch: DataFrame, epoch: int) -> None:
+        touched = known.add(batch, epoch)
+        if touched:
+            rows = known.until(batch.sparkSession, epoch).where(F.col("bucket").isin(touched)).drop("bucket")
+            _replace(merge_hosts(hosts(rows)), "host_id", buckets, table)
 
-def run_host_merge(spark: SparkSession, listings: FileStream, table_root: str, checkpoint: str) -> DataFrame:
-    """Keep the merged hosts current as listing files arrive."""
-    table = KeyedTable(table_root, ("host_id",), struct(MERGED_HOST_DDL), buckets=BUCKETS)
     query = (
         listings.read(spark)
         .select(*HOST_ROW_SCHEMA.fieldNames())
-        .writeStream.foreachBatch(HostMergeBatch(f"{table_root}/_ingested", table))
+        .writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
-    return table.read(spark)
+    return _merged(spark, table, MERGED_HOST_DDL)
 
 
 # ---- entry points over a folder of raw tables -------------------------------------
@@ -264,22 +250,22 @@ def _places(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
 
 def review_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _places(spark, "review_dedup", root)
-    return run_review_dedup(spark, raw_stream(root, "listing_reviews"), out, ckpt)
+    return run_review_dedup(spark, raw_stream(spark, root, "listing_reviews"), out, ckpt)
 
 
 def calendar_stream_daily_availability(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _places(spark, "daily_availability", root)
-    return run_daily_availability(spark, raw_stream(root, "listing_calendar"), out, ckpt)
+    return run_daily_availability(spark, raw_stream(spark, root, "listing_calendar"), out, ckpt)
 
 
 def listing_merge_incremental(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _places(spark, "listing_merge", root)
-    return run_listing_merge(spark, raw_stream(root, "listings"), raw_stream(root, "listing_calendar"), out, ckpt)
+    return run_listing_merge(spark, raw_stream(spark, root, "listings"), raw_stream(spark, root, "listing_calendar"), out, ckpt)
 
 
 def host_merge_incremental(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _places(spark, "host_merge", root)
-    return run_host_merge(spark, raw_stream(root, "listings"), out, ckpt)
+    return run_host_merge(spark, raw_stream(spark, root, "listings"), out, ckpt)
 
 
 REVIEW_STREAM_DEDUP_SQL = "SELECT DISTINCT listing_id, date, market FROM listing_reviews"

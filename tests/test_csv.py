@@ -56,3 +56,14 @@ def test_csv_with_wrong_header_is_rejected(spark, scratch):
         f.write("listing_id,day,market\n1,2021-01-01,Austin\n")
     with pytest.raises(Exception):
         read_csv(spark, path, "listing_reviews").collect()
+
+
+def test_csv_with_an_unreadable_value_is_rejected(spark, scratch):
+    import pytest
+
+    path = os.path.join(scratch, "bad.csv")
+    # Made up for the test: a listing id that is no number.
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("listing_id,date,market\n1,2021-01-01,Austin\nx1,2021-01-01,Austin\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_csv(spark, path, "listing_reviews").collect()

@@ -106,3 +106,15 @@ def test_not_in_follows_three_valued_logic(spark, kids, parents):
     else:
         expected = sorted(v for v in kids if v is not None and v not in parents)
     assert got == expected
+
+
+def test_correlation_with_a_constant_column_is_null(spark):
+    from staylens.plans.market import pearson_by_market
+
+    for price, n in ((1, 98), (3, 490)):
+        # Made up for the test: one price throughout, over several partitions.
+        rows = spark.range(0, n, 1, 7).selectExpr("'Austin' AS market", f"{price}L AS price", "id AS free")
+        assert [tuple(r) for r in pearson_by_market(rows, "price", "free").collect()] == [("Austin", n, None)]
+    both = spark.range(0, 50, 1, 7).selectExpr("'Austin' AS market", "id AS price", "-2 * id AS free")
+    [row] = pearson_by_market(both, "price", "free").collect()
+    assert abs(row.correlation + 1) < 1e-12

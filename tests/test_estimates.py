@@ -119,7 +119,7 @@ def test_price_model_beats_the_mean_on_held_out_rows(spark):
     features = pricing.price_features(read_table(spark, data_dir("sf0.1"), "listings"))
     held_out = F.abs(F.xxhash64("id")) % 5 == 0
     model = pricing.fit_price_model(features.where(~held_out))
-    scored = model.transform(features.where(held_out))
+    scored = model.transform(features.where(held_out & F.col("label").isNotNull()))
     r2 = RegressionEvaluator(labelCol="label", metricName="r2").evaluate(scored)
     assert r2 > 0.2
     drivers = pricing.price_drivers(model)
@@ -138,14 +138,23 @@ def test_price_drivers_by_market_rows(spark):
     assert all(r.weight == r.weight for r in rows)
 
 
-def test_price_model_scores_every_priced_row(spark):
+def test_price_model_scores_every_row_with_an_id(spark):
     root = data_dir("sf0.01")
     out = pricing.price_driver_model(spark, root)
-    priced = read_table(spark, root, "listings").where("id IS NOT NULL AND price > 0").count()
-    assert out.count() == priced
+    assert out.count() == read_table(spark, root, "listings").where("id IS NOT NULL").count()
+    assert out.where("price IS NULL OR price <= 0").count() > 0
     assert out.where("predicted_price IS NULL OR predicted_price <= 0").count() == 0
 
 
+def test_price_model_takes_thousands_of_levels(spark):
+    # Made up for the test: every listing has a neighbourhood of its own.
+    listings = read_table(spark, data_dir("sf0.001"), "listings").where("price > 0").drop("id", "neighbourhood")
+    copies = listings.join(spark.range(60), how="cross").withColumn("neighbourhood", F.expr("uuid()"))
+    features = pricing.price_features(copies.withColumn("label", F.lit(0)))
+    assert features.select("market_neighbourhood").distinct().count() > 4096
+    assert pricing.predict_prices(pricing.fit_price_model(features), features.limit(5)).count() == 5
+
+
 def test_long_chain_settles_in_few_rounds(spark):
     # Made up for the test: listing i shares a title with listing i + 1 only.
     n = 300

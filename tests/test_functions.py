@@ -62,3 +62,10 @@ def test_quarantine_tags_the_first_failed_check(spark):
     df = spark.createDataFrame(rows, "listing_id BIGINT, date DATE, available STRING, price STRING, market STRING")
     got = [r.reason for r in calendar_failures(df).collect()]
     assert got == ["null_listing_id", "bad_available", "null_price", "bad_price", "bad_price", "bad_price", "stale_date"]
+
+
+def test_money_reads_plain_decimal_numbers_only(spark):
+    # Made up for the test: money text and text that only looks like a number.
+    texts = ["$1,085.00", "12.5", ".5", "7.", "", None, "12d", "NaN", "Infinity", "-$5.00", "1e3", "+4", "0x10", "."]
+    rows = spark.createDataFrame([(t,) for t in texts], "t STRING").select(money("t").alias("v")).collect()
+    assert [r.v for r in rows] == [1085.0, 12.5, 0.5, 7.0] + [None] * 10

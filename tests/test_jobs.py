@@ -189,3 +189,36 @@ def test_merge_without_dumps_writes_only_the_table(spark, sf0001, scratch):
     merged = cleanse.run_merge(spark, cleanse._host_rows(spark, sf0001), cleanse.HOST_MERGE, layout, dumps=False)
     assert merged.count() > 0
     assert not os.path.exists(os.path.join(scratch, "runs"))
+
+
+def test_resume_with_an_empty_catalog(spark, sf0001, scratch, monkeypatch):
+    expected = rows(refresh.run_full_refresh(spark, sf0001, os.path.join(scratch, "clean")))
+    out = os.path.join(scratch, "resumed")
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh, "check_keys", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            refresh.run_full_refresh(spark, sf0001, out, run_id="r1")
+    for namespace in ("staging", "mart", "reports"):  # as a new process would find them
+        spark.sql(f"DROP DATABASE {namespace} CASCADE")
+    assert rows(refresh.run_full_refresh(spark, sf0001, out, run_id="r1")) == expected
+    assert spark.table("staging.reviews_austin").count() > 0
+
+
+def test_jobs_at_once_leave_each_other_alone(spark, sf0001, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(3) as pool:
+        runs = [pool.submit(refresh.run_full_refresh, spark, sf0001, scratch) for _ in range(2)]
+        runs.append(pool.submit(lambda: loads.load_reviews_into(spark, sf0001, Layout(scratch)).count()))
+        first, second, _ = (r.result() for r in runs)
+    assert rows(first) == rows(second)
+
+
+def test_tables_of_markets_that_are_gone_are_dropped(spark, sf0001, scratch):
+    layout = Layout(os.path.join(scratch, "out"))
+    loads.load_reviews_into(spark, sf0001, layout)
+    raw = spark.read.parquet(f"{sf0001}/listing_reviews.parquet").where("market <> 'Austin'")
+    raw.write.parquet(f"{scratch}/raw/listing_reviews.parquet")
+    loads.load_reviews_into(spark, f"{scratch}/raw", layout)
+    names = {t.name for t in spark.catalog.listTables("staging", "reviews*")}
+    assert names == {"reviews", "reviews_boston", "reviews_la"}

@@ -104,3 +104,30 @@ def test_host_merge_incremental_ends_at_the_batch_merge(spark, scratch):
     got = jobs.run_host_merge(spark, source, out, ckpt)
     expected = merge_hosts(hosts(spark.read.parquet(os.path.join(root, "listings.parquet"))))
     same(got, expected)
+
+
+def test_tables_stored_as_folders_are_streamed_whole(spark, scratch):
+    root = data_dir("sf0.001")
+    for table in ("listings", "listing_calendar", "listing_reviews"):
+        spark.read.parquet(os.path.join(root, f"{table}.parquet")).repartition(3).write.parquet(f"{scratch}/raw/{table}.parquet")
+    for job in (
+        jobs.review_stream_dedup,
+        jobs.calendar_stream_daily_availability,
+        jobs.listing_merge_incremental,
+        jobs.host_merge_incremental,
+    ):
+        got = job(spark, f"{scratch}/raw")
+        assert got.count() > 0
+        same(got, job(spark, root))
+
+
+def test_known_facts_rewrite_nothing(spark, scratch):
+    root = data_dir("sf0.001")
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    pq.write_table(pq.read_table(os.path.join(root, "listings.parquet")), os.path.join(src, "listings-a.parquet"))
+    source = FileStream(src, "listings-*.parquet", "listings")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    before = jobs.run_host_merge(spark, source, out, ckpt).inputFiles()
+    pq.write_table(pq.read_table(os.path.join(root, "listings.parquet")), os.path.join(src, "listings-b.parquet"))
+    assert sorted(jobs.run_host_merge(spark, source, out, ckpt).inputFiles()) == sorted(before)
