@@ -88,7 +88,7 @@ def conversations(messages: DataFrame, within: str = "conv_id") -> DataFrame:
     best = F.max_by("parent_id", F.struct("worth", -F.col("parent_id"))).alias("parent_id")
     parents = worth.groupBy("message_id").agg(best)
 
-    # Every message points up the thread; each round doubles how far.
+    # Every message points up the thread. Each round doubles how far, for those that have not reached its start.
     up = made.select("message_id").join(parents, "message_id", "left")
     up = up.select(
         "message_id",
@@ -98,18 +98,21 @@ def conversations(messages: DataFrame, within: str = "conv_id") -> DataFrame:
         F.col("parent_id").alias("next"),
     )
     up = staged(up, "threads")
-    while not up.where("next IS NOT NULL").isEmpty():
-        far = up.where("depth > 0").select(F.col("message_id").alias("next"), F.struct("thread_id", "depth", F.col("next").alias("n")).alias("f"))
-        up = up.join(far, "next", "left").select(
+    links, climbing = up.where("next IS NULL"), up.where("next IS NOT NULL")
+    while not climbing.isEmpty():
+        above = F.struct("thread_id", "depth", F.col("next").alias("n")).alias("above")
+        seen = links.unionByName(climbing).select(F.col("message_id").alias("next"), above)
+        climbed = climbing.join(seen, "next").select(
             "message_id",
             "parent_id",
-            F.coalesce("f.thread_id", "thread_id").alias("thread_id"),
-            (F.col("depth") + F.coalesce("f.depth", F.lit(0))).alias("depth"),
-            F.col("f.n").alias("next"),
+            "above.thread_id",
+            (F.col("depth") + F.col("above.depth")).alias("depth"),
+            F.col("above.n").alias("next"),
         )
-        up = staged(up, "threads")
+        climbed = staged(climbed, "threads")
+        links, climbing = links.unionByName(climbed.where("next IS NULL")), climbed.where("next IS NOT NULL")
 
-    links = up.select("message_id", "parent_id", "thread_id", "depth")
+    links = links.drop("next")
     names = [c for c in messages.columns if c.lower() not in {"parent_id", "thread_id", "depth"}]
     own = [F.col("__own").alias("text") if c == "text" else F.col(f"`{c}`") for c in names]
     return made.select(*own).join(links, "message_id")
