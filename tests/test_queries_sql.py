@@ -2,7 +2,7 @@
 
 import pytest
 
-from staylens.plans import explore, market, quality, trends
+from staylens.plans import activity, explore, market, quality, trends
 from tests.oracle import assert_same_rows
 
 # (query, sql, compare in order)
@@ -48,6 +48,9 @@ CASES = [
     (market.price_by_review_band, market.PRICE_BY_REVIEW_BAND_SQL, False),
     (market.market_supply_vs_inventory, market.MARKET_SUPPLY_VS_INVENTORY_SQL, False),
     (market.neighbourhood_price_dispersion, market.NEIGHBOURHOOD_PRICE_DISPERSION_SQL, False),
+    (activity.listing_stay_limit_history, activity.LISTING_STAY_LIMIT_HISTORY_SQL, False),
+    (activity.vacancy_spells, activity.VACANCY_SPELLS_SQL, False),
+    (activity.listing_cohort_retention, activity.LISTING_COHORT_RETENTION_SQL, False),
     (market.host_portfolio_price_spread, market.HOST_PORTFOLIO_PRICE_SPREAD_SQL, False),
 ]
 
@@ -63,3 +66,15 @@ def test_query_matches_sql_on_odd_rows(spark, query, sql, ordered):
 
     odd = data_dir("odd")
     assert_same_rows(query(spark, odd), odd, sql, ordered=ordered)
+
+
+def test_market_month_panel_holds_each_measure(spark, sf001):
+    panel = {(r.market, r.month_start): r for r in activity.market_month_panel(spark, sf001).collect()}
+    prices = market.monthly_nightly_price_by_market(spark, sf001).collect()
+    assert all(abs(panel[r.market, r.month_start].avg_nightly_price - r.avg_price) < 1e-6 for r in prices)
+    free = market.monthly_unavailability_by_market(spark, sf001).collect()
+    assert all(abs(panel[r.market, r.month_start].unavailable_pct - r.unavailable_pct) < 1e-9 for r in free)
+    reviews = market.review_activity_by_month(spark, sf001).collect()
+    assert sum(r.reviews or 0 for r in panel.values()) == sum(r.review_rows for r in reviews)
+    assert any(r.home_value and r.reviews is None for r in panel.values())
+    assert activity.market_month_panel(spark, sf001).count() == len(panel)
