@@ -147,14 +147,19 @@ def examples(text: str | None) -> tuple[list[int], list[int], list[float]]:
     return kinds, labels, values
 
 
-def fit_selector(docs: DataFrame, max_examples: int = 20_000, precision: float = 0.95) -> Selector:
-    """Train on at most ``max_examples`` documents with proposals, those of the smallest text hash.
+def fit_selector(
+    docs: DataFrame, max_examples: int = 20_000, max_documents: int = 1_000_000, precision: float = 0.95
+) -> Selector:
+    """Train on a bounded sample: about ``max_documents`` texts are searched for
+    proposals, and at most ``max_examples`` of those that have any are used.
 
     A third of them calibrates: each generator's threshold is the lowest that
     reaches ``precision`` there, and none of its proposals pass if none does.
     """
     fields = {"kinds": "array<bigint>", "labels": "array<bigint>", "features": "array<double>"}
-    made = with_computed(docs, fields, lambda texts: zip(*map(examples, texts), strict=True), keep=[])
+    share = min(1.0, max_documents / max(1, docs.count()))
+    searched = docs.where(F.xxhash64("text") <= F.lit(min(2**63 - 1, int(share * 2**64) - 2**63)))
+    made = with_computed(searched, fields, lambda texts: zip(*map(examples, texts), strict=True), keep=[])
     sample = made.where(F.size("kinds") > 0).withColumn("h", F.xxhash64("features"))
     rows = sample.orderBy("h").limit(max_examples).collect()
     selector = Selector(BoostedTrees(), dict.fromkeys(range(BASE, len(KINDS)), np.inf))
