@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 DOCUMENT = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
@@ -15,7 +17,5 @@ def documents(spark):
 
 
 @pytest.fixture(scope="session")
-def sf(request):
-    import os
-
+def sf():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
