@@ -65,7 +65,7 @@ class Layout:
 
 
 def ensure_namespace(spark: SparkSession, name: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name}")
 
 
 def read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

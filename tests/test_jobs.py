@@ -199,7 +199,7 @@ def test_resume_with_an_empty_catalog(spark, sf0001, scratch, monkeypatch):
         with pytest.raises(ZeroDivisionError):
             refresh.run_full_refresh(spark, sf0001, out, run_id="r1")
     for namespace in ("staging", "mart", "reports"):  # as a new process would find them
-        spark.sql(f"DROP DATABASE {namespace} CASCADE")
+        spark.sql(f"DROP SCHEMA {namespace} CASCADE")
     assert rows(refresh.run_full_refresh(spark, sf0001, out, run_id="r1")) == expected
     assert spark.table("staging.reviews_austin").count() > 0
 
