@@ -37,7 +37,7 @@ FURNITURE = tuple(
         "datenschutzerklärung", "tous droits réservés", "politique de confidentialité",
         "todos los derechos reservados", "política de privacidad",
     )
-)
+)
 
 
 @dataclass(frozen=True)
@@ -128,7 +128,7 @@ def clean(text: str | None, rules: LineRules = LineRules()) -> tuple:
     rest = b"\n".join(left).decode() if lost else text
     return (
         len(words), len(text) - white, count(raw, SYMBOLS), len(worded) - len(set(worded)), repeats, failed, kept, rest,
-    )
+    )
 
 
 COUNTS = {

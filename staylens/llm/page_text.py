@@ -40,13 +40,13 @@ INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
     "img", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong",
     "sub", "sup", "time", "tt", "u", "var", "wbr",
-}
+}
 MAIN = {"article", "main"}
 PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "table", "dl", "figcaption"}
 FURNITURE = {
     "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head", "svg", "object", "canvas",
     "audio", "video", "fieldset",
-}
+}
 # Words in the class, id or role of elements that hold furniture.
 FURNITURE_NAMES = {
     "ad", "ads", "advert", "advertisement", "advertising", "alert", "banner", "breadcrumb", "breadcrumbs", "comment",
@@ -55,7 +55,7 @@ FURNITURE_NAMES = {
     "notification", "pager", "pagination", "popup", "promo", "promotion", "recommended", "related", "replies",
     "respond", "search", "share", "sharing", "sidebar", "signup", "skip", "social", "sponsor", "sponsored",
     "subscribe", "subscription", "toolbar", "widget",
-}
+}
 
 
 @dataclass

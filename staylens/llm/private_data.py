@@ -101,7 +101,7 @@ def features(text: str, start: int, end: int) -> list[float]:
         float(luhn(digits)) if digits else 0.0, float(before.endswith("+")), float(before.endswith(("\"", "'", "=", ":"))),
         float(bool(NAMED_SECRET.search(before))), float(text[end : end + 1].isalnum()),
         *(float(any(word in before for word in words)) for words in HINTS),
-    ]
+    ]
 
 
 def proposals(text: str) -> Iterator[tuple[int, int, int]]:

@@ -52,7 +52,7 @@ def test_small_rows(spark, documents, block_chars):
     texts = [
         None, "", "-- !", "whale blue whale BLUE, whale", f"x {QUESTION.upper()}? y", "été à nice!",
         "flows through the old town of Graz and gives", "bluewhale",
-    ]
+    ]
     docs = documents(texts).withColumn("items", F.lit("extra"))
     rows = sorted(marked(docs, spark.createDataFrame(SMALL, ITEMS), block_chars=block_chars).collect(), key=lambda r: r["doc_id"])
     for row, text in zip(rows, texts, strict=True):

@@ -27,7 +27,7 @@ def plain_counts(text):
         None, "", " \n\x0b", "é" * 9, PROSE, f"{PROSE}\n{PROSE}\n \n ", "a b c d e f g h a b c d e f g h", "x " * 300,
         f"{PROSE} #tag & <b>\n\nEnd\n\nEnd", "one two three " * 5 + PROSE * 2,
     ],
-)
+)
 def test_counts(text):
     assert clean(text)[:6] == plain_counts(text)
 

@@ -41,7 +41,7 @@ def test_corpus(spark, sf):
     assert check_packing(packed(docs, default_tokenizer()).collect(), texts) > 0.97
     assert document_pieces(spark, sf).columns == [
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset",
-    ]
+    ]
 
 
 def test_odd_rows(spark, documents):

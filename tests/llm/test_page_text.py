@@ -48,7 +48,7 @@ def test_furniture_goes_by_markup():
         ("<article><p>x<script>never closed <p>y", "x"), ("<p title='a>b' class=\"x>ad\">q</p>", ""), ("<p title='open>t</p>", "t"),
         ("<div " + "a" * 50_000 + "'", ""), ("<" * 20_000, "<" * 20_000), ("<div>" * 3_000 + "deep", "deep"), ("&#0;&bogus;&am", "�&bogus;&am"),
     ],
-)
+)
 def test_broken_markup(html, text):
     assert text_of(html) == text
 

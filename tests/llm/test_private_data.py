@@ -40,7 +40,7 @@ TEXTS = [
     None, "", "a@b@c.de.f x@y .z@q.r-", "1.2.3.4.5.6.7.8 999.1.1.1 001.002.003.0255 1.2.3", "é@b.co ü.x@b.co@d.ee",
     "4111 1111 1111 1111 and 4111-1111-1111-1112 4111  1111", "+1 (017) 555-7713. +1 ( +49 30 1234567890123456789",
     "+12345678 +1234567-", "@" * 50 + "a@b" * 30 + ".c", "1" * 5000 + ".1.1.1", "0" * 5000 + "1.1.1.1", "x" * 30000,
-]
+]
 
 
 @pytest.mark.parametrize("text", TEXTS)

@@ -48,7 +48,7 @@ def test_rewrapped_and_partial_quotes(spark):
     got = conversations(spark.createDataFrame(rows, MESSAGES))
     assert {r["message_id"]: (r["parent_id"], r["text"]) for r in got.where("message_id > 1").collect()} == {
         2: (1, "Fine."), 3: (1, "Why?"), 4: (None, "Another group"),
-    }
+    }
 
 
 def test_odd_rows(spark):
