@@ -15,7 +15,7 @@ from staylens.sources.staging import stage_calendar
 from staylens.sources.tables import read_table
 
 # Sketch accuracy: rank error at most 1/ACCURACY of n, well inside the 1% promised.
-ACCURACY = 10_000
+ACCURACY = 1_000
 # Relative standard deviation of the distinct-count sketch; 5% is five of them.
 DISTINCT_RSD = 0.01
 QUARTILES = (0.25, 0.5, 0.75, 0.9)

@@ -16,17 +16,27 @@ ENTIRE_HOME = "Entire home/apt"
 
 
 def monthly_unavailability_for(calendar: DataFrame) -> DataFrame:
-    """Share of distinct listing-days not available, per market and month."""
-    days = (
+    """Share of distinct listing-days not available, per market and month.
+
+    A listing's month is one row with a bit for each day on which a flag
+    occurs, so the shuffle carries months and not days.
+    """
+    day = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.coalesce(F.day("date"), F.lit(0)))
+    flag = F.col("available")
+
+    def days(condition: F.Column) -> F.Column:
+        return F.coalesce(F.bit_count(F.bit_or(F.when(condition, day))), F.lit(0)).cast("bigint")
+
+    months = (
         calendar.where(F.col("listing_id").isNotNull())
-        .select("market", "listing_id", "date", "available")
-        .distinct()
+        .groupBy("market", "listing_id", month_start("date").alias("month_start"))
+        .agg(days(~flag).alias("unavailable"), (days(flag) + days(flag.isNull())).alias("other"))
     )
     return (
-        days.groupBy("market", month_start("date").alias("month_start"))
+        months.groupBy("market", "month_start")
         .agg(
-            F.count(F.lit(1)).alias("listing_days"),
-            F.count_if(F.col("available") == F.lit(False)).alias("unavailable_days"),
+            F.sum(F.col("unavailable") + F.col("other")).alias("listing_days"),
+            F.sum("unavailable").alias("unavailable_days"),
         )
         .select(
             "market",

@@ -4,6 +4,7 @@ neighbourhoods, re-scraped duplicates, host count mismatches and key checks."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,11 +60,13 @@ def unknown_neighbourhoods_for(listings: DataFrame, neighbourhoods: DataFrame) -
 def duplicate_versions_for(listings: DataFrame) -> DataFrame:
     """Listing ids seen more than once in a market: rows, distinct versions, price spread.
 
-    Exact repeats collapse in a first aggregate over all columns; the second
-    counts versions and sums rows per id. Both aggregate partially before
-    shuffling.
+    The ids that repeat are found first, and only their rows are compared
+    whole. Exact repeats collapse before versions are counted.
     """
-    versions = listings.where(F.col("id").isNotNull()).groupBy(*listings.columns).agg(F.count(F.lit(1)).alias("n"))
+    known = listings.where(F.col("id").isNotNull())
+    repeated = known.groupBy("market", "id").agg(F.count(F.lit(1)).alias("n")).where("n >= 2").drop("n")
+    rows = known.join(repeated, ["market", "id"], "left_semi")
+    versions = rows.groupBy(*listings.columns).agg(F.count(F.lit(1)).alias("n"))
     return (
         versions.groupBy("market", "id")
         .agg(
@@ -72,7 +75,6 @@ def duplicate_versions_for(listings: DataFrame) -> DataFrame:
             F.min("price").alias("min_price"),
             F.max("price").alias("max_price"),
         )
-        .where(F.col("row_count") >= 2)
         .select("market", "id", "row_count", "versions", "min_price", "max_price")
     )
 
@@ -95,35 +97,42 @@ def host_count_mismatch_for(listings: DataFrame) -> DataFrame:
     )
 
 
-def _check(name: str, value: F.Column, counted: bool) -> list[F.Column]:
-    passed = (value == 0) if counted else F.lit(None).cast("boolean")
-    return [F.lit(name).alias("check"), value.cast("bigint").alias("value"), passed.alias("passed")]
+INTEGRITY_CHECKS = (
+    "listing_rows", "listing_key_repeats", "host_rows", "host_key_repeats", "host_orphans", "host_orphans_strict",
+)
 
 
 def integrity_checks_for(merged_listings: DataFrame, merged_hosts: DataFrame, hosts: DataFrame) -> DataFrame:
     """Primary-key checks of both merged tables and the listing-to-host foreign key.
 
-    Six rows of (check, value, passed). ``host_orphans`` follows SQL ``NOT IN``,
-    which one NULL parent key silences; ``host_orphans_strict`` does not.
+    Six rows of (check, value, passed), all from one pass over each table.
+    ``host_orphans`` follows SQL ``NOT IN``, which one NULL parent key
+    silences; ``host_orphans_strict`` does not.
     """
-    listing_keys = merged_listings.agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct(F.struct("listing_id", "host_id")).alias("keys")
-    )
-    host_keys = merged_hosts.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(F.struct("host_id")).alias("keys"))
-    orphans = not_in_parent(merged_listings, "host_id", hosts, "host_id").agg(F.count(F.lit(1)).alias("n"))
-    strict = missing_parent(merged_listings, "host_id", hosts, "host_id").agg(F.count(F.lit(1)).alias("n"))
-    rows = [
-        listing_keys.select(*_check("listing_rows", F.col("rows"), False)),
-        listing_keys.select(*_check("listing_key_repeats", F.col("rows") - F.col("keys"), True)),
-        host_keys.select(*_check("host_rows", F.col("rows"), False)),
-        host_keys.select(*_check("host_key_repeats", F.col("rows") - F.col("keys"), True)),
-        orphans.select(*_check("host_orphans", F.col("n"), True)),
-        strict.select(*_check("host_orphans_strict", F.col("n"), True)),
+
+    def per_key(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+
+    total = F.sum("n")
+    repeats = total - F.count(F.lit(1))
+    parents = hosts.select(F.col("host_id").alias("parent_id")).distinct()
+    listed = per_key(merged_listings, "host_id", "listing_id").join(parents, F.col("host_id") == F.col("parent_id"), "left")
+    orphans = F.sum(F.when(F.col("host_id").isNotNull() & F.col("parent_id").isNull(), F.col("n")))
+    counts = [
+        listed.agg(total.alias("listing_rows"), repeats.alias("listing_key_repeats"), orphans.alias("host_orphans_strict")),
+        per_key(merged_hosts, "host_id").agg(total.alias("host_rows"), repeats.alias("host_key_repeats")),
+        parents.agg(F.count_if(F.col("parent_id").isNull()).alias("null_parents")),
     ]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    stacked = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), counts)
+    one_row = stacked.agg(*[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in stacked.columns])
+    silenced = F.when(F.col("null_parents") == 0, F.col("host_orphans_strict")).otherwise(0)
+    one_row = one_row.withColumn("host_orphans", silenced)
+
+    def check(name: str) -> F.Column:
+        passed = F.lit(None).cast("boolean") if name.endswith("_rows") else F.col(name) == 0
+        return F.struct(F.lit(name).alias("check"), F.col(name).alias("value"), passed.alias("passed"))
+
+    return one_row.select(F.inline(F.array(*map(check, INTEGRITY_CHECKS))))
 
 
 def calendar_bad_rows_for(spark: SparkSession, root: str) -> DataFrame:
