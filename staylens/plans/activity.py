@@ -1,11 +1,11 @@
-"""How listings behave over time: stay limits, free spells, cohorts, and the market panel by month."""
+"""How listings behave over time: stay limits, free spells, cohorts, income, reviews and the market panel by month."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staylens.functions import month_start
+from staylens.functions import month_start, ratio
 from staylens.operators.reshape import market_long
 from staylens.plans.market import monthly_unavailability_for
 from staylens.sources.sinks import Layout, output_root, save_table
@@ -61,6 +61,63 @@ def cohort_retention(reviews: DataFrame) -> DataFrame:
     )
 
 
+def income_comparison(calendar: DataFrame, rent: DataFrame) -> DataFrame:
+    """Per listing, what its taken nights earned beside a lease at the market's rent over the same dates.
+
+    Several units on one date count as one average unit. Monthly rents are
+    spread over the days of their month; dates without one are left out.
+    """
+    month = month_start("date").alias("month_start")
+    let = F.when(~F.col("available"), F.col("price")).otherwise(0.0)
+    nights = (
+        calendar.where("listing_id IS NOT NULL AND price IS NOT NULL").groupBy(*LISTING, "date").agg(F.avg(let).alias("income"))
+    )
+    monthly = market_long(rent, "v").groupBy("market", month).agg(F.avg("v").alias("rent")).where("rent IS NOT NULL")
+    daily = monthly.select("market", "month_start", (F.col("rent") / F.day(F.last_day("month_start"))).alias("rent"))
+    totals = (
+        nights.withColumn("month_start", month)
+        .join(daily, ["market", "month_start"])
+        .groupBy(*LISTING)
+        .agg(
+            F.count(F.lit(1)).alias("days"),
+            F.sum("income").alias("short_let_income"),
+            F.sum("rent").alias("lease_income"),
+        )
+    )
+    return totals.withColumn("income_ratio", ratio("short_let_income", "lease_income"))
+
+
+def review_lags(calendar: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per market and month, how many days after a listing's last taken night its reviews arrive.
+
+    A review counts if the calendar covers every date since that night. Each
+    calendar date therefore carries the last taken night of its unbroken run,
+    and a review is joined to the date before it.
+    """
+    days = (
+        calendar.where("listing_id IS NOT NULL").groupBy(*LISTING, "date").agg(F.bool_or(F.col("available") == "f").alias("taken"))
+    )
+    by_date = Window.partitionBy(*LISTING).orderBy("date")
+    runs = days.withColumn("run", F.unix_date("date") - F.row_number().over(by_date))
+    last = F.max(F.when(F.col("taken"), F.struct("date", "run"))).over(by_date).alias("last")
+    nights = (
+        runs.select(*LISTING, "date", "run", last)
+        .where("last.run = run")
+        .select(*LISTING, F.date_add("date", 1).alias("date"), F.col("last.date").alias("night"))
+    )
+    counted = reviews.where("listing_id IS NOT NULL").groupBy(*LISTING, "date").agg(F.count(F.lit(1)).alias("n"))
+    lags = (
+        counted.join(nights, [*LISTING, "date"])
+        .groupBy("market", month_start("date").alias("month_start"), F.date_diff("date", "night").alias("lag"))
+        .agg(F.sum("n").alias("n"))
+    )
+    return lags.groupBy("market", "month_start").agg(
+        F.sum("n").alias("reviews"),
+        (F.sum(F.col("lag") * F.col("n")) / F.sum("n")).alias("avg_lag_days"),
+        F.percentile("lag", 0.5, F.col("n")).alias("median_lag_days"),
+    )
+
+
 PANEL = ("avg_nightly_price", "unavailable_pct", "reviews", "monthly_rent", "home_value", "inventory")
 
 
@@ -100,6 +157,15 @@ def listing_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return cohort_retention(read_table(spark, root, "listing_reviews"))
 
 
+def short_let_vs_lease_income(spark: SparkSession, root: str) -> DataFrame:
+    calendar = stage_calendar(read_table(spark, root, "listing_calendar"))
+    return income_comparison(calendar, read_table(spark, root, "rent_index"))
+
+
+def review_lag_after_stay(spark: SparkSession, root: str) -> DataFrame:
+    return review_lags(read_table(spark, root, "listing_calendar"), read_table(spark, root, "listing_reviews"))
+
+
 def market_month_panel(spark: SparkSession, root: str) -> DataFrame:
     """Write the panel as a mart table, in place of an earlier one, and return it."""
     layout = Layout(output_root(spark))
@@ -135,3 +201,37 @@ WITH cohorts AS (SELECT market, listing_id, min(year(date)) AS cohort_year FROM
 SELECT market, cohort_year, year, cohort_listings, active_listings, 100 * active_listings / cohort_listings AS retention_pct
 FROM active JOIN sizes USING (market, cohort_year)
 """
+
+SHORT_LET_VS_LEASE_INCOME_SQL = """
+WITH nights AS (
+       SELECT market, listing_id, date, avg(CASE WHEN available = 'f' THEN p ELSE 0 END) AS income
+       FROM (SELECT *, TRY_CAST(replace(replace(price, '$', ''), ',', '') AS DOUBLE) AS p FROM listing_calendar) c
+       WHERE listing_id IS NOT NULL AND p IS NOT NULL GROUP BY ALL),
+     rents AS (
+       SELECT market, date_trunc('month', date) AS m, avg(rent) / day(last_day(any_value(date))) AS rent
+       FROM (SELECT date, 'Austin' AS market, austin AS rent FROM rent_index
+             UNION ALL SELECT date, 'Boston', boston FROM rent_index
+             UNION ALL SELECT date, 'LA', la FROM rent_index) r
+       WHERE rent IS NOT NULL GROUP BY ALL)
+SELECT n.market, listing_id, count(*) AS days, sum(income) AS short_let_income, sum(rent) AS lease_income,
+       CASE WHEN sum(rent) <> 0 THEN sum(income) / sum(rent) END AS income_ratio
+FROM nights n JOIN rents r ON r.market = n.market AND r.m = date_trunc('month', n.date)
+GROUP BY n.market, listing_id
+"""
+
+REVIEW_LAG_AFTER_STAY_SQL = """
+WITH days AS (SELECT market, listing_id, date, bool_or(available = 'f') AS taken FROM listing_calendar
+              WHERE listing_id IS NOT NULL GROUP BY ALL),
+     numbered AS (SELECT *, row_number() OVER (PARTITION BY market, listing_id ORDER BY date) AS k FROM days),
+     reviewed AS (SELECT r.market, r.listing_id, r.date, max(d.date) AS night
+                  FROM listing_reviews r JOIN days d ON d.market = r.market AND d.listing_id = r.listing_id
+                   AND d.taken AND d.date < r.date
+                  GROUP BY r.market, r.listing_id, r.date),
+     covered AS (SELECT v.* FROM reviewed v
+                 JOIN numbered a ON a.market = v.market AND a.listing_id = v.listing_id AND a.date = v.night
+                 JOIN numbered b ON b.market = v.market AND b.listing_id = v.listing_id AND b.date = v.date - 1
+                 WHERE b.k - a.k = b.date - a.date)
+SELECT market, CAST(date_trunc('month', date) AS DATE) AS month_start, count(*) AS reviews,
+       avg(date - night) AS avg_lag_days, median(date - night) AS median_lag_days
+FROM listing_reviews JOIN covered USING (market, listing_id, date) GROUP BY ALL
+"""

@@ -68,6 +68,48 @@ def predict_prices(model: PipelineModel, features: DataFrame) -> DataFrame:
     )
 
 
+# What comparable listings share, from the widest group to the narrowest, and how many
+# prices of a group weigh as much as the estimate of the wider one.
+PRICE_GROUPS = (("market",), ("market", "room_type"), ("market", "room_type", "neighbourhood"))
+PRIOR_PRICES = 4
+
+
+def price_estimates(listings: DataFrame) -> DataFrame:
+    """(market, listing_id, listed_price, estimated_price), each estimate made of other listings' prices only.
+
+    An estimate is a mean of log prices within a market, drawn towards the
+    room type's and then the neighbourhood's. A listing's own price is taken
+    out of every sum. Sums are exact decimals, so that neither that nor the
+    order of rows leaves a trace.
+    """
+    group = PRICE_GROUPS[-1][1:]
+    known = (
+        listings.where("id IS NOT NULL")
+        .groupBy("market", F.col("id").alias("listing_id"))
+        .agg(F.avg(F.when(F.col("price") > 0, F.col("price"))).alias("listed_price"), F.min(F.struct(*group)).alias("g"))
+        .select("market", "listing_id", "listed_price", "g.*", F.log("listed_price").cast("decimal(12,8)").alias("own"))
+    )
+    total = F.struct(F.sum("own").alias("sum"), F.count("own").alias("n"))
+    priced = F.col("own").isNotNull().cast("int")
+    own = F.coalesce("own", F.lit(0))
+
+    def others(whole: F.Column) -> tuple[F.Column, F.Column]:
+        return (whole["sum"] - own).cast("double"), whole["n"] - priced
+
+    made, (logs, n) = known, others(known.select(total).scalar())
+    made = made.withColumn("estimate", F.try_divide(logs, n))
+    for keys in PRICE_GROUPS:
+        made = made.join(known.groupBy(*keys).agg(total.alias("whole")), list(keys), "left")
+        logs, n = others(F.col("whole"))
+        nearer = (logs + PRIOR_PRICES * F.col("estimate")) / (n + PRIOR_PRICES)
+        made = made.withColumn("estimate", F.when(n > 0, nearer).otherwise(F.col("estimate"))).drop("whole")
+    return made.select("market", "listing_id", "listed_price", F.exp("estimate").alias("estimated_price"))
+
+
+def listing_price_estimates(spark: SparkSession, root: str) -> DataFrame:
+    return price_estimates(read_table(spark, root, "listings"))
+
+
 DRIVER_SCHEMA = "attribute STRING, market STRING, level STRING, weight DOUBLE"
 
 

@@ -2,6 +2,7 @@
 brute-force union-find; the price model against a mean-only guess on held-out rows."""
 
 import math
+import statistics
 from collections import defaultdict
 
 import pytest
@@ -162,3 +163,26 @@ def test_long_chain_settles_in_few_rounds(spark):
     members = spark.createDataFrame(rows, "id BIGINT, host_id BIGINT, name STRING")
     got = {r.id: r.label for r in entities.connected_components(entities.id_groups(members), max_rounds=15).collect()}
     assert got == {i: 0 for i in range(n)}
+
+
+def test_price_estimates_beat_the_market_median_and_ignore_the_own_price(spark):
+    listings = read_table(spark, data_dir("sf0.1"), "listings")
+    rows = pricing.price_estimates(listings).collect()
+    assert len(rows) == listings.where("id IS NOT NULL").select("market", "id").distinct().count()
+    assert all(r.estimated_price and math.isfinite(r.estimated_price) for r in rows)
+    priced = defaultdict(list)
+    for r in rows:
+        if r.listed_price:
+            priced[r.market].append(r)
+    ours = [abs(math.log(r.estimated_price / r.listed_price)) for market in priced.values() for r in market]
+    medians = {m: statistics.median(r.listed_price for r in found) for m, found in priced.items()}
+    plain = [abs(math.log(medians[m] / r.listed_price)) for m, found in priced.items() for r in found]
+    assert sum(ours) < 0.9 * sum(plain)
+
+    changed = next(r for r in rows if r.listed_price)
+    for price in (F.lit(9_999), F.lit(None)):
+        own = (F.col("id") == changed.listing_id) & (F.col("market") == changed.market)
+        again = pricing.price_estimates(listings.withColumn("price", F.when(own, price).otherwise(F.col("price"))))
+        got = {(r.market, r.listing_id): r.estimated_price for r in again.collect()}
+        assert got[changed.market, changed.listing_id] == changed.estimated_price
+        assert got != {(r.market, r.listing_id): r.estimated_price for r in rows}
