@@ -144,11 +144,17 @@ def rewrite(placed: DataFrame, affected: set[int], folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's place after 16 hashed shards have become 24 of equal bytes, read from the new files."""
+    """Every document's place after 16 hashed shards have become 24 of equal bytes.
+
+    It is read from the new files, and for shards that stay as they are from the documents.
+    """
     docs = read(spark, root, "documents").select("doc_id", "text")
     placed, affected = resharded(docs, hashed_shard(16), 24)
-    files = rewrite(placed, affected, run_folder(spark, "shards"))
-    return files.select(
+    whole = rewrite(placed, affected, run_folder(spark, "shards"))
+    untouched = sorted(set(range(24)) - affected)
+    if untouched:
+        whole = whole.unionByName(placed.where(F.col("shard").isin(untouched)))
+    return whole.select(
         "doc_id",
         byte_size().alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),

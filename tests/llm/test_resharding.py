@@ -77,3 +77,14 @@ def test_untouched_shards_are_not_rewritten(spark, documents, scratch):
     placed, affected = resharded(docs, (F.col("doc_id") % 4).cast("int"), 4)
     assert placed.where("shard <> old_shard").count() == 0
     assert not affected and rewrite(placed, affected, f"{scratch}/b").count() == 0
+
+
+@pytest.mark.parametrize("texts", [["x" * 40], ["long " * 20_000, *(f"short text {i}" for i in range(200))]])
+def test_documents_of_untouched_shards_are_listed(spark, documents, scratch, texts):
+    documents(texts).write.parquet(f"{scratch}/documents.parquet")
+    rows = document_shards(spark, scratch).collect()
+    assert sorted(r["doc_id"] for r in rows) == list(range(len(texts)))
+    slots = defaultdict(list)
+    for r in rows:
+        slots[r["shard"]].append(r["slot"])
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
