@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import os
+import unicodedata
 from collections import deque
 from collections.abc import Iterator
 
@@ -36,6 +37,14 @@ PIECES = {
 }
 
 
+def only_letters(text: str) -> bool:
+    """Whether a text is letters alone, and stays so when a tokenizer normalises it.
+
+    Some letters, such as the capital dotted I, then become a letter and a mark.
+    """
+    return text.isalpha() and (text.isascii() or unicodedata.normalize("NFC", text).lower().isalpha())
+
+
 class WordTokens:
     """Token ids by way of a table of words already seen.
 
@@ -62,9 +71,9 @@ class WordTokens:
         plain, closed = [], []
         for word in words:
             text = word.decode()
-            if text.isalpha():
+            if only_letters(text):
                 plain.append(text)
-            elif text[-1] in ".," and text[:-1].isalpha():
+            elif text[-1] in ".," and only_letters(text[:-1]):
                 closed.append((word, text[:-1].encode(), text[-1]))
                 if word[:-1] not in self.known and word[:-1] not in words:
                     plain.append(text[:-1])
@@ -75,7 +84,12 @@ class WordTokens:
             ids = self._encoded(" ".join(plain))
             raw = ids.tobytes()
             ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
-            parts = [raw[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+            if len(ends) == len(plain):
+                parts = [raw[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+            else:  # the tokenizer splits some of them
+                parts = [self._encoded(text).tobytes() for text in plain]
+                self.known.update((word, self._encoded(word.decode()).tobytes()) for word, _, _ in closed)
+                closed = []
             self.known.update(zip(map(str.encode, plain), parts, strict=True))
         for word, stem, mark in closed:
             self.known[word] = self.known[stem] + self._mark(mark)

@@ -63,6 +63,16 @@ def test_a_full_table_of_words_starts_anew():
         assert len(tokens.known) <= 12
 
 
+@pytest.mark.parametrize("odd", ["\u0130stanbul", "A\u0130.", "\u0958", "\u0958,", "\ufb2a", "\ufb2a."])
+def test_letters_that_become_several_tokens_leave_other_words_alone(odd):
+    with open(default_tokenizer(), encoding="utf-8") as file:
+        tokens = WordTokens(file.read())
+    texts = [f"apple {odd} zebra \ufb2b \uffdc", "zebra. yellow apple"]
+    for _ in range(2):
+        for ids, text in zip(tokens.ids(texts), texts, strict=True):
+            assert ids.tolist() == TOKENIZER.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_cuts_are_the_cheapest(seed):
     rng = random.Random(seed)
