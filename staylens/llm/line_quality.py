@@ -1,7 +1,9 @@
 """Quality rules that judge lines first and documents by what is left.
 
 Each line is checked for markup symbols, navigation menus, shouting and
-boilerplate phrases. Lines that fail are removed; a document that loses too
+boilerplate phrases. Short lines without punctuation at their end fail where
+several follow each other, as menus and lists of links do; a single one may be a
+heading. Lines that fail are removed; a document that loses too
 much of its text that way is rejected. Short and self-repeating documents are
 rejected before that.
 """
@@ -27,6 +29,8 @@ WINDOW = 8
 
 # Separators between the items of a menu or a breadcrumb line.
 MENU = re.compile(r"\s(?:\||»|›|•|·|>|/)\s".encode())
+# What ends a sentence or a part of one: at a line's end, or within it before white space.
+PUNCTUATED = re.compile("(?:[.!?…][\"')\\]”’»]*(?:\\s|$)|[,;:،؛]\\s*$|[。！？।؟、，；：])")
 # Phrases that page furniture consists of, in small letters.
 FURNITURE = tuple(
     phrase.encode()
@@ -52,6 +56,9 @@ class LineRules:
     max_stutter_share: float = 0.3
     min_stutter_words: int = 6
     max_furniture_words: int = 25
+    max_fragment_words: int = 8
+    max_fragment_bytes: int = 80
+    min_fragment_lines: int = 3
     max_lost_share: float = 0.4
     min_words: int = 20
     max_repeated_percent: int = 30
@@ -105,6 +112,26 @@ def line_fault(line: bytes, rules: LineRules = LineRules()) -> str | None:
     return None
 
 
+def fragments(lines: list[bytes], rules: LineRules = LineRules()) -> set[int]:
+    """The places of short unpunctuated lines that stand in runs; blank lines don't end a run."""
+    found: set[int] = set()
+    run: list[int] = []
+    for k, line in enumerate([*lines, b"."]):
+        if not line or line.isspace():
+            continue
+        if (
+            len(line) <= rules.max_fragment_bytes
+            and len(line.split()) <= rules.max_fragment_words
+            and not PUNCTUATED.search(line.decode())
+        ):
+            run.append(k)
+            continue
+        if len(run) >= rules.min_fragment_lines:
+            found.update(run)
+        run = []
+    return found
+
+
 def clean(text: str | None, rules: LineRules = LineRules()) -> tuple:
     """The counts of a text, its verdict and what is left of it."""
     text = text or ""
@@ -117,9 +144,10 @@ def clean(text: str | None, rules: LineRules = LineRules()) -> tuple:
 
     lines = raw.split(b"\n")
     worded = [line for line in lines if line and not line.isspace()]
+    loose = fragments(lines, rules)
     left, lost = [], 0
-    for line in lines:
-        if line and line_fault(line, rules):
+    for k, line in enumerate(lines):
+        if line and (k in loose or line_fault(line, rules)):
             lost += len(line.translate(None, WHITE))
         else:
             left.append(line)

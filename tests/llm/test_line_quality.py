@@ -64,6 +64,22 @@ def test_line_rules(line, fault):
     assert line_fault(line.encode()) == fault
 
 
+# The lines are made up for the test.
+@pytest.mark.parametrize(
+    ("lines", "left"),
+    [
+        (["Home", "News", "Contact", PROSE, PROSE[:30] + "."], [PROSE, PROSE[:30] + "."]),
+        ([PROSE, "Home", "", "Our team", "", "Jobs at the harbour"], [PROSE, "", ""]),
+        (["The harbour", "", PROSE, "", "In spring", PROSE[:30] + "."], None),
+        (["The sea is wide,", "the boat is small;", "who rows tonight?", "“Not I.”", PROSE], None),
+        (["港は静かだった。", "船が二隻出た。", "春はいつもそうだ。", PROSE], None),
+    ],
+)
+def test_runs_of_short_unpunctuated_lines_go(lines, left):
+    kept, rest = clean("\n".join(lines))[-2:]
+    assert kept and rest.split("\n") == (lines if left is None else left)
+
+
 def test_failing_lines_go_and_the_rest_stays(spark, documents):
     menu = "Home | News | Sport | Weather | Contact"
     docs = documents([f"{menu}\n{PROSE} {PROSE[:30]}\n\nIt ended well.", f"{menu}\n" * 9 + PROSE, None, "", PROSE, PROSE])
