@@ -6,9 +6,12 @@ sign, long runs of digits, long code-like strings. Boosted trees score each
 proposal from its format and its context, and a threshold for each generator,
 calibrated on proposals that training left out, selects what is masked too.
 
-There are no hand-made labels. A proposal counts as private in training if a
-strict format lies in it, or if an assignment such as ``token = "..."`` names it
-a secret; all other proposals count as ordinary.
+There are no hand-made labels. A proposal counts as private in training if it
+is an address in disguise, such as ``jane (at) example (dot) com``, if a word
+such as ``tel`` or ``fax`` calls it a phone number, or if an assignment such as
+``token = "..."`` names it a secret; all others count as ordinary. As disguised
+addresses and national numbers are rare, those in strict formats are also
+rewritten into such forms.
 """
 
 from __future__ import annotations
@@ -35,10 +38,15 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-CONTACT = re.compile(r"[\w.+-]{1,64} ?(?:@|\(at\)|\[at\]) ?[\w-]{1,63}(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]{1,63})*")
+CONTACT = re.compile(r"[\w.+-]{1,64} ?(?:@|\(at\)|\[at\]) ?[\w-]{1,63}(?:(?:\.| ?(?:\(dot\)|\[dot\]) ?)[\w-]{1,63})*")
 NUMBER = re.compile(r"\(?(?<![0-9.])[0-9](?:[ ().-]{0,2}[0-9]){6,}+")
 SECRET = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+")
 NAMED_SECRET = re.compile(r"(?:token|secret|password|passwd|pwd|api.?key|access.?key)\W{1,5}$", re.IGNORECASE)
+NAMED_PHONE = re.compile(r"\b(?:(?:tele)?(?:phone|fon|fax)|tel|call|mobile?|cell)\b\W{0,3}(?:(?:us|me|at|on|is|no|number|nr)\b\W{1,3}){0,2}$", re.IGNORECASE)
+ADDRESS = re.compile(r"(?:@|[(\[]at[)\]]) ?[\w-]+(?:(?:\.| ?[(\[]dot[)\]] ?)[\w-]+)*(?:\.| ?[(\[]dot[)\]] ?)[A-Za-z]{2,}$")
+# How strict formats are rewritten for training.
+DISGUISES = ((" (at) ", " (dot) "), ("[at]", "[dot]"), (" @ ", "."), ("(at)", "."))
+CALLS = ("tel. ", "", "call ", "fax: ", "", "phone ")
 # Words before a span that hint at what it is.
 HINTS = (
     ("phone", "tel", "call", "fax", "mobil"),
@@ -100,6 +108,7 @@ def features(text: str, start: int, end: int) -> list[float]:
         span.count("."), span.count("@"), span.count("-") + span.count(" "), sum(map(str.isupper, span)),
         float(luhn(digits)) if digits else 0.0, float(before.endswith("+")), float(before.endswith(("\"", "'", "=", ":"))),
         float(bool(NAMED_SECRET.search(before))), float(text[end : end + 1].isalnum()),
+        float(bool(NAMED_PHONE.search(before))), float(bool(ADDRESS.search(span))),
         *(float(any(word in before for word in words)) for words in HINTS),
     ]
 
@@ -133,17 +142,53 @@ class Selector:
         return sorted(chosen)
 
 
+def is_private(text: str, kind: int, start: int, end: int) -> bool:
+    """Whether a proposal outside the strict formats counts as private in training."""
+    if kind == 4:
+        return bool(ADDRESS.search(text[start:end]))
+    before = text[max(0, start - CONTEXT) : start]
+    if kind == 5:
+        return len(DIGIT.findall(text[start:end])) <= 15 and bool(NAMED_PHONE.search(before))
+    return bool(NAMED_SECRET.search(before))
+
+
+def loosened(text: str, strict: list[tuple[int, int, int]]) -> tuple[str, list[tuple[int, int]]]:
+    """The text with its addresses disguised and its phone numbers in national form, and where these are."""
+    parts, places, at, size = [], [], 0, 0
+    for start, end, kind in sorted((s, e, k) for k, s, e in strict if KINDS[k] in ("email", "phone")):
+        if start < at:
+            continue
+        span = text[start:end]
+        if KINDS[kind] == "email":
+            local, domain = span.split("@", 1)
+            sign, dot = DISGUISES[len(span) % len(DISGUISES)]
+            lead, new = "", local + sign + domain.replace(".", dot)
+        else:
+            lead, new = CALLS[sum(map(int, DIGIT.findall(span))) % len(CALLS)], re.sub(r"^\+[0-9]{1,2}[ .-]*", "0", span)
+        parts += [text[at:start], lead, new]
+        size += start - at + len(lead)
+        places.append((size, size + len(new)))
+        size += len(new)
+        at = end
+    return "".join([*parts, text[at:]]), places
+
+
 def examples(text: str | None) -> tuple[list[int], list[int], list[float]]:
-    """Kind, label and features of every proposal in a text."""
+    """Kind, label and features of every proposal outside the strict formats, and of those formats' looser forms."""
     text = text or ""
-    found = list(proposals(text))
-    strict = strict_spans(text) if found else []
     kinds, labels, values = [], [], []
-    for kind, start, end in found:
-        inside = any(start < e and s < end for _, s, e in strict)
-        kinds.append(kind)
-        labels.append(int(inside or (kind == 6 and bool(NAMED_SECRET.search(text[max(0, start - CONTEXT) : start])))))
-        values += features(text, start, end)
+
+    def add(text: str, found: Iterable[tuple[int, int, int]]) -> None:
+        for kind, start, end in found:
+            kinds.append(kind)
+            labels.append(int(is_private(text, kind, start, end)))
+            values.extend(features(text, start, end))
+
+    strict = strict_spans(text)
+    add(text, (p for p in proposals(text) if not any(s < p[2] and p[1] < e for _, s, e in strict)))
+    loose, places = loosened(text, strict)
+    if places:
+        add(loose, (p for p in proposals(loose) if any(s < p[2] and p[1] < e for s, e in places)))
     return kinds, labels, values
 
 
@@ -154,7 +199,8 @@ def fit_selector(
     proposals, and at most ``max_examples`` of those that have any are used.
 
     A third of them calibrates: each generator's threshold is the lowest that
-    reaches ``precision`` there, and none of its proposals pass if none does.
+    reaches ``precision`` there, halfway to the next score below, and none of
+    its proposals pass if none does.
     """
     fields = {"kinds": "array<bigint>", "labels": "array<bigint>", "features": "array<double>"}
     share = min(1.0, max_documents / max(1, docs.count()))
@@ -180,7 +226,8 @@ def fit_selector(
         whole = np.append(score[order][1:] != score[order][:-1], True)  # equal scores pass together
         good = np.flatnonzero((share >= precision) & whole) if len(order) else []
         if len(good):
-            selector.least[k] = float(score[order[good[-1]]])
+            last, below = np.append(score[order], 0.0)[good[-1] : good[-1] + 2]
+            selector.least[k] = float(last + below) / 2
     return selector
 
 

@@ -81,3 +81,20 @@ def test_masking_and_odd_rows(spark, documents):
     assert {r["spans"] for r in spans_of(docs, selector).collect()} == {"", "email:5:20", "ip:3:11"}
     assert fit_selector(docs.limit(0)).private("token = 'abc123abc123abc123abc123'", []) == []
     assert masked(docs.limit(0), selector).count() == 0
+
+
+def test_disguised_addresses_and_national_numbers(spark, documents):
+    rng = np.random.default_rng(5)
+    texts = [
+        f"Write to {name}{i}@example{i % 7}.org or +49 30 {rng.integers(10**6, 10**7)}. Order {rng.integers(10**7, 10**9)} is paid."
+        for i, name in enumerate(["ann", "bob.lee", "cy", "dora"] * 100)
+    ]
+    selector = fit_selector(documents(texts))
+    odd = [
+        "Ask jane (at) example (dot) com. Thanks", "Ask jane[at]example[dot]com now", "Please call 030 5557713 today",
+        "Fax: (017) 555-7713", "Order 305557713 is paid.", "Meet 12 people @ noon",
+    ]
+    rows = {r["doc_id"]: r["text"] for r in masked(documents(odd), selector).collect()}
+    assert [rows[i] for i in range(6)] == [
+        "Ask [CONTACT]. Thanks", "Ask [CONTACT] now", "Please call [NUMBER] today", "Fax: [NUMBER]", odd[4], odd[5],
+    ]
