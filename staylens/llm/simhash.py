@@ -54,13 +54,13 @@ def fingerprint(text: str | None, shingle_words: int = 4) -> int:
     return int.from_bytes(np.packbits(2 * ones > n).tobytes(), "big", signed=True)
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """(doc_id, fp) of every row."""
+def fingerprints(docs: DataFrame, shingle_words: int = 4, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The ``keep`` columns and fp of every row."""
 
     def compute(texts: list) -> list:
         return [[fingerprint(t, shingle_words) for t in texts]]
 
-    return with_computed(docs, {"fp": "bigint"}, compute, keep=["doc_id"])
+    return with_computed(docs, {"fp": "bigint"}, compute, keep=keep)
 
 
 def byte_keys(max_bits: int) -> list[int]:
@@ -126,6 +126,16 @@ def near_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     return lists.mapInArrow(lambda batches: _links(batches, max_bits), "a bigint, b bigint").distinct()
 
 
+def grouped(prints: DataFrame, max_bits: int = 4) -> DataFrame:
+    """prints with ``component``, the same for all of a group, and ``component_id``, the group's smallest doc_id."""
+    first = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    joined = components(near_links(prints, max_bits)).withColumnRenamed("node", "fp")
+    group = F.coalesce("component", "fp")
+    rooted = first.join(joined, "fp", "left").select("fp", "first_id", group.alias("component"))
+    least = rooted.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return prints.join(rooted.join(least, "component").select("fp", "component", "component_id"), "fp")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """(doc_id, fp, component_id), one row for each row of docs.
 
@@ -135,24 +145,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     null doc_id gets the component of its text, which is null if all of it are.
     """
     prints = staged(fingerprints(docs, shingle_words), "fingerprints")
-    first = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    joined = components(near_links(prints, max_bits)).withColumnRenamed("node", "fp")
-    group = F.coalesce("component", "fp")
-    rooted = first.join(joined, "fp", "left").select("fp", "first_id", group.alias("component"))
-    least = rooted.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_print = rooted.join(least, "component").select("fp", "component_id")
-    return prints.join(by_print, "fp").select("doc_id", "fp", "component_id")
+    return grouped(prints, max_bits).select("doc_id", "fp", "component_id")
 
 
 def keep_first(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """docs with one row of each group of near-duplicates, that of the smallest doc_id.
 
-    Rows without a doc_id can't be told apart and all stay.
+    Texts that share a doc_id count as documents of their own. Rows without a
+    doc_id can't be told apart and all stay.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.where("doc_id IS NOT NULL").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id IS NULL"))
+    named = docs.where("doc_id IS NOT NULL").withColumn("__copy", F.xxhash64("text"))
+    prints = staged(fingerprints(docs.withColumn("__copy", F.xxhash64("text")), shingle_words, ("doc_id", "__copy")), "fingerprints")
+    least = grouped(prints, max_bits).where("doc_id = component_id").groupBy("component")
+    first = least.agg(F.min(F.struct("doc_id", "fp", "__copy")).alias("f")).select("f.doc_id", "f.__copy")
+    kept = named.join(first, ["doc_id", "__copy"], "left_semi").dropDuplicates(["doc_id", "__copy"]).drop("__copy")
+    return kept.unionByName(docs.where("doc_id IS NULL"))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -90,3 +90,10 @@ def test_odd_rows(spark, documents):
     assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 0, 3, 7]
     assert kept.columns == [*docs.columns, "fp", "component"]
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_different_texts_of_one_id_both_stay(spark, documents):
+    boat = "the boat left the harbour before dawn as it always did in spring"
+    bread = "bake the bread for forty minutes until its crust is dark and firm"
+    docs = documents([(5, boat), (5, bread), (6, boat), (7, bread), (5, bread)])
+    assert sorted((r["doc_id"], r["text"]) for r in keep_first(docs).collect()) == [(5, bread), (5, boat)]
