@@ -23,6 +23,7 @@ TYPES = {
     "binary": (pa.binary(), T.BinaryType()),
     "array<bigint>": (pa.list_(pa.int64()), T.ArrayType(T.LongType())),
     "array<double>": (pa.list_(pa.float64()), T.ArrayType(T.DoubleType())),
+    "array<string>": (pa.list_(pa.string()), T.ArrayType(T.StringType())),
 }
 
 # Lower-cases A-Z and leaves every other byte as it is.
