@@ -121,6 +121,63 @@ def review_lags(calendar: DataFrame, reviews: DataFrame) -> DataFrame:
 PANEL = ("avg_nightly_price", "unavailable_pct", "reviews", "monthly_rent", "home_value", "inventory")
 
 
+def prices_at_reviews(calendar: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each day on which a listing was reviewed, with its latest known nightly price until then.
+
+    Reviews and prices first shrink to one row for each listing and date, so
+    that the window runs over a listing's days, however many rows they have.
+    """
+    nothing = F.lit(None).cast("double")
+    priced = calendar.where("price IS NOT NULL").select(*LISTING, "date", "price", F.lit(0).alias("review"))
+    reviewed = reviews.select(*LISTING, "date", nothing.alias("price"), F.lit(1).alias("review"))
+    days = (
+        priced.unionByName(reviewed)
+        .where("listing_id IS NOT NULL")
+        .groupBy(*LISTING, "date")
+        .agg(F.sum("review").alias("reviews"), F.avg("price").alias("price"))
+    )
+    known = F.when(F.col("price").isNotNull(), F.struct("date", "price"))
+    latest = F.last(known, ignorenulls=True).over(Window.partitionBy(*LISTING).orderBy("date")).alias("latest")
+    return (
+        days.select(*LISTING, "date", "reviews", latest)
+        .where("reviews > 0")
+        .select(
+            *LISTING,
+            F.col("date").alias("review_date"),
+            "reviews",
+            F.col("latest.date").alias("price_date"),
+            F.col("latest.price").alias("price"),
+        )
+    )
+
+
+def week_costs(calendar: DataFrame, nights: int = 7) -> DataFrame:
+    """What a stay of so many nights costs, for every market and date on which a listing can take one.
+
+    Units of a listing that are free on one date count as one, at the lowest
+    price; a stay may change between them.
+    """
+    free = F.col("available")
+    fits = (F.coalesce("minimum_nights", F.lit(nights)) <= nights) & (F.coalesce("maximum_nights", F.lit(nights)) >= nights)
+    days = (
+        calendar.where(free & F.col("listing_id").isNotNull())
+        .groupBy(*LISTING, "date")
+        .agg(F.min("price").alias("price"), F.bool_or(fits).alias("arrive"))
+        .where("price IS NOT NULL")
+    )
+    stay = Window.partitionBy(*LISTING).orderBy(F.unix_date("date")).rangeBetween(0, nights - 1)
+    totals = days.select("market", "date", "arrive", F.sum("price").over(stay).alias("total"), F.count("price").over(stay).alias("n"))
+    return (
+        totals.where(F.col("arrive") & (F.col("n") == nights))
+        .groupBy("market", F.col("date").alias("arrival_date"))
+        .agg(
+            F.count(F.lit(1)).alias("listings"),
+            F.min("total").alias("cheapest_total"),
+            F.median("total").alias("median_total"),
+        )
+    )
+
+
 def market_month_panel_for(
     calendar: DataFrame, reviews: DataFrame, rent: DataFrame, home_value: DataFrame, inventory: DataFrame
 ) -> DataFrame:
@@ -166,6 +223,15 @@ def review_lag_after_stay(spark: SparkSession, root: str) -> DataFrame:
     return review_lags(read_table(spark, root, "listing_calendar"), read_table(spark, root, "listing_reviews"))
 
 
+def price_at_review(spark: SparkSession, root: str) -> DataFrame:
+    calendar = stage_calendar(read_table(spark, root, "listing_calendar"))
+    return prices_at_reviews(calendar, read_table(spark, root, "listing_reviews"))
+
+
+def week_stay_cost(spark: SparkSession, root: str) -> DataFrame:
+    return week_costs(stage_calendar(read_table(spark, root, "listing_calendar")))
+
+
 def market_month_panel(spark: SparkSession, root: str) -> DataFrame:
     """Write the panel as a mart table, in place of an earlier one, and return it."""
     layout = Layout(output_root(spark))
@@ -235,3 +301,28 @@ SELECT market, CAST(date_trunc('month', date) AS DATE) AS month_start, count(*)
        avg(date - night) AS avg_lag_days, median(date - night) AS median_lag_days
 FROM listing_reviews JOIN covered USING (market, listing_id, date) GROUP BY ALL
 """
+
+PRICE_AT_REVIEW_SQL = """
+WITH priced AS (SELECT market, listing_id, date AS price_date,
+                       avg(TRY_CAST(replace(replace(price, '$', ''), ',', '') AS DOUBLE)) AS price
+                FROM listing_calendar WHERE listing_id IS NOT NULL GROUP BY ALL HAVING price IS NOT NULL),
+     reviewed AS (SELECT market, listing_id, date AS review_date, count(*) AS reviews
+                  FROM listing_reviews WHERE listing_id IS NOT NULL GROUP BY ALL)
+SELECT r.market, r.listing_id, review_date, reviews, price_date, price
+FROM reviewed r ASOF LEFT JOIN priced p
+  ON p.market = r.market AND p.listing_id = r.listing_id AND p.price_date <= r.review_date
+"""
+
+WEEK_STAY_COST_SQL = """
+WITH free AS (SELECT *, TRY_CAST(replace(replace(price, '$', ''), ',', '') AS DOUBLE) AS p FROM listing_calendar
+              WHERE listing_id IS NOT NULL AND available = 't'),
+     nights AS (SELECT market, listing_id, date, min(p) AS p FROM free GROUP BY ALL HAVING min(p) IS NOT NULL),
+     arrivals AS (SELECT DISTINCT market, listing_id, date FROM free
+                  WHERE coalesce(minimum_nights, 7) <= 7 AND coalesce(maximum_nights, 7) >= 7),
+     stays AS (SELECT a.market, a.listing_id, a.date, sum(p) AS total
+               FROM arrivals a JOIN nights n ON n.market = a.market AND n.listing_id = a.listing_id
+                AND n.date BETWEEN a.date AND a.date + 6
+               GROUP BY ALL HAVING count(*) = 7)
+SELECT market, date AS arrival_date, count(*) AS listings, min(total) AS cheapest_total, median(total) AS median_total
+FROM stays GROUP BY ALL
+"""

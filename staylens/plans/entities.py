@@ -32,20 +32,20 @@ def id_groups(listings: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(members: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(members: DataFrame, group: tuple[str, str] = GROUP, max_rounds: int = 10_000) -> DataFrame:
     """(id, label) with label the least id of its component.
 
-    ``members`` holds (id, host_id, title); rows with a NULL title or host
-    belong to no group, but their id is still a node.
+    ``members`` holds id and the two columns that name a group; rows with a NULL
+    in one of these belong to no group, but their id is still a node.
     """
     require_checkpoint_dir(members.sparkSession)
     nodes = members.select("id").distinct()
-    links = members.where(F.col("title").isNotNull() & F.col("host_id").isNotNull()).select("id", *GROUP).distinct()
+    links = members.where(" AND ".join(f"{c} IS NOT NULL" for c in group)).select("id", *group).distinct()
     links = links.checkpoint()
     labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        group_label = links.join(labels, "id").groupBy(*GROUP).agg(F.min("label").alias("group_label"))
-        best = links.join(group_label, list(GROUP)).groupBy("id").agg(F.min("group_label").alias("candidate"))
+        group_label = links.join(labels, "id").groupBy(*group).agg(F.min("label").alias("group_label"))
+        best = links.join(group_label, list(group)).groupBy("id").agg(F.min("group_label").alias("candidate"))
         step = labels.join(best, "id", "left").select(
             "id",
             F.least("label", "candidate").alias("label"),

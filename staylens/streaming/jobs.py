@@ -8,12 +8,17 @@ its result.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from staylens.operators.merge import MERGED_HOST_DDL, MERGED_LISTING_DDL, merge_hosts, merge_listings
 from staylens.plans.mart import apartments, hosts
@@ -115,6 +120,69 @@ def run_daily_availability(spark: SparkSession, source: FileStream, table_path:
     return read_if_written(spark, table_path, DAILY_COUNTS)
 
 
+# ---- changes of availability ------------------------------------------------------
+
+FLIPS = struct("market STRING, listing_id BIGINT, date DATE, change BIGINT, free BOOLEAN")
+# For each day of a quarter: 1 if free, 0 if taken and -1 if unknown, in a byte, and how often that has changed, in four.
+NIGHTS = "status BINARY, changes BINARY"
+LONGEST_QUARTER = 92
+
+
+def _flips(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """FLIPS rows for what a micro-batch says of one listing's quarter."""
+    market, listing_id, quarter = key
+    known, changes = np.full(LONGEST_QUARTER, -1, np.int8), np.zeros(LONGEST_QUARTER, np.int32)
+    if state.exists:
+        known, changes = (np.frombuffer(raw, a.dtype) for raw, a in zip(state.get, (known, changes), strict=True))
+    rows, free = np.zeros(LONGEST_QUARTER, int), np.zeros(LONGEST_QUARTER, int)
+    for part in parts:
+        days = part["day"].to_numpy()
+        rows += np.bincount(days, minlength=LONGEST_QUARTER)
+        free += np.bincount(days[part["free"].to_numpy()], minlength=LONGEST_QUARTER)
+    now = np.where(rows > 0, free > 0, known).astype(np.int8)
+    turned = np.flatnonzero((known >= 0) & (now != known))
+    changes = changes + np.isin(np.arange(LONGEST_QUARTER), turned).astype(np.int32)
+    state.update((now.tobytes(), changes.tobytes()))
+    if len(turned):
+        dates = [quarter + dt.timedelta(days=int(day)) for day in turned]
+        yield pd.DataFrame({"market": market, "listing_id": listing_id, "date": dates, "change": changes[turned], "free": now[turned] > 0})
+
+
+def availability_flips(calendar: DataFrame) -> DataFrame:
+    """Each night that a micro-batch shows free where the last word was taken, or the reverse.
+
+    The rows of one micro-batch are one look at the calendar: a listing is free
+    if any of its units is. State is kept for each listing and quarter, which
+    bounds it and spreads a listing of very many units.
+    """
+    quarter = F.trunc("date", "quarter")
+    rows = calendar.where("listing_id IS NOT NULL AND available IN ('t', 'f')").select(
+        "market",
+        "listing_id",
+        quarter.alias("quarter"),
+        F.date_diff("date", quarter).alias("day"),
+        (F.col("available") == "t").alias("free"),
+    )
+    return rows.groupBy("market", "listing_id", "quarter").applyInPandasWithState(
+        _flips, FLIPS, NIGHTS, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def run_availability_flips(spark: SparkSession, source: FileStream, table_path: str, checkpoint: str) -> DataFrame:
+    """Append the changes that newly arrived calendar files bring to the table at ``table_path``."""
+    query = (
+        availability_flips(source.read(spark))
+        .writeStream.format("parquet")
+        .option("path", table_path)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(query)
+    return spark.read.schema(FLIPS).parquet(table_path)
+
+
 # ---- incremental merges -----------------------------------------------------------
 
 BUCKET = T.StructField("bucket", T.LongType())

@@ -2,7 +2,7 @@
 
 import pytest
 
-from staylens.plans import activity, comparables, explore, market, profile, quality, trends
+from staylens.plans import activity, areas, comparables, explore, market, profile, quality, trends
 from tests.oracle import assert_same_rows
 
 # (query, sql, compare in order)
@@ -53,6 +53,9 @@ CASES = [
     (activity.listing_cohort_retention, activity.LISTING_COHORT_RETENTION_SQL, False),
     (activity.short_let_vs_lease_income, activity.SHORT_LET_VS_LEASE_INCOME_SQL, False),
     (activity.review_lag_after_stay, activity.REVIEW_LAG_AFTER_STAY_SQL, False),
+    (activity.price_at_review, activity.PRICE_AT_REVIEW_SQL, False),
+    (activity.week_stay_cost, activity.WEEK_STAY_COST_SQL, False),
+    (areas.price_cube, areas.PRICE_CUBE_SQL, False),
     (comparables.comparable_listings, comparables.COMPARABLE_LISTINGS_SQL, False),
     (profile.raw_table_profile, profile.RAW_TABLE_PROFILE_SQL, False),
     (market.host_portfolio_price_spread, market.HOST_PORTFOLIO_PRICE_SPREAD_SQL, False),

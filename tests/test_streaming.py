@@ -131,3 +131,25 @@ def test_known_facts_rewrite_nothing(spark, scratch):
     before = jobs.run_host_merge(spark, source, out, ckpt).inputFiles()
     pq.write_table(pq.read_table(os.path.join(root, "listings.parquet")), os.path.join(src, "listings-b.parquet"))
     assert sorted(jobs.run_host_merge(spark, source, out, ckpt).inputFiles()) == sorted(before)
+
+
+def test_availability_flips_resume(spark, scratch):
+    """The nights are made up for the test."""
+    source = FileStream(os.path.join(scratch, "in"), "*.parquet", "listing_calendar")
+    looks = [
+        [(1, "2021-03-31", "t"), (1, "2021-03-31", "f"), (1, "2021-04-01", "f"), (2, "2021-04-01", "t"), (None, "2021-04-01", "t")],
+        [(1, "2021-03-31", "f"), (1, "2021-04-01", "f"), (2, "2021-04-02", "f"), (2, "2021-04-01", "?"), (None, "2021-04-01", "f")],
+        [(1, "2021-03-31", "t"), (1, "2021-04-01", "t"), (2, "2021-04-01", "t"), (2, "2021-04-02", None)],
+    ]
+    want, sizes = set(), []
+    for look in looks:
+        rows = spark.createDataFrame(look, "listing_id BIGINT, date STRING, available STRING")
+        nothing = "CAST(NULL AS STRING) AS price, CAST(NULL AS STRING) AS adjusted_price, 1L AS minimum_nights, 9L AS maximum_nights"
+        rows = rows.selectExpr("listing_id", "CAST(date AS DATE) AS date", "available", *nothing.split(", "), "'LA' AS market")
+        rows.coalesce(1).write.mode("append").parquet(source.folder)
+        for _ in range(2):  # the second run finds nothing new
+            got = jobs.run_availability_flips(spark, source, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+        sizes.append(got.count())
+        want = {(r["listing_id"], str(r["date"]), r["change"], r["free"]) for r in got.collect()}
+    assert sizes == [0, 1, 3]
+    assert want == {(1, "2021-03-31", 1, False), (1, "2021-03-31", 2, True), (1, "2021-04-01", 1, True)}
