@@ -27,7 +27,7 @@ def money(c: str | Column) -> Column:
     without a sign; NULL, empty or any other text gives NULL.
     """
     plain = F.translate(_col(c), "$,", "")
-    return F.when(plain.rlike(r"^([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), plain.cast(T.DoubleType()))
+    return F.when(F.translate(plain, "0123456789.", "") == "", plain.try_cast(T.DoubleType()))
 
 
 def listing_flag(c: str | Column) -> Column:

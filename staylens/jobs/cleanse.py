@@ -1,11 +1,11 @@
 """Entity merges as batch jobs: listings per (host_id, listing_id), hosts per host_id.
 
-A run reads its input once (kept in memory or on local disk for the three
-outputs that use it), writes three JSON-lines dumps under one folder stamped
-with the run time (the input rows, the rows clustered by key, the merged
-rows), and overwrites the merged table with the declared column types. The
-dumps can be turned off for runs where nobody inspects them. A trial
-run does the same on a fixed 100-row sample, into its own table.
+A run works out its input once and writes it as JSON lines under a folder
+stamped with the run time. From that dump, which all executors share, it makes
+two more (the rows clustered by key, the merged rows) and overwrites the merged
+table with the declared column types. The dumps can be turned off for runs where
+nobody inspects them. A trial run does the same on a fixed 100-row sample, into
+its own table.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +28,7 @@ from staylens.operators.merge import (
     merge_listings,
 )
 from staylens.plans.mart import apartments, hosts
-from staylens.sources.sinks import Layout, output_root, run_stamp, save_table, typed, write_json_lines
+from staylens.sources.sinks import Layout, output_root, read_json_lines, run_stamp, save_table, typed, write_json_lines
 from staylens.sources.tables import read_table
 
 TRIAL_ROWS = 100
@@ -78,13 +77,10 @@ def run_merge(
     if not dumps:
         return spark.table(save_table(typed(spec.merge(source), spec.ddl), layout, layout.mart, table))
     folder = layout.run_folder(job, stamp or run_stamp())
-    source = source.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_json_lines(source, f"{folder}/input")
-        write_json_lines(keyed_records(source, spec.key), f"{folder}/grouped")
-        name = save_table(typed(spec.merge(source), spec.ddl), layout, layout.mart, table)
-    finally:
-        source.unpersist()
+    write_json_lines(source, f"{folder}/input")
+    source = read_json_lines(spark, f"{folder}/input", source.schema)
+    write_json_lines(keyed_records(source, spec.key), f"{folder}/grouped")
+    name = save_table(typed(spec.merge(source), spec.ddl), layout, layout.mart, table)
     merged = spark.table(name)
     write_json_lines(merged, f"{folder}/merged")
     return merged

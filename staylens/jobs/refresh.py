@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from staylens.jobs.cleanse import HOST_MERGE, LISTING_MERGE, run_merge
 from staylens.jobs.datamart import build_datamart_from, stage_all
@@ -45,23 +45,33 @@ def check_keys(spark: SparkSession, layout: Layout) -> DataFrame:
     return spark.table(save_table(checks, layout, layout.mart, "integrity_checks"))
 
 
-STEP_SCHEMA = struct("step STRING")
+STEP_SCHEMA = struct("step STRING, table STRING, folder STRING")
 STAGED_BY_MARKET = {"stage_listings": "listings", "stage_calendar": "calendar", "stage_reviews": "reviews"}
 
 
 class Progress:
-    """Steps finished by one run, kept under the output root."""
+    """Steps finished by one run and the folders of the tables they wrote, kept under the output root."""
 
     def __init__(self, spark: SparkSession, layout: Layout, run_id: str):
-        self.spark = spark
+        self.spark, self.layout = spark, layout
         self.path = f"{layout.root.rstrip('/')}/_progress/{run_id}"
 
     def done(self) -> set[str]:
-        return {r["step"] for r in read_if_written(self.spark, self.path, STEP_SCHEMA).collect()}
+        return {r["step"] for r in self._rows()}
 
-    def mark(self, step: str) -> None:
-        row = self.spark.createDataFrame([(step,)], STEP_SCHEMA).coalesce(1)
-        row.write.mode("overwrite").parquet(f"{self.path}/at={step}")
+    def tables(self) -> dict[str, str]:
+        """The folder of each table that a finished step wrote, whatever other runs have written since."""
+        return {r["table"]: r["folder"] for r in self._rows() if r["table"]}
+
+    def _rows(self) -> list[Row]:
+        return read_if_written(self.spark, self.path, STEP_SCHEMA).collect()
+
+    def run(self, step: str, action: Callable[[], object]) -> None:
+        before = set(self.layout.written.items())
+        action()
+        written = [(step, *item) for item in self.layout.written.items() if item not in before]
+        rows = self.spark.createDataFrame(written or [(step, None, None)], STEP_SCHEMA).coalesce(1)
+        rows.write.mode("overwrite").parquet(f"{self.path}/at={step}")
 
 
 def refresh_steps(spark: SparkSession, raw_root: str, layout: Layout, fmt: str) -> list[tuple[str, Callable[[], object]]]:
@@ -91,15 +101,13 @@ def run_full_refresh(
     progress = Progress(spark, layout, run_id or run_stamp())
     finished = progress.done() if run_id else set()
     if finished:
-        attach_tables(spark, layout)
+        attach_tables(spark, progress.tables())
         for step, table in STAGED_BY_MARKET.items():
             if step in finished:
                 per_market_tables(spark, layout, table)
     for step, action in refresh_steps(spark, raw_root, layout, fmt):
-        if step in finished:
-            continue
-        action()
-        progress.mark(step)
+        if step not in finished:
+            progress.run(step, action)
     return spark.table(layout.name(layout.mart, "integrity_checks"))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -46,13 +46,15 @@ def run_stamp() -> str:
 class Layout:
     """Namespaces and folders of one deployment under ``root``.
 
-    Deployments that share a catalog need namespaces of their own.
+    Deployments that share a catalog need namespaces of their own. ``written``
+    has the newest folder of each table saved through this layout.
     """
 
     root: str
     staging: str = "staging"
     mart: str = "mart"
     reports: str = "reports"
+    written: dict[str, str] = field(default_factory=dict, compare=False, repr=False)
 
     def path(self, namespace: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/{namespace}/{table}"
@@ -103,7 +105,8 @@ def save_table(
 
     Every write goes to a folder of its own, so jobs that run at once don't
     touch each other's files, and a query that has begun on the old files can
-    finish. Folders of earlier writes stay until an operator removes them.
+    finish. Folders of earlier writes stay until an operator removes them;
+    ``unused_folders`` names them.
     ``partition_by`` columns name subfolders and aren't columns of the table.
     """
     spark = df.sparkSession
@@ -112,32 +115,45 @@ def save_table(
     df.write.partitionBy(*partition_by).parquet(folder)
     name = layout.name(namespace, table)
     point_table(spark, name, folder, df.drop(*partition_by).schema)
+    layout.written[name] = folder
     return name
 
 
-def attach_tables(spark: SparkSession, layout: Layout) -> None:
-    """Register the newest files of every table under the layout's root.
+def written_folders(spark: SparkSession, layout: Layout, namespace: str) -> list[str]:
+    """The folders under a namespace that writes have made, oldest first for each table."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+    try:
+        files = reader.load(f"{layout.root.rstrip('/')}/{namespace}").inputFiles()
+    except AnalysisException as failure:
+        if failure.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return sorted({m[1] for file in files if (m := re.match(rf"(.*/{namespace}/[^/]+/run-[^/]+)/", file))})
+
 
-    A new process may start with an empty catalog; this gives it the tables that
-    earlier ones wrote.
+def unused_folders(spark: SparkSession, layout: Layout, older_than: dt.timedelta) -> list[str]:
+    """Folders of earlier writes that no table points to, for an operator to remove.
+
+    Queries that began on a table's old files may still read them, so choose
+    ``older_than`` longer than any query runs.
     """
+    before = (dt.datetime.now() - older_than).strftime("run-%Y_%m_%d_%H_%M_%S_%f")
+    unused = []
     for namespace in (layout.staging, layout.mart):
-        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
-        try:
-            files = reader.load(f"{layout.root.rstrip('/')}/{namespace}").inputFiles()
-        except AnalysisException as failure:
-            if failure.getCondition() != "PATH_NOT_FOUND":
-                raise
-            continue
         ensure_namespace(spark, namespace)
-        newest: dict[str, str] = {}
-        for file in files:
-            found = re.match(rf"(.*/{namespace}/([^/]+)/run-[^/]+)/", file)
-            if found:
-                newest[found[2]] = max(newest.get(found[2], ""), found[1])
-        for table, folder in newest.items():
-            schema = spark.read.option("recursiveFileLookup", True).parquet(folder).schema
-            point_table(spark, layout.name(namespace, table), folder, schema)
+        tables = [r["tableName"] for r in spark.sql(f"SHOW TABLES IN {namespace}").collect()]
+        places = [spark.sql(f"DESCRIBE TABLE EXTENDED {namespace}.{t}").where("col_name = 'Location'").first() for t in tables]
+        used = {name for place in places if place for name in re.findall(r"/(run-[^/]+)", place["data_type"])}
+        every = ((folder, folder.rsplit("/", 1)[1]) for folder in written_folders(spark, layout, namespace))
+        unused += [folder for folder, name in every if name < before and name not in used]
+    return unused
+
+
+def attach_tables(spark: SparkSession, folders: dict[str, str]) -> None:
+    """Register tables over folders written earlier, as a new process may start with an empty catalog."""
+    for name, folder in folders.items():
+        ensure_namespace(spark, name.split(".")[0])
+        point_table(spark, name, folder, spark.read.option("recursiveFileLookup", True).parquet(folder).schema)
 
 
 def save_counted(df: DataFrame, layout: Layout, namespace: str, table: str) -> tuple[str, int]:
@@ -165,6 +181,11 @@ def write_json_lines(df: DataFrame, path: str) -> None:
     df.select(line).write.mode("errorifexists").text(path)
 
 
+def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows that ``write_json_lines`` wrote from a DataFrame of this schema."""
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+
+
 def row_counts(spark: SparkSession, named: dict[str, str], label: str) -> DataFrame:
     """One row per table: ``label`` and the table's row count."""
     parts = [

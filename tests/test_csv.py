@@ -2,7 +2,7 @@
 
 import os
 
-from staylens.sources.csv import read_csv, write_csv
+from staylens.sources.csv import large_files, read_csv, write_csv
 from staylens.sources.tables import read_table
 from tests.conftest import data_dir
 from tests.oracle import assert_same_frames
@@ -67,3 +67,11 @@ def test_csv_with_an_unreadable_value_is_rejected(spark, scratch):
         f.write("listing_id,date,market\n1,2021-01-01,Austin\nx1,2021-01-01,Austin\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         read_csv(spark, path, "listing_reviews").collect()
+
+
+def test_large_files_are_named(spark, scratch):
+    path = os.path.join(scratch, "listings_csv")
+    write_csv(read_table(spark, data_dir("odd"), "listings").coalesce(1), path)
+    [(file, size)] = large_files(spark, path, limit=1000)
+    assert file.endswith(".csv") and size == sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path) if f.endswith(".csv"))
+    assert large_files(spark, path) == []

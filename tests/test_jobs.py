@@ -1,5 +1,6 @@
 """Jobs that write: staging loads, the mart build, merges with dumps, views and the full refresh."""
 
+import datetime as dt
 import glob
 import json
 import os
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from staylens.jobs import cleanse, datamart, loads, publish, refresh
 from staylens.plans import quality, reports, trends
 from staylens.plans.mart import long_home_value, long_inventory, long_rent
-from staylens.sources.sinks import Layout
+from staylens.sources.sinks import Layout, read_json_lines, save_table, unused_folders
 from staylens.sources.tables import SchemaMismatch
 from tests.oracle import assert_same_frames, assert_same_rows
 
@@ -198,6 +199,8 @@ def test_resume_with_an_empty_catalog(spark, sf0001, scratch, monkeypatch):
         patch.setattr(refresh, "check_keys", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             refresh.run_full_refresh(spark, sf0001, out, run_id="r1")
+    other = spark.table("mart.host").limit(0)  # another run's table, which this one must not take up
+    save_table(other, Layout(out), "mart", "host")
     for namespace in ("staging", "mart", "reports"):  # as a new process would find them
         spark.sql(f"DROP SCHEMA {namespace} CASCADE")
     assert rows(refresh.run_full_refresh(spark, sf0001, out, run_id="r1")) == expected
@@ -222,3 +225,21 @@ def test_tables_of_markets_that_are_gone_are_dropped(spark, sf0001, scratch):
     loads.load_reviews_into(spark, f"{scratch}/raw", layout)
     names = {t.name for t in spark.catalog.listTables("staging", "reviews*")}
     assert names == {"reviews", "reviews_boston", "reviews_la"}
+
+
+def test_folders_that_no_table_uses(spark, sf0001, scratch):
+    layout = Layout(scratch)
+    for _ in range(3):
+        loads.load_reviews_into(spark, sf0001, layout)
+    unused = unused_folders(spark, layout, dt.timedelta(0))
+    assert len(unused) == 2 and not any(f in file for f in unused for file in spark.table("staging.reviews").inputFiles())
+    assert unused_folders(spark, layout, dt.timedelta(hours=1)) == []
+    assert unused_folders(spark, Layout(f"{scratch}/none"), dt.timedelta(0)) == []
+
+
+def test_merge_reads_its_input_once_and_keeps_nothing_on_executors(spark, sf0001, scratch):
+    source = cleanse._apartment_rows(spark, sf0001)
+    cleanse.run_merge(spark, source, cleanse.LISTING_MERGE, Layout(scratch), stamp="s")
+    assert source.storageLevel.useDisk is source.storageLevel.useMemory is False
+    dump = read_json_lines(spark, f"{scratch}/runs/listing_cleanse/s/input", source.select(*cleanse.LISTING_MERGE.inputs).schema)
+    assert_same_frames(dump, source.select(*cleanse.LISTING_MERGE.inputs))
