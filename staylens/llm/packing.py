@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import os
+import string
 import unicodedata
 from collections import deque
 from collections.abc import Iterator
@@ -26,6 +27,8 @@ from tokenizers import Tokenizer
 from staylens.llm.common import LOWER, read, record_batch, schema_of
 
 END_OF_DOCUMENT = 1
+# Marks that may follow a word; an apostrophe can begin a token with letters.
+CLOSING = "".join(c for c in string.punctuation if c != "'")
 PIECES = {
     "doc_id": "bigint",
     "start": "bigint",
@@ -68,18 +71,20 @@ class WordTokens:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def _learn(self, words: set[bytes]) -> None:
-        plain, closed = [], []
+        letters, closed = set(), []
         for word in words:
             text = word.decode()
-            if only_letters(text):
-                plain.append(text)
-            elif text[-1] in ".," and only_letters(text[:-1]):
-                closed.append((word, text[:-1].encode(), text[-1]))
-                if word[:-1] not in self.known and word[:-1] not in words:
-                    plain.append(text[:-1])
-            else:
+            stem = text.rstrip(CLOSING)
+            if not only_letters(stem):
                 self.known[word] = self._encoded(text).tobytes()
-        plain = sorted(set(plain))
+            else:
+                if len(stem) < len(text):  # the tokenizer parts marks from letters
+                    closed.append((word, stem.encode(), text[len(stem) :].encode()))
+                if len(stem) == len(text) or closed[-1][1] not in self.known:
+                    letters.add(stem)
+        for text in filter(str.isascii, letters):
+            self.known[text.encode()] = np.array([token.id for token in self.tokenizer.model.tokenize(text)], "<u4").tobytes()
+        plain = sorted(text for text in letters if not text.isascii())
         if plain:  # a word of letters alone has one token that ends a word, its last
             ids = self._encoded(" ".join(plain))
             raw = ids.tobytes()
@@ -91,12 +96,10 @@ class WordTokens:
                 self.known.update((word, self._encoded(word.decode()).tobytes()) for word, _, _ in closed)
                 closed = []
             self.known.update(zip(map(str.encode, plain), parts, strict=True))
-        for word, stem, mark in closed:
-            self.known[word] = self.known[stem] + self._mark(mark)
-
-    @functools.cache
-    def _mark(self, mark: str) -> bytes:
-        return self._encoded(mark).tobytes()
+        for word, stem, marks in closed:
+            if marks not in self.known:
+                self.known[marks] = self._encoded(marks.decode()).tobytes()
+            self.known[word] = self.known[stem] + self.known[marks]
 
     def ids(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text."""
