@@ -117,23 +117,33 @@ def marked(
     blocks = [spark.sparkContext.broadcast(pickle.dumps(b)) for b in item_blocks(benchmark, window, block_chars)]
     fields = {"n_words": "bigint", "n_hit": "bigint", "spans": "array<bigint>", "items": "array<bigint>"}
 
-    def look(text: str | None) -> tuple:
-        n = len(words_of(text)) if not blocks else 0
-        hit, items = np.zeros(n, bool), set()
-        for k, block in enumerate(blocks):
-            n, also, others = scan(text, automaton(block.value))
-            hit, items = (hit | also if k else also), items | others
-        spans = [x for span in original_spans(text, hit) for x in span] if hit.any() else []
-        return n, int(hit.sum()), spans, sorted(i for i in items if i is not None)
-
-    return with_computed(docs, fields, lambda texts: zip(*map(look, texts), strict=True), keep=keep)
-
-
-def clean_documents(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents that hold no window of the benchmark, in the columns of docs."""
+    def look(texts: list[str | None]) -> Iterator[tuple]:
+        if not blocks:
+            yield from ((len(words_of(text)), 0, [], []) for text in texts)
+            return
+        found: list[tuple] = [(0, False, set())] * len(texts)
+        for block in blocks:  # outermost, so that a batch needs each automaton once
+            built = automaton(block.value)
+            for k, text in enumerate(texts):
+                n, hit, items = scan(text, built)
+                found[k] = (n, found[k][1] | hit, found[k][2] | items)
+        for text, (n, hit, items) in zip(texts, found, strict=True):
+            spans = [x for span in original_spans(text, hit) for x in span] if hit.any() else []
+            yield n, int(hit.sum()), spans, sorted(i for i in items if i is not None)
+
+    return with_computed(docs, fields, lambda texts: zip(*look(texts), strict=True), keep=keep)
+
+
+def clean_documents(docs: DataFrame, benchmark: DataFrame, window: int = 10, least_words: int = 1) -> DataFrame:
+    """The documents with fewer than ``least_words`` words in windows of the benchmark, in the columns of docs.
+
+    An answer of a word or two is a window too, and would remove most documents
+    unless ``least_words`` is higher. Null and empty texts stay, and so do all
+    rows that repeat a clean one.
+    """
     names = {c: f"__{i}" for i, c in enumerate(docs.columns) if c != "text"}
     found = marked(docs.withColumnsRenamed(names), benchmark, window)
-    return found.where("n_hit = 0").select(*[F.col(names.get(c, c)).alias(c) for c in docs.columns])
+    return found.where(F.col("n_hit") < least_words).select(*[F.col(names.get(c, c)).alias(c) for c in docs.columns])
 
 
 def item_digest(items: list[int]) -> str:

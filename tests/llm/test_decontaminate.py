@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from staylens.llm import decontaminate
 from staylens.llm.decontaminate import benchmark_overlap, clean_documents, marked
 
 LOW = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -68,3 +69,18 @@ def test_clean_documents_keep_their_rows(spark, documents):
     assert sorted((r["doc_id"], r["text"], r["n_hit"]) for r in out.collect()) == [(1, None, 7), (2, "a red fish", 7), (3, "a red fish", 7)]
     assert clean_documents(docs, spark.createDataFrame([], ITEMS)).count() == 4
     assert clean_documents(docs.limit(0), spark.createDataFrame(SMALL, ITEMS)).count() == 0
+
+
+def test_short_answers_can_be_let_through(spark, documents):
+    docs = documents(["a blue whale", f"so: {QUESTION}", "fish"])
+    out = clean_documents(docs, spark.createDataFrame(SMALL, ITEMS), least_words=8)
+    assert sorted(r["doc_id"] for r in out.collect()) == [0, 2]
+
+
+def test_many_blocks_need_each_automaton_once(spark, documents, monkeypatch):
+    built, real = [], decontaminate.automaton.__wrapped__
+    monkeypatch.setattr(decontaminate, "automaton", lambda packed: built.append(1) or real(packed))
+    items = spark.createDataFrame([(i, f"item number {i} of the list") for i in range(8)], ITEMS)
+    monkeypatch.setattr(decontaminate, "with_computed", lambda docs, fields, compute, keep: list(compute(["no item", "item number 5 of the list"] * 50)))
+    n, hit, _, found = marked(documents([]), items, block_chars=1)
+    assert len(built) == 8 and set(n) == {2, 6} and set(hit) == {0, 6} and found[1] == [5]
