@@ -25,8 +25,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Remove documents that hold passages of the benchmark."""
-    return decontaminate.clean_documents(docs, read(spark, root, "benchmark"))
+    """Remove documents that hold passages of the benchmark, but not those that happen to hold a short answer."""
+    return decontaminate.clean_documents(docs, read(spark, root, "benchmark"), least_words=8)
 
 
 def anonymous_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
