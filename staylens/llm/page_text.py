@@ -2,28 +2,31 @@
 
 A page is split into blocks. Blocks that repeat across a site's pages are
 furniture: the token streams of a host's pages are concatenated, a suffix array
-finds long runs of tokens that stand on several pages, and blocks they cover go.
-Markup decides where it is plain: paragraphs of an article always stay, and
-menus, footers, forms and the like go even if they stand on one page only.
+finds the long runs of tokens in them, and blocks covered by runs that stand on
+several pages go. Markup decides where it is plain: paragraphs of an article
+always stay, and menus, footers, forms and the like go even if they stand on one
+page only.
 
-Pages are range-partitioned by host, so a host with many pages is dealt over
-many tasks, and each task's arrays are bounded by ``stream_tokens``.
+Each task has suffix arrays of its own pages, bounded by ``stream_tokens``. Spark
+adds up on how many pages of a host a run stands, so it doesn't matter how many
+pages the host has or which tasks they are in.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from html import unescape
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm.common import read, record_batch, schema_of
+from staylens.llm.common import read, record_batch, schema_of, staged, with_computed
 
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
@@ -58,6 +61,10 @@ FURNITURE_NAMES = {
 }
 
 
+# On how many pages of a host some task has seen a run; with ``deal``, a page that has it.
+FOUND = {"host": "string", "run": "bigint", "pages": "bigint", "deal": "bigint"}
+
+
 @dataclass
 class Page:
     """Blocks of a page: their texts, whether they stay for sure, and whether markup calls them furniture."""
@@ -96,6 +103,7 @@ def parse(html: str | None) -> Page:
     stack: list[tuple[str, bool, bool, bool]] = []  # tag, in furniture, in main, in prose
     bad = main = prose = False
     parts: list[str] = []
+    still_open: Counter = Counter()  # so that no stray end tag is searched for
 
     def end_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
@@ -120,10 +128,11 @@ def parse(html: str | None) -> Page:
         if tag not in INLINE:
             end_block()
         if m[1]:
-            depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
-            if depth is not None:
+            if still_open[tag]:
+                depth = next(k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag)
                 if any(s[1] for s in stack[depth:]):
                     end_block()
+                still_open.subtract(s[0] for s in stack[depth:])
                 del stack[depth:]
                 _, bad, main, prose = stack[-1] if stack else ("", False, False, False)
             continue
@@ -134,7 +143,7 @@ def parse(html: str | None) -> Page:
         if tag in VOID:
             continue
         if tag in PROSE and stack and stack[-1][0] in PROSE and tag[0] in "ph":
-            stack.pop()  # a paragraph or heading ends the one before it
+            still_open[stack.pop()[0]] -= 1  # a paragraph or heading ends the one before it
             _, bad, main, prose = stack[-1] if stack else ("", False, False, False)
         worse = bad or is_furniture(tag, m[3], main)
         if worse and not bad and tag in INLINE:
@@ -142,22 +151,26 @@ def parse(html: str | None) -> Page:
         bad, main, prose = worse, main or tag in MAIN, prose or tag in PROSE
         page.has_main |= tag in MAIN and not bad
         stack.append((tag, bad, main, prose))
+        still_open[tag] += 1
     parts.append(html[at:])
     end_block()
     return page
 
 
-def repeated(tokens: np.ndarray, pages: np.ndarray, run: int, min_pages: int) -> np.ndarray:
-    """Which tokens lie in a run of ``run`` tokens that stands on ``min_pages`` pages.
+def runs_on_pages(streams: list[list[str]], run: int) -> tuple[list[int], np.ndarray, np.ndarray]:
+    """The hash of each different run of ``run`` tokens, and every (run, page) on which one stands.
 
-    ``tokens`` is the pages' streams, one after the other. The suffix array is
+    ``streams`` has each page's tokens. The suffix array over all of them is
     built by prefix doubling and sorted to the depth of ``run`` tokens; suffixes
     that agree so far have one rank and stand together.
     """
-    n = len(tokens)
+    words = [w for stream in streams for w in stream]
+    pages = np.repeat(np.arange(len(streams)), [len(stream) for stream in streams])
+    n = len(words)
     if n < run:
-        return np.zeros(n, bool)
-    rank, depth = np.unique(tokens, return_inverse=True)[1].astype(np.int64), 1
+        return [], np.empty(0, int), np.empty(0, int)
+    numbers: dict[str, int] = {}
+    rank, depth = np.array([numbers.setdefault(w, len(numbers)) for w in words]), 1
     while depth < run:
         reach = min(depth, run - depth)
         after = np.full(n, -1, np.int64)
@@ -165,73 +178,99 @@ def repeated(tokens: np.ndarray, pages: np.ndarray, run: int, min_pages: int) ->
         rank = np.unique(rank * (n + 1) + after + 1, return_inverse=True)[1]
         depth += reach
     whole = np.flatnonzero(pages[: n - run + 1] == pages[run - 1 :])  # runs that end on the page where they begin
-    pairs = np.unique(rank[whole] * (int(pages.max()) + 1) + pages[whole])
-    on_pages = np.bincount(pairs // (int(pages.max()) + 1), minlength=int(rank.max()) + 1)
-    starts = whole[on_pages[rank[whole]] >= min_pages]
-    edges = np.bincount(starts, minlength=n + 1) - np.bincount(starts + run, minlength=n + 1)
-    return np.cumsum(edges)[:n] > 0
+    _, first, kind = np.unique(rank[whole], return_index=True, return_inverse=True)
+    hashes = [run_hash(words[i : i + run]) for i in whole[first].tolist()]
+    return hashes, *np.divmod(np.unique(kind * len(streams) + pages[whole]), len(streams))
 
 
-def main_texts(pages: list[Page], run: int, min_pages: int) -> list[str]:
-    """The main text of each of a host's pages."""
-    numbers: dict[str, int] = {}
-    tokens, owner, sizes = [], [], []
-    for k, page in enumerate(pages):
-        for text, prose in zip(page.texts, page.prose, strict=True):
-            words = [] if prose else text.split()
-            tokens += [numbers.setdefault(w, len(numbers)) for w in words]
-            owner += [k] * len(words)
-            sizes.append(len(words))
-    covered = repeated(np.array(tokens, np.int64), np.array(owner, np.int64), run, min_pages)
-    before = np.concatenate([[0], np.cumsum(covered)])
-    ends = np.cumsum(sizes, dtype=np.int64)
-    hits = iter((before[ends] - before[ends - np.array(sizes, np.int64)]).tolist() if sizes else [])
-    out, size = [], iter(sizes)
-    for page in pages:
-        n = len(page.texts)
-        shares = [h / s if s else 0.0 for h, s in zip(islice(hits, n), islice(size, n), strict=True)]
-        inside = [not bad and main >= page.has_main for bad, main in zip(page.furniture, page.main, strict=True)]
-        kept = [ok and share < 0.8 for ok, share in zip(inside, shares, strict=True)]
-        if sum(map(len, (t for t, k in zip(page.texts, kept, strict=True) if k))) < 0.5 * sum(
-            map(len, (t for t, k in zip(page.texts, inside, strict=True) if k))
-        ):
+def run_hash(words: list[str]) -> int:
+    return xxhash.xxh3_64_intdigest(" ".join(words)) - 2**63
+
+
+def stream_of(page: Page) -> list[str]:
+    """The tokens of all blocks that aren't an article's own paragraphs."""
+    return [w for text, prose in zip(page.texts, page.prose, strict=True) if not prose for w in text.split()]
+
+
+def undecided(page: Page) -> list[bool]:
+    """Which blocks may be text or furniture, going by markup."""
+    rows = zip(page.furniture, page.main, page.prose, strict=True)
+    return [not bad and main >= page.has_main and not prose for bad, main, prose in rows]
+
+
+def main_text(page: Page, repeated: Collection[int], run: int) -> str:
+    """The page's main text. ``repeated`` has hashes of the runs that stand on several pages of its host."""
+    inside = [not bad and main >= page.has_main for bad, main in zip(page.furniture, page.main, strict=True)]
+    kept = inside
+    if repeated and any(undecided(page)):
+        words = stream_of(page)
+        covered = np.zeros(len(words) + 1, int)
+        for i in range(len(words) - run + 1):
+            if run_hash(words[i : i + run]) in repeated:
+                covered[i : i + run] = 1
+        before = np.append(0, np.cumsum(covered)).tolist()
+        kept, at = [], 0
+        for text, prose, ok in zip(page.texts, page.prose, inside, strict=True):
+            size = 0 if prose else len(text.split())
+            kept.append(ok and before[at + size] - before[at] < 0.8 * max(size, 1))
+            at += size
+        left, whole = (sum(len(t) for t, k in zip(page.texts, some, strict=True) if k) for some in (kept, inside))
+        if left < 0.5 * whole:
             kept = inside  # what repeats is most of the text: a copy of the page, no furniture
-        out.append("\n".join(t for t, k in zip(page.texts, kept, strict=True) if k))
-    return out
+    return "\n".join(t for t, k in zip(page.texts, kept, strict=True) if k)
+
+
+def host_runs(pages: DataFrame, run: int, stream_tokens: int) -> DataFrame:
+    """FOUND rows for pages with host, deal and html: on how many pages runs stand, and which ones undecided pages have."""
+
+    def found(rows: list[tuple]) -> pa.RecordBatch:
+        hosts: dict[str, list[tuple]] = {}
+        for host, deal, page, words in rows:
+            hosts.setdefault(host, []).append((deal, any(undecided(page)), words))
+        out: list[tuple] = []
+        for host, some in hosts.items():
+            hashes, kinds, places = runs_on_pages([words for _, _, words in some], run)
+            out += [(host, h, n, None) for h, n in zip(hashes, np.bincount(kinds).tolist(), strict=True)]
+            open_pages = np.array([is_open for _, is_open, _ in some])[places]
+            pairs = zip(kinds[open_pages].tolist(), places[open_pages].tolist(), strict=True)
+            out += [(host, hashes[k], 0, some[p][0]) for k, p in pairs]
+        return record_batch(zip(*out, strict=True) if out else [[]] * len(FOUND), FOUND)
 
+    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for batch in batches:
+            for host, deal, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                page = parse(html)
+                words = stream_of(page)
+                rows.append((host, deal, page, words))
+                size += len(words)
+                if size > stream_tokens:
+                    yield found(rows)
+                    rows, size = [], 0
+        yield found(rows)
+
+    return pages.select("host", "deal", "html").mapInArrow(survey, schema_of(FOUND))
 
-def extracted(pages: DataFrame, run: int = 8, min_pages: int = 3, stream_tokens: int = 200_000) -> DataFrame:
+
+def extracted(pages: DataFrame, run: int = 8, min_pages: int = 3, stream_tokens: int = 1_000_000) -> DataFrame:
     """(page_id, url, text, n_chars) for every row of pages; blocks stand on lines of their own.
 
     Null and empty pages have an empty text. Pages without a url share a host.
-    Broken markup never fails. Repeated rows are extracted alike.
+    Broken markup never fails. Repeated rows are extracted alike, and each
+    counts as a page. The result doesn't depend on ``stream_tokens``.
     """
-    fields = {"page_id": "bigint", "url": "string", "text": "string", "n_chars": "bigint"}
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
-    rows = pages.select("page_id", "url", "html", host.alias("host"), F.xxhash64("page_id").alias("deal"))
-    dealt = rows.repartitionByRange("host", "deal").sortWithinPartitions("host", "deal")
+    rows = pages.select("page_id", "url", "html", host.alias("host"), F.xxhash64("page_id", "url").alias("deal"))
+    found = staged(host_runs(rows, run, stream_tokens), "page-runs")
+    several = found.groupBy("host", "run").agg(F.sum("pages").alias("n")).where(F.col("n") >= min_pages).drop("n")
+    of_page = found.where("deal IS NOT NULL").join(several, ["host", "run"]).groupBy("deal").agg(F.collect_set("run").alias("runs"))
 
-    def done(rows: list[tuple], parsed: list[Page]) -> pa.RecordBatch:
-        texts = main_texts(parsed, run, min_pages)
-        return record_batch([[r[0] for r in rows], [r[1] for r in rows], texts, map(len, texts)], fields)
+    def extract(html: list[str | None], runs: list[list[int] | None]) -> tuple[list[str], list[int]]:
+        texts = [main_text(parse(h), frozenset(r or ()), run) for h, r in zip(html, runs, strict=True)]
+        return texts, [len(t) for t in texts]
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple] = []
-        parsed: list[Page] = []
-        last, tokens = None, 0
-        for batch in batches:
-            for page_id, url, html, host, _ in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if rows and (host != last or tokens > stream_tokens):
-                    yield done(rows, parsed)
-                    rows, parsed, tokens = [], [], 0
-                last = host
-                rows.append((page_id, url))
-                parsed.append(parse(html))
-                tokens += sum(t.count(" ") + 1 for t in parsed[-1].texts)
-        if rows:
-            yield done(rows, parsed)
-
-    return dealt.mapInArrow(extract, schema_of(fields))
+    joined = rows.join(of_page, "deal", "left")
+    return with_computed(joined, {"text": "string", "n_chars": "bigint"}, extract, ("html", "runs"), ["page_id", "url"])
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

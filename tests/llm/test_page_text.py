@@ -5,19 +5,19 @@ All pages are made up for the test.
 
 import random
 import re
+import time
 from html import unescape
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.llm.page_text import extracted, main_texts, page_texts, parse, repeated
+from staylens.llm.page_text import extracted, main_text, page_texts, parse, run_hash, runs_on_pages
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
 
 
 def text_of(html):
-    return main_texts([parse(html)], 8, 3)[0]
+    return main_text(parse(html), (), 8)
 
 
 def test_corpus_gives_the_articles(spark, sf):
@@ -56,19 +56,37 @@ def test_broken_markup(html, text):
 @pytest.mark.parametrize("seed", range(10))
 def test_repeated_runs(seed):
     rng = random.Random(seed)
-    streams = [[rng.randint(0, 2) for _ in range(rng.randint(0, 30))] for _ in range(8)]
-    tokens = np.array([t for s in streams for t in s])
-    pages = np.array([k for k, s in enumerate(streams) for _ in s])
-    run, least = rng.choice([(3, 2), (5, 3), (4, 5)])
-    want = []
-    for s in streams:
-        hit = set()
-        for i in range(len(s) - run + 1):
-            part = s[i : i + run]
-            if sum(any(o[j : j + run] == part for j in range(len(o) - run + 1)) for o in streams) >= least:
-                hit.update(range(i, i + run))
-        want += [i in hit for i in range(len(s))]
-    assert repeated(tokens, pages, run, least).tolist() == want
+    streams = [[str(rng.randint(0, 2)) for _ in range(rng.randint(0, 30))] for _ in range(8)]
+    run = rng.choice([3, 5, 4])
+    want = {(tuple(s[i : i + run]), k) for k, s in enumerate(streams) for i in range(len(s) - run + 1)}
+    hashes, kinds, pages = runs_on_pages(streams, run)
+    assert len(set(hashes)) == len(hashes)
+    named = {run_hash(list(words)): words for words, _ in want}
+    assert sorted((named[hashes[k]], p) for k, p in zip(kinds, pages, strict=True)) == sorted(want)
+
+
+@pytest.mark.parametrize("tasks", [1, 8])
+def test_large_and_small_hosts_lose_the_same_notice(spark, tasks):
+    notice = "Your visit helps us to keep this little site alive and well"
+
+    def page(host, i, every):
+        own = f"Story {i} tells of day {i} and of night {i} at the coast where it rained on {i}"
+        return i, f"http://{host}.example/{i}", f"<div>{own}</div>" + f"<div>{notice}</div>" * (i % every == 0)
+
+    rows = [page("small", i, 10) for i in range(30)] + [page("large", i, 1500) for i in range(4500)]
+    pages = spark.createDataFrame(rows, PAGES).repartition(tasks)
+    for tokens in (3_000, 10**9):
+        assert extracted(pages, stream_tokens=tokens).where(F.col("text").contains("visit")).count() == 0
+    assert extracted(pages.where("url LIKE '%large%' AND page_id < 3000")).where(F.col("text").contains("visit")).count() == 2
+
+
+def test_stray_end_tags_take_linear_time():
+    def seconds(n):
+        start = time.perf_counter()
+        parse("<div>" * n + "</p>" * n)
+        return time.perf_counter() - start
+
+    assert min(seconds(40_000) for _ in range(3)) < 16 * min(seconds(5_000) for _ in range(3))
 
 
 def test_unmarked_furniture_goes_by_repetition(spark):
