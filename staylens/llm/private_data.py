@@ -6,12 +6,13 @@ sign, long runs of digits, long code-like strings. Boosted trees score each
 proposal from its format and its context, and a threshold for each generator,
 calibrated on proposals that training left out, selects what is masked too.
 
-There are no hand-made labels. A proposal counts as private in training if it
-is an address in disguise, such as ``jane (at) example (dot) com``, if a word
-such as ``tel`` or ``fax`` calls it a phone number, or if an assignment such as
-``token = "..."`` names it a secret; all others count as ordinary. As disguised
-addresses and national numbers are rare, those in strict formats are also
-rewritten into such forms.
+There are no hand-made labels. Addresses and phone numbers in strict formats are
+rewritten into looser ones, such as ``jane (at) example (dot) com`` or a number
+without its country, and count as private because of where they come from.
+Values that an assignment such as ``token = "..."`` names are secrets. Proposals
+elsewhere count as ordinary, but those that look like any of these are left out,
+as nobody knows what they are. The expressions that choose examples are no
+features, so the trees have to tell private data by its form and surroundings.
 """
 
 from __future__ import annotations
@@ -44,6 +45,7 @@ SECRET = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+")
 NAMED_SECRET = re.compile(r"(?:token|secret|password|passwd|pwd|api.?key|access.?key)\W{1,5}$", re.IGNORECASE)
 NAMED_PHONE = re.compile(r"\b(?:(?:tele)?(?:phone|fon|fax)|tel|call|mobile?|cell)\b\W{0,3}(?:(?:us|me|at|on|is|no|number|nr)\b\W{1,3}){0,2}$", re.IGNORECASE)
 ADDRESS = re.compile(r"(?:@|[(\[]at[)\]]) ?[\w-]+(?:(?:\.| ?[(\[]dot[)\]] ?)[\w-]+)*(?:\.| ?[(\[]dot[)\]] ?)[A-Za-z]{2,}$")
+DOT = re.compile(r"\.| ?[(\[]dot[)\]] ?")
 # How strict formats are rewritten for training.
 DISGUISES = ((" (at) ", " (dot) "), ("[at]", "[dot]"), (" @ ", "."), ("(at)", "."))
 CALLS = ("tel. ", "", "call ", "fax: ", "", "phone ")
@@ -55,6 +57,9 @@ HINTS = (
     ("version", "isbn", "id", "no."),
 )
 CONTEXT = 24
+# Examples that one document gives at most, so that a huge one doesn't fill the driver.
+MOST = 200
+AT = re.compile(r"@|\bat\b")
 
 
 def luhn(digits: str) -> bool:
@@ -107,8 +112,8 @@ def features(text: str, start: int, end: int) -> list[float]:
         len(span), len(digits), letters, len(groups), max(map(len, groups), default=0), len(set(span)) / len(span),
         span.count("."), span.count("@"), span.count("-") + span.count(" "), sum(map(str.isupper, span)),
         float(luhn(digits)) if digits else 0.0, float(before.endswith("+")), float(before.endswith(("\"", "'", "=", ":"))),
-        float(bool(NAMED_SECRET.search(before))), float(text[end : end + 1].isalnum()),
-        float(bool(NAMED_PHONE.search(before))), float(bool(ADDRESS.search(span))),
+        float(text[end : end + 1].isalnum()), sum(map(span.count, "()[]")), float(digits[:1] == "0"),
+        len(groups[0]) if groups else 0, len(re.findall(r"\w+", AT.split(span)[-1])), float(text[max(0, start - 1) : start].isalnum()),
         *(float(any(word in before for word in words)) for words in HINTS),
     ]
 
@@ -142,14 +147,13 @@ class Selector:
         return sorted(chosen)
 
 
-def is_private(text: str, kind: int, start: int, end: int) -> bool:
-    """Whether a proposal outside the strict formats counts as private in training."""
-    if kind == 4:
-        return bool(ADDRESS.search(text[start:end]))
+def label_of(text: str, kind: int, start: int, end: int) -> int | None:
+    """1 for a named secret, 0 for an ordinary proposal, None if it could be private data that nothing vouches for."""
     before = text[max(0, start - CONTEXT) : start]
-    if kind == 5:
-        return len(DIGIT.findall(text[start:end])) <= 15 and bool(NAMED_PHONE.search(before))
-    return bool(NAMED_SECRET.search(before))
+    if NAMED_SECRET.search(before):
+        return 1 if KINDS[kind] == "secret" else None
+    unsure = ADDRESS.search(text[start:end]) if KINDS[kind] == "contact" else NAMED_PHONE.search(before)
+    return None if unsure else 0
 
 
 def loosened(text: str, strict: list[tuple[int, int, int]]) -> tuple[str, list[tuple[int, int]]]:
@@ -178,25 +182,35 @@ def examples(text: str | None) -> tuple[list[int], list[int], list[float]]:
     text = text or ""
     kinds, labels, values = [], [], []
 
-    def add(text: str, found: Iterable[tuple[int, int, int]]) -> None:
-        for kind, start, end in found:
-            kinds.append(kind)
-            labels.append(int(is_private(text, kind, start, end)))
-            values.extend(features(text, start, end))
+    def add(text: str, kind: int, start: int, end: int, label: int | None) -> None:
+        if label is not None:  # also without its surroundings, which a corpus may have few of
+            kinds.extend([kind, kind])
+            labels.extend([label, label])
+            values.extend(features(text, start, end) + features(text[start:end], 0, end - start))
 
     strict = strict_spans(text)
-    add(text, (p for p in proposals(text) if not any(s < p[2] and p[1] < e for _, s, e in strict)))
+    for kind, start, end in proposals(text):
+        if not any(s < end and start < e for _, s, e in strict):
+            add(text, kind, start, end, label_of(text, kind, start, end))
     loose, places = loosened(text, strict)
     if places:
-        add(loose, (p for p in proposals(loose) if any(s < p[2] and p[1] < e for s, e in places)))
-    return kinds, labels, values
+        for kind, start, end in proposals(loose):
+            # What covers a rewritten span, give or take a bracket or the text's own next word, is private.
+            if KINDS[kind] != "secret" and any(abs(s - start) < 3 and abs(e - end) < 3 for s, e in places):
+                add(loose, kind, start, end, 1)
+                if address := ADDRESS.search(loose[start:end]):  # without its domain's ending it is none
+                    cut = loose[: start + address.start()] + DOT.split(address[0])[0]
+                    add(cut + loose[end:], kind, start, len(cut), 0)
+    return kinds[:MOST], labels[:MOST], values[: MOST * (len(values) // max(1, len(kinds)))]
 
 
 def fit_selector(
     docs: DataFrame, max_examples: int = 20_000, max_documents: int = 1_000_000, precision: float = 0.95
 ) -> Selector:
     """Train on a bounded sample: about ``max_documents`` texts are searched for
-    proposals, and at most ``max_examples`` of those that have any are used.
+    proposals, and at most ``max_examples`` of those that have any are used, with
+    up to MOST examples each. Repeated rows count each time; null and empty texts
+    have no examples, and without examples nothing is selected.
 
     A third of them calibrates: each generator's threshold is the lowest that
     reaches ``precision`` there, halfway to the next score below, and none of
@@ -253,7 +267,10 @@ def spans_of(docs: DataFrame, selector: Selector, keep: list[str] | None = None)
 
 
 def masked(docs: DataFrame, selector: Selector) -> DataFrame:
-    """docs with every private span replaced by its kind, such as [EMAIL]; overlapping spans become one."""
+    """docs with every private span replaced by its kind, such as [EMAIL]; overlapping spans become one.
+
+    Null and empty texts stay as they are; repeated rows are masked alike.
+    """
     model = docs.sparkSession.sparkContext.broadcast(pickle.dumps(selector))
 
     def mask(text: str | None, chosen: Selector) -> str | None:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens.llm.boosting import BoostedTrees
-from staylens.llm.private_data import KINDS, document_private_data, fit_selector, masked, spans_of, strict_spans
+from staylens.llm.private_data import KINDS, NAMED_PHONE, document_private_data, fit_selector, masked, spans_of, strict_spans
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -98,3 +98,22 @@ def test_disguised_addresses_and_national_numbers(spark, documents):
     assert [rows[i] for i in range(6)] == [
         "Ask [CONTACT]. Thanks", "Ask [CONTACT] now", "Please call [NUMBER] today", "Fax: [NUMBER]", odd[4], odd[5],
     ]
+
+
+def test_private_data_without_telling_words(documents):
+    """The trees find what the expressions that choose their examples can't."""
+    rng = np.random.default_rng(6)
+    words = "stone river lamp green early market window paper silver road".split()
+
+    def made(i):
+        name, digits = words[i % 10], rng.integers(10**6, 10**7)
+        private = [f"{name}{i}@{words[i % 7]}.org", f"+49 {rng.integers(30, 99)} {digits}"][i % 2]
+        return f"{' '.join(rng.choice(words, 6))} {private} {' '.join(rng.choice(words, 4))} {rng.integers(10**7, 10**9)} of 2021-03-{i % 28 + 1:02d} {name} @ {words[i % 3]}"
+
+    selector = fit_selector(documents([made(i) for i in range(600)]))
+    private = [f"the {words[i % 10]} 0{rng.integers(30, 99)} {rng.integers(10**6, 10**7)} by the road" for i in range(50)]
+    private += [f"the road {words[i % 10]}{i} (at) {words[i % 7]} (dot) org is early" for i in range(50)]
+    ordinary = [f"the {words[i % 10]} {rng.integers(10**7, 10**9)} of 2021-03-{i % 28 + 1:02d} by the road" for i in range(100)]
+    found = [bool(selector.private(t, strict_spans(t))) for t in private + ordinary]
+    assert sum(found[:50]) > 40 and sum(found[50:100]) > 40 and sum(found[100:]) < 5
+    assert not any(NAMED_PHONE.search(t[: t.index("0")]) for t in private[:50])
