@@ -58,7 +58,7 @@ HINTS = (
 )
 CONTEXT = 24
 # Examples that one document gives at most, so that a huge one doesn't fill the driver.
-MOST = 200
+MOST = 40
 AT = re.compile(r"@|\bat\b")
 
 
