@@ -3,9 +3,9 @@
 Each line is checked for markup symbols, navigation menus, shouting and
 boilerplate phrases. Short lines without punctuation at their end fail where
 several follow each other, as menus and lists of links do; a single one may be a
-heading. Lines that fail are removed; a document that loses too
-much of its text that way is rejected. Short and self-repeating documents are
-rejected before that.
+heading, and lines of more words may be verse. Source code is left alone. Lines
+that fail are removed; a document that loses too much of its text that way is
+rejected. Short and self-repeating documents are rejected before that.
 """
 
 from __future__ import annotations
@@ -31,6 +31,16 @@ WINDOW = 8
 MENU = re.compile(r"\s(?:\||»|›|•|·|>|/)\s".encode())
 # What ends a sentence or a part of one: at a line's end, or within it before white space.
 PUNCTUATED = re.compile("(?:[.!?…][\"')\\]”’»]*(?:\\s|$)|[,;:،؛]\\s*$|[。！？।؟、，；：])")
+# What a list's items start with.
+MARK = re.compile(r"\s*(?:[-*+•–]|\d{1,3}[.)])\s+".encode())
+# What lines of source code end with, start with or hold.
+CODE = re.compile(
+    rb"[;{}]\s*$|\w\(.*\)[:,]?\s*$|^\s*[)\]}]+[;,]*\s*$"
+    rb"|^\s*(?:if|elif|else|for|while|with|try|except|switch|def|class)\b.*[:{]\s*$"
+    rb"|^\s*(?://|/\*|#include\b|import\s|from\s\S+\simport\b|return\b)"
+    rb"|\s(?:[-+*/|&%<>=!:]?=|->|=>)\s"
+)
+INDENTED = (b"  ", b"\t")
 # Phrases that page furniture consists of, in small letters.
 FURNITURE = tuple(
     phrase.encode()
@@ -59,6 +69,10 @@ class LineRules:
     max_fragment_words: int = 8
     max_fragment_bytes: int = 80
     min_fragment_lines: int = 3
+    min_verse_words: float = 4.0
+    min_item_words: float = 2.0
+    min_code_lines: int = 3
+    min_code_share: float = 0.5
     max_lost_share: float = 0.4
     min_words: int = 20
     max_repeated_percent: int = 30
@@ -92,6 +106,8 @@ def repeated_words(codes: np.ndarray) -> int:
 
 def line_fault(line: bytes, rules: LineRules = LineRules()) -> str | None:
     """The first rule that the line breaks, or None."""
+    if mark := MARK.match(line):
+        line = line[mark.end() :]
     size = len(line.translate(None, WHITE))
     if count(line, SYMBOLS) > rules.max_symbol_share * size:
         return "symbols"
@@ -113,7 +129,11 @@ def line_fault(line: bytes, rules: LineRules = LineRules()) -> str | None:
 
 
 def fragments(lines: list[bytes], rules: LineRules = LineRules()) -> set[int]:
-    """The places of short unpunctuated lines that stand in runs; blank lines don't end a run."""
+    """The places of short unpunctuated lines that stand in runs; blank lines don't end a run.
+
+    Runs whose lines have as many words as those of verse stay, and so do marked
+    lists whose items are longer than a menu's.
+    """
     found: set[int] = set()
     run: list[int] = []
     for k, line in enumerate([*lines, b"."]):
@@ -122,16 +142,39 @@ def fragments(lines: list[bytes], rules: LineRules = LineRules()) -> set[int]:
         if (
             len(line) <= rules.max_fragment_bytes
             and len(line.split()) <= rules.max_fragment_words
-            and not PUNCTUATED.search(line.decode())
+            and not PUNCTUATED.search(MARK.sub(b"", line, count=1).decode())
         ):
             run.append(k)
             continue
         if len(run) >= rules.min_fragment_lines:
-            found.update(run)
+            items = [MARK.sub(b"", lines[i], count=1) for i in run]
+            marked = all(len(item) < len(lines[i]) for i, item in zip(run, items, strict=True))
+            least = rules.min_item_words if marked else rules.min_verse_words
+            if sum(len(item.split()) for item in items) < least * len(run):
+                found.update(run)
         run = []
     return found
 
 
+def source_code(lines: list[bytes], rules: LineRules = LineRules()) -> set[int]:
+    """The places of lines in runs of source code: lines that look like it or are indented; blank lines don't end a run."""
+    found: set[int] = set()
+    run: list[int] = []
+    sure = 0
+    for k, line in enumerate([*lines, b"."]):
+        if not line or line.isspace():
+            continue
+        like = CODE.search(line) is not None
+        if like or line.startswith(INDENTED):
+            run.append(k)
+            sure += like
+            continue
+        if sure >= max(rules.min_code_lines, rules.min_code_share * len(run)):
+            found.update(run)
+        run, sure = [], 0
+    return found
+
+
 def clean(text: str | None, rules: LineRules = LineRules()) -> tuple:
     """The counts of a text, its verdict and what is left of it."""
     text = text or ""
@@ -144,10 +187,12 @@ def clean(text: str | None, rules: LineRules = LineRules()) -> tuple:
 
     lines = raw.split(b"\n")
     worded = [line for line in lines if line and not line.isspace()]
-    loose = fragments(lines, rules)
+    faulty = fragments(lines, rules) | {k for k, line in enumerate(lines) if line and line_fault(line, rules)}
+    if faulty:
+        faulty -= source_code(lines, rules)
     left, lost = [], 0
     for k, line in enumerate(lines):
-        if line and (k in loose or line_fault(line, rules)):
+        if k in faulty:
             lost += len(line.translate(None, WHITE))
         else:
             left.append(line)

@@ -80,6 +80,52 @@ def test_runs_of_short_unpunctuated_lines_go(lines, left):
     assert kept and rest.split("\n") == (lines if left is None else left)
 
 
+CODE = """import math
+
+def areas(sides, scale):
+    total = 0
+    for side in sides:
+        if side > 0 and scale != 0:
+            total += side ** 2 * scale
+    return total
+
+while (a < b && c[a] & 1) {
+    a = a << 1 | 1; *p = &q;
+}
+print(areas([1, 2, 3], 5 % 3))"""
+VERSE = """The tide went out before the bells
+and left the boats upon the sand
+a gull went over calling twice
+to no one waiting on the land
+
+We mended nets until the light
+had gone behind the harbour wall
+then someone lit a single lamp
+and nobody spoke at all"""
+LIST = """* two large eggs
+* 200 g of flour
+* a pinch of salt
+* some warm milk
+* butter for the pan
+* sugar and lemon juice
+1. whisk the eggs
+2. add flour and milk"""
+
+
+@pytest.mark.parametrize("text", [CODE, VERSE, LIST, f"{PROSE}\n\n{CODE}\n\nIt was late when they came home.", CODE.replace("\n", "\n\n")])
+def test_code_verse_and_lists_stay(text):
+    assert clean(text)[-3:] == (False, True, text)
+
+
+# The lines are made up for the test.
+@pytest.mark.parametrize(
+    "menu", ["* Home\n* News\n* Contact", "  Home\n  News\n  Contact\n  Jobs", "Buy &&& now ###\nget %%% it $$$\nbest *** price |||"]
+)
+def test_marks_indents_and_symbols_alone_save_no_line(menu):
+    text = f"{PROSE}\nThe gulls had gone out with them, and the nets hung drying on the wall."
+    assert clean(f"{menu}\n{text}")[-2:] == (True, text)
+
+
 def test_failing_lines_go_and_the_rest_stays(spark, documents):
     menu = "Home | News | Sport | Weather | Contact"
     docs = documents([f"{menu}\n{PROSE} {PROSE[:30]}\n\nIt ended well.", f"{menu}\n" * 9 + PROSE, None, "", PROSE, PROSE])
