@@ -32,7 +32,7 @@ MENU = re.compile(r"\s(?:\||»|›|•|·|>|/)\s".encode())
 # What ends a sentence or a part of one: at a line's end, or within it before white space.
 PUNCTUATED = re.compile("(?:[.!?…][\"')\\]”’»]*(?:\\s|$)|[,;:،؛]\\s*$|[。！？।؟、，；：])")
 # What a list's items start with.
-MARK = re.compile(r"\s*(?:[-*+•–]|\d{1,3}[.)])\s+".encode())
+MARK = re.compile(r"^\s*(?:[-*+]|•|–|\d{1,3}[.)])\s+".encode())
 # What lines of source code end with, start with or hold.
 CODE = re.compile(
     rb"[;{}]\s*$|\w\(.*\)[:,]?\s*$|^\s*[)\]}]+[;,]*\s*$"

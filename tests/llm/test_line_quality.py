@@ -126,6 +126,12 @@ def test_marks_indents_and_symbols_alone_save_no_line(menu):
     assert clean(f"{menu}\n{text}")[-2:] == (True, text)
 
 
+def test_marks_are_whole_characters_at_the_start():
+    lines = [f"{PROSE} {PROSE.lower()}", "CAFÓ â Ó", "• CAFÓ – Ó", "boat - Ó sea", "â € “ ¢"]
+    assert clean("\n".join(lines))[-1] == lines[0]
+    assert clean("\n".join([PROSE, "• zwei Eier", "– etwas Öl", "• eine Prise Salz"]))[-1].count("\n") == 3
+
+
 def test_failing_lines_go_and_the_rest_stays(spark, documents):
     menu = "Home | News | Sport | Weather | Contact"
     docs = documents([f"{menu}\n{PROSE} {PROSE[:30]}\n\nIt ended well.", f"{menu}\n" * 9 + PROSE, None, "", PROSE, PROSE])
