@@ -8,19 +8,15 @@ its result.
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from staylens.operators.merge import MERGED_HOST_DDL, MERGED_LISTING_DDL, merge_hosts, merge_listings
+from staylens.operators.months import day_set, each_day, month
 from staylens.plans.mart import apartments, hosts
 from staylens.sources.sinks import output_root, read_if_written
 from staylens.sources.tables import SCHEMAS, struct, table_path
@@ -123,64 +119,78 @@ def run_daily_availability(spark: SparkSession, source: FileStream, table_path:
 # ---- changes of availability ------------------------------------------------------
 
 FLIPS = struct("market STRING, listing_id BIGINT, date DATE, change BIGINT, free BOOLEAN")
-# For each day of a quarter: 1 if free, 0 if taken and -1 if unknown, in a byte, and how often that has changed, in four.
-NIGHTS = "status BINARY, changes BINARY"
-LONGEST_QUARTER = 92
-
-
-def _flips(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """FLIPS rows for what a micro-batch says of one listing's quarter."""
-    market, listing_id, quarter = key
-    known, changes = np.full(LONGEST_QUARTER, -1, np.int8), np.zeros(LONGEST_QUARTER, np.int32)
-    if state.exists:
-        known, changes = (np.frombuffer(raw, a.dtype) for raw, a in zip(state.get, (known, changes), strict=True))
-    rows, free = np.zeros(LONGEST_QUARTER, int), np.zeros(LONGEST_QUARTER, int)
-    for part in parts:
-        days = part["day"].to_numpy()
-        rows += np.bincount(days, minlength=LONGEST_QUARTER)
-        free += np.bincount(days[part["free"].to_numpy()], minlength=LONGEST_QUARTER)
-    now = np.where(rows > 0, free > 0, known).astype(np.int8)
-    turned = np.flatnonzero((known >= 0) & (now != known))
-    changes = changes + np.isin(np.arange(LONGEST_QUARTER), turned).astype(np.int32)
-    state.update((now.tobytes(), changes.tobytes()))
-    if len(turned):
-        dates = [quarter + dt.timedelta(days=int(day)) for day in turned]
-        yield pd.DataFrame({"market": market, "listing_id": listing_id, "date": dates, "change": changes[turned], "free": now[turned] > 0})
-
-
-def availability_flips(calendar: DataFrame) -> DataFrame:
-    """Each night that a micro-batch shows free where the last word was taken, or the reverse.
-
-    The rows of one micro-batch are one look at the calendar: a listing is free
-    if any of its units is. State is kept for each listing and quarter, which
-    bounds it and spreads a listing of very many units.
-    """
-    quarter = F.trunc("date", "quarter")
-    rows = calendar.where("listing_id IS NOT NULL AND available IN ('t', 'f')").select(
-        "market",
-        "listing_id",
-        quarter.alias("quarter"),
-        F.date_diff("date", quarter).alias("day"),
-        (F.col("available") == "t").alias("free"),
-    )
-    return rows.groupBy("market", "listing_id", "quarter").applyInPandasWithState(
-        _flips, FLIPS, NIGHTS, "append", GroupStateTimeout.NoTimeout
+# The days of a listing's month with a known status, and those of them that are free.
+NIGHTS = struct("market STRING, listing_id BIGINT, month DATE, known INT, free INT")
+NIGHT = ("market", "listing_id", "date")
+
+
+def calendar_look(calendar: DataFrame) -> DataFrame:
+    """What some calendar rows say of each listing's month; a night is free if any of the listing's units is."""
+    rows = calendar.where("listing_id IS NOT NULL AND available IN ('t', 'f')")
+    return rows.groupBy("market", "listing_id", month()).agg(
+        day_set().alias("known"), day_set(F.col("available") == "t").alias("free")
     )
 
 
+def _epochs(spark: SparkSession, path: str, schema: T.StructType, epoch: int) -> DataFrame:
+    """What micro-batches before ``epoch`` stored, each in a folder of its own."""
+    full = T.StructType([*schema.fields, T.StructField("epoch", T.LongType())])
+    return read_if_written(spark, path, full).where(F.col("epoch") < epoch)
+
+
 def run_availability_flips(spark: SparkSession, source: FileStream, table_path: str, checkpoint: str) -> DataFrame:
-    """Append the changes that newly arrived calendar files bring to the table at ``table_path``."""
+    """Append the changes that newly arrived calendar files bring to the table at ``table_path``.
+
+    The rows of one micro-batch are one look at the calendar. A night changes
+    if a look shows it free where the last word was taken, or the reverse. What
+    is known of a listing's month is stored beside the checkpoint's own files
+    whenever a look brings rows for it. A replayed micro-batch starts from the
+    same earlier ones and writes the same rows.
+    """
+    nights = f"{checkpoint}/nights"
+
+    def compare(batch: DataFrame, epoch: int) -> None:
+        session = batch.sparkSession
+        look = calendar_look(batch).select("market", "listing_id", "month", F.struct("known", "free").alias("look"))
+        state = F.struct("epoch", "known", "free").alias("state")
+        both = _epochs(session, nights, NIGHTS, epoch).select("market", "listing_id", "month", state)
+        months = (
+            both.unionByName(look, allowMissingColumns=True)
+            .groupBy("market", "listing_id", "month")
+            .agg(F.max("state").alias("state"), F.max("look").alias("look"))
+            .where("look IS NOT NULL")
+        )
+        known, free = (F.coalesce(f"state.{c}", F.lit(0)) for c in ("known", "free"))
+        seen, now = F.col("look.known"), F.col("look.free")
+        after = months.select(
+            "market",
+            "listing_id",
+            "month",
+            known.bitwiseOR(seen).alias("known"),
+            free.bitwiseAND(F.bitwise_not(seen)).bitwiseOR(now).alias("free"),
+            known.bitwiseAND(seen).bitwiseAND(free.bitwiseXOR(now)).alias("turned"),
+        )
+        after.write.mode("overwrite").parquet(f"{nights}/epoch={epoch}")
+        stored = T.StructType([*NIGHTS.fields, T.StructField("turned", T.IntegerType())])
+        turned = each_day(session.read.schema(stored).parquet(f"{nights}/epoch={epoch}"), "turned", "free")
+        earlier = _epochs(session, table_path, FLIPS, epoch).select(*NIGHT, "change")
+        changes = (
+            earlier.unionByName(turned.select(*NIGHT, "free"), allowMissingColumns=True)
+            .groupBy(*NIGHT)
+            .agg((F.coalesce(F.max("change"), F.lit(0)) + 1).alias("change"), F.max("free").alias("free"))
+            .where("free IS NOT NULL")
+        )
+        changes.write.mode("overwrite").parquet(f"{table_path}/epoch={epoch}")
+
     query = (
-        availability_flips(source.read(spark))
-        .writeStream.format("parquet")
-        .option("path", table_path)
+        source.read(spark)
+        .writeStream.foreachBatch(compare)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
-    return spark.read.schema(FLIPS).parquet(table_path)
+    return read_if_written(spark, table_path, FLIPS).select(*FLIPS.fieldNames())
 
 
 # ---- incremental merges -----------------------------------------------------------
