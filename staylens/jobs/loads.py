@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from staylens.sources.csv import read_csv
 from staylens.sources.sinks import Layout, count_rows, output_root, point_table, save_counted, save_table
-from staylens.sources.staging import calendar_parse_report, stage_calendar
+from staylens.sources.staging import calendar_parse_report, stage_calendar, unparsed_money
 from staylens.plans.quality import calendar_failures
 from staylens.sources.tables import check_schema, read_table, table_path
 
@@ -71,7 +71,7 @@ def stage_market_table(spark: SparkSession, df: DataFrame, layout: Layout, table
     keyed = df.withColumn(PART, market_part(F.col("market")))
     name = save_table(keyed, layout, layout.staging, table, partition_by=(PART,))
     per_market_tables(spark, layout, table)
-    return spark.table(name).select(*df.columns)
+    return spark.table(name)
 
 
 def load_listings_into(spark: SparkSession, raw_root: str, layout: Layout, fmt: str = "parquet") -> DataFrame:
@@ -88,8 +88,11 @@ class CalendarLoad:
 def load_calendar_into(spark: SparkSession, raw_root: str, layout: Layout, fmt: str = "parquet") -> CalendarLoad:
     """Stage calendar rows typed, and record per market how many values did not parse."""
     raw = read_raw(spark, raw_root, "listing_calendar", fmt)
-    rows = stage_market_table(spark, stage_calendar(raw), layout, "calendar")
-    report = save_table(calendar_parse_report(raw), layout, layout.staging, "calendar_parse_report")
+    staged = stage_calendar(raw, *unparsed_money())
+    rows = stage_market_table(spark, staged, layout, "calendar")
+    files = layout.written[layout.name(layout.staging, "calendar")]
+    written = spark.read.schema(staged.schema).option("recursiveFileLookup", True).parquet(files)
+    report = save_table(calendar_parse_report(written), layout, layout.staging, "calendar_parse_report")
     return CalendarLoad(rows, spark.table(report))
 
 

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from staylens.functions import listing_flag, money
 
 
-def stage_calendar(raw: DataFrame) -> DataFrame:
+def stage_calendar(raw: DataFrame, *unparsed: F.Column) -> DataFrame:
     """Raw calendar rows with ``available`` as boolean and prices as doubles.
 
     One row per input row: repeats, rows from an earlier scrape and NULL
-    listing ids all stay.
+    listing ids all stay. ``unparsed`` columns are added at the end.
     """
     return raw.select(
         "listing_id",
@@ -28,18 +28,23 @@ def stage_calendar(raw: DataFrame) -> DataFrame:
         "minimum_nights",
         "maximum_nights",
         "market",
+        *unparsed,
     )
 
 
-def calendar_parse_report(raw: DataFrame) -> DataFrame:
-    """Per market: rows, and how many flags and money values did not parse."""
+UNPARSED = {"price": "_bad_price", "adjusted_price": "_bad_adjusted_price"}
+
 
-    def failed(text: str, parsed) -> F.Column:
-        return F.count_if(F.col(text).isNotNull() & parsed.isNull())
+def unparsed_money() -> list[F.Column]:
+    """For each money column of the raw calendar, whether it has a text that is no amount."""
+    return [(money(text).isNull() & F.col(text).isNotNull()).alias(name) for text, name in UNPARSED.items()]
 
-    return raw.groupBy("market").agg(
+
+def calendar_parse_report(staged: DataFrame) -> DataFrame:
+    """Per market: rows, and how many flags and money values did not parse."""
+    return staged.groupBy("market").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(listing_flag("available").isNull()).alias("bad_flags"),
-        failed("price", money("price")).alias("bad_prices"),
-        failed("adjusted_price", money("adjusted_price")).alias("bad_adjusted_prices"),
+        F.count_if(F.col("available").isNull()).alias("bad_flags"),
+        F.count_if(UNPARSED["price"]).alias("bad_prices"),
+        F.count_if(UNPARSED["adjusted_price"]).alias("bad_adjusted_prices"),
     )
