@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from staylens import MARKETS
 from staylens.functions import city_or_market
+from staylens.operators.months import day_set, each_day, month
 from staylens.operators.reshape import distinct_per_market, wide_to_long
 from staylens.sources.staging import stage_calendar
 from staylens.sources.tables import read_table
@@ -101,9 +102,15 @@ def apartments(listings: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def calendar_days(calendar: DataFrame) -> DataFrame:
     """Distinct (listing_id, date, available) of a typed calendar per market, NULL ids dropped."""
-    return distinct_per_market(
-        calendar.where(F.col("listing_id").isNotNull()), "listing_id", "date", "available"
+    free = F.col("available")
+    months = (
+        calendar.where(F.col("listing_id").isNotNull())
+        .groupBy("market", "listing_id", month())
+        .agg(day_set(free).alias("free"), day_set(~free).alias("taken"), day_set(free.isNull()).alias("unknown"))
     )
+    statuses = {"free": F.lit(True), "taken": F.lit(False), "unknown": F.lit(None).cast("boolean")}
+    sets = F.array(*[F.struct(status.alias("available"), F.col(name).alias("days")) for name, status in statuses.items()])
+    return each_day(months.select("listing_id", "month", F.inline(sets)), "days").select("listing_id", "date", "available")
 
 
 def review_days(reviews: DataFrame) -> DataFrame:
