@@ -126,9 +126,11 @@ def prices_at_reviews(calendar: DataFrame, reviews: DataFrame) -> DataFrame:
 
     Reviews and prices first shrink to one row for each listing and date, so
     that the window runs over a listing's days, however many rows they have.
+    Nights after the last review of all are nobody's latest, so they stay out.
     """
     nothing = F.lit(None).cast("double")
-    priced = calendar.where("price IS NOT NULL").select(*LISTING, "date", "price", F.lit(0).alias("review"))
+    in_time = F.coalesce(F.col("date") <= reviews.agg(F.max("date")).scalar(), F.lit(True))
+    priced = calendar.where(in_time & F.col("price").isNotNull()).select(*LISTING, "date", "price", F.lit(0).alias("review"))
     reviewed = reviews.select(*LISTING, "date", nothing.alias("price"), F.lit(1).alias("review"))
     days = (
         priced.unionByName(reviewed)
