@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.functions import month_start, ratio
+from staylens.operators.months import day_set, each_day, month, spread
 from staylens.operators.reshape import market_long
 from staylens.plans.market import monthly_unavailability_for
 from staylens.sources.sinks import Layout, output_root, save_table
@@ -94,9 +95,12 @@ def review_lags(calendar: DataFrame, reviews: DataFrame) -> DataFrame:
     calendar date therefore carries the last taken night of its unbroken run,
     and a review is joined to the date before it.
     """
-    days = (
-        calendar.where("listing_id IS NOT NULL").groupBy(*LISTING, "date").agg(F.bool_or(F.col("available") == "f").alias("taken"))
+    months = (
+        calendar.where("listing_id IS NOT NULL")
+        .groupBy(*LISTING, month())
+        .agg(day_set().alias("days"), day_set(F.col("available") == "f").alias("taken"))
     )
+    days = each_day(spread(months, *LISTING), "days", "taken")
     by_date = Window.partitionBy(*LISTING).orderBy("date")
     runs = days.withColumn("run", F.unix_date("date") - F.row_number().over(by_date))
     last = F.max(F.when(F.col("taken"), F.struct("date", "run"))).over(by_date).alias("last")
