@@ -18,8 +18,13 @@ LISTING = ("market", "listing_id")
 
 def stay_limit_changes(calendar: DataFrame) -> DataFrame:
     """Dates on which a listing's maximum stays differ from those of its date before."""
-    limits = (
+    months = (
         calendar.where("listing_id IS NOT NULL AND maximum_nights IS NOT NULL")
+        .groupBy(*LISTING, "maximum_nights", month())
+        .agg(day_set().alias("days"))
+    )
+    limits = (
+        each_day(spread(months, *LISTING), "days")
         .groupBy(*LISTING, "date")
         .agg(F.array_sort(F.collect_set("maximum_nights")).alias("limits_after"))
     )
