@@ -35,6 +35,16 @@ def calendar_failures(calendar: DataFrame, window_start: dt.date = CALENDAR_WIND
     )
 
 
+def counted_without(counted: DataFrame, known: DataFrame, count_name: str) -> DataFrame:
+    """Keys with their counts that equal no row of ``known``, which has the key columns alone.
+
+    The condition on the count holds for every key. It keeps the join above the
+    counting: by keys alone, Spark joins the rows first and has to sort them all.
+    """
+    same = [counted[c] == known[c] for c in known.columns]
+    return counted.join(known, [*same, counted[count_name] > 0], "left_anti")
+
+
 def orphan_rows(rows: DataFrame, listings: DataFrame, count_name: str) -> DataFrame:
     """(market, listing_id) of rows whose id no listing row of that market carries, with row counts.
 
@@ -47,14 +57,14 @@ def orphan_rows(rows: DataFrame, listings: DataFrame, count_name: str) -> DataFr
         .agg(F.count(F.lit(1)).alias(count_name))
     )
     known = listings.where(F.col("id").isNotNull()).select("market", F.col("id").alias("listing_id")).distinct()
-    return counted.join(known, ["market", "listing_id"], "left_anti").select("market", "listing_id", count_name)
+    return counted_without(counted, known, count_name)
 
 
 def unknown_neighbourhoods_for(listings: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     """Listing neighbourhoods missing from their market's list, exact text, with row counts."""
     counted = listings.groupBy("market", "neighbourhood").agg(F.count(F.lit(1)).alias("listing_rows"))
     known = neighbourhoods.select("market", "neighbourhood").distinct()
-    return counted.join(known, ["market", "neighbourhood"], "left_anti").select("market", "neighbourhood", "listing_rows")
+    return counted_without(counted, known, "listing_rows")
 
 
 def duplicate_versions_for(listings: DataFrame) -> DataFrame:

@@ -95,3 +95,16 @@ def test_orphan_rows_are_counted_before_the_anti_join(spark):
     text = plan(quality.orphan_calendar_listings(spark, data_dir("sf0.01")))
     join = text.index("LeftAnti")
     assert "partial_count" in text[join:], "calendar rows are counted below the join"
+
+
+@pytest.mark.parametrize("query", [quality.orphan_calendar_listings, quality.orphan_review_listings, quality.unknown_neighbourhoods])
+def test_no_single_rows_are_sorted_for_the_anti_join(spark, query):
+    """Where neither side is small, only counted keys reach the join."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(query(spark, data_dir("sf0.01")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    tree = text[: text.index("\n(1)")]
+    assert "Aggregate" in tree[tree.index("SortMergeJoin LeftAnti") :].split("Exchange")[0]
+    assert "Aggregate" not in tree[: tree.index("SortMergeJoin LeftAnti")], tree
