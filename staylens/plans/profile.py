@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.operators.months import day_set, month
 from staylens.sources.tables import SCHEMAS, read_table
 
 MEASURES = ("row_count", "null_count", "distinct_count")
@@ -18,6 +19,20 @@ def as_text(df: DataFrame, column: str) -> Column:
     return (value + 0.0 if dict(df.dtypes)[column] == "double" else value).cast("string").alias(column)
 
 
+def distinct_groups(df: DataFrame) -> DataFrame:
+    """df's rows in groups, with their number ``n`` and how many of them are distinct.
+
+    Rows that differ only by their ``date`` within a month are one group, which
+    leaves fewer and smaller rows to shuffle. Others are grouped by all columns.
+    """
+    n = F.count(F.lit(1)).alias("n")
+    if "date" not in df.columns:
+        return df.groupBy(*df.columns).agg(n).withColumn("different", F.lit(1))
+    others = [c for c in df.columns if c != "date"]
+    groups = df.groupBy(*others, month()).agg(n, day_set().alias("days"))
+    return groups.select(*others, F.col("month").alias("date"), "n", F.bit_count("days").alias("different"))
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column, and one named ``*`` for whole rows.
 
@@ -38,11 +53,11 @@ def column_profile(df: DataFrame) -> DataFrame:
         F.count("value").alias("distinct_count"),
     )
     any_null = reduce(Column.__or__, [F.col(c).isNull() for c in df.columns])
-    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).agg(
+    rows = distinct_groups(df).agg(
         F.lit("*").alias("column_name"),
         F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
         F.coalesce(F.sum(F.when(any_null, F.col("n"))), F.lit(0)).alias("null_count"),
-        F.count(F.lit(1)).alias("distinct_count"),
+        F.coalesce(F.sum("different"), F.lit(0)).alias("distinct_count"),
     )
     could_be_key = F.col("distinct_count") == F.col("row_count")
     return columns.withColumn("could_be_key", could_be_key & (F.col("null_count") == 0)).unionByName(

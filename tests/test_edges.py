@@ -118,3 +118,15 @@ def test_correlation_with_a_constant_column_is_null(spark):
     both = spark.range(0, 50, 1, 7).selectExpr("'Austin' AS market", "id AS price", "-2 * id AS free")
     [row] = pearson_by_market(both, "price", "free").collect()
     assert abs(row.correlation + 1) < 1e-12
+
+
+def test_profile_of_rows_that_differ_by_date(spark):
+    from staylens.plans.profile import column_profile, distinct_groups
+
+    days = ["2021-01-01", "2021-01-31", "2021-01-31", "2021-02-01", None, None]
+    rows = [(1, d) for d in days] + [(None, "2021-01-31"), (2, None)]
+    df = spark.createDataFrame(rows, "listing_id BIGINT, date STRING").withColumn("date", F.to_date("date"))
+    whole = column_profile(df).where("column_name = '*'").first()
+    assert tuple(whole) == ("*", 8, 4, 6, False)
+    assert distinct_groups(df).count() == 5, "one group for each listing and month"
+    assert tuple(column_profile(df.limit(0)).where("column_name = '*'").first()) == ("*", 0, 0, 0, True)
