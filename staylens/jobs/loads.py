@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from staylens.sources.csv import read_csv
 from staylens.sources.sinks import Layout, count_rows, output_root, point_table, save_counted, save_table
-from staylens.sources.staging import calendar_parse_report, stage_calendar, unparsed_money
+from staylens.sources.staging import calendar_parse_report, stage_checked_calendar
 from staylens.plans.quality import calendar_failures
 from staylens.sources.tables import check_schema, read_table, table_path
 
@@ -88,7 +88,7 @@ class CalendarLoad:
 def load_calendar_into(spark: SparkSession, raw_root: str, layout: Layout, fmt: str = "parquet") -> CalendarLoad:
     """Stage calendar rows typed, and record per market how many values did not parse."""
     raw = read_raw(spark, raw_root, "listing_calendar", fmt)
-    staged = stage_calendar(raw, *unparsed_money())
+    staged = stage_checked_calendar(raw)
     rows = stage_market_table(spark, staged, layout, "calendar")
     files = layout.written[layout.name(layout.staging, "calendar")]
     written = spark.read.schema(staged.schema).option("recursiveFileLookup", True).parquet(files)

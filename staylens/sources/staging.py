@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from staylens.functions import listing_flag, money
 
 
-def stage_calendar(raw: DataFrame, *unparsed: F.Column) -> DataFrame:
+def stage_calendar(raw: DataFrame, *others: F.Column) -> DataFrame:
     """Raw calendar rows with ``available`` as boolean and prices as doubles.
 
     One row per input row: repeats, rows from an earlier scrape and NULL
-    listing ids all stay. ``unparsed`` columns are added at the end.
+    listing ids all stay. ``others`` are added at the end.
     """
     return raw.select(
         "listing_id",
@@ -28,16 +28,20 @@ def stage_calendar(raw: DataFrame, *unparsed: F.Column) -> DataFrame:
         "minimum_nights",
         "maximum_nights",
         "market",
-        *unparsed,
+        *others,
     )
 
 
 UNPARSED = {"price": "_bad_price", "adjusted_price": "_bad_adjusted_price"}
 
 
-def unparsed_money() -> list[F.Column]:
-    """For each money column of the raw calendar, whether it has a text that is no amount."""
-    return [(money(text).isNull() & F.col(text).isNotNull()).alias(name) for text, name in UNPARSED.items()]
+def stage_checked_calendar(raw: DataFrame) -> DataFrame:
+    """``stage_calendar`` with whether each money column had a text that is no amount.
+
+    The texts are carried along until then, so that each is parsed once.
+    """
+    rows = stage_calendar(raw, *[F.col(text).alias(name) for text, name in UNPARSED.items()])
+    return rows.withColumns({name: F.col(text).isNull() & F.col(name).isNotNull() for text, name in UNPARSED.items()})
 
 
 def calendar_parse_report(staged: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ import io
 import pytest
 
 from staylens.plans import approx, explore, market, mart, quality, reports, trends
+from staylens.sources.staging import stage_checked_calendar
+from staylens.sources.tables import read_table
 from tests.conftest import data_dir
 
 READ_ONLY = [
@@ -103,3 +105,11 @@ def test_no_single_rows_are_sorted_for_the_anti_join(spark, query):
     text = plan(query(spark, data_dir("sf0.01")))
     tree = text[: text.index("\n(1)")]
     assert "Aggregate" not in tree[: tree.index("LeftAnti")], tree
+
+
+def test_staging_parses_each_amount_once(spark, sf0001):
+    staged = stage_checked_calendar(read_table(spark, sf0001, "listing_calendar"))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        staged.explain("extended")
+    assert out.getvalue().split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0].count("as double)") == 2
