@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +24,22 @@ from staylens.sources.tables import check_schema, read_table, table_path
 PART = "market_part"
 
 
+def market_folder(market: F.Column) -> F.Column:
+    """A folder-safe key per market, which every row needs: the bytes of a name of usual length as hex digits."""
+    return F.when(F.octet_length(market).between(1, 100), F.hex(market)).otherwise(market_part(market))
+
+
+def market_parts(spark: SparkSession, folders: list[str]) -> dict[str, str]:
+    """The ``market_part`` of each ``market_folder``."""
+    coded = [folder for folder in folders if "_" not in folder]
+    rows = spark.createDataFrame(pa.table({"folder": pa.array(coded, pa.string())}))
+    market = F.unhex("folder").cast("string")
+    return {folder: folder for folder in folders} | dict(rows.select("folder", market_part(market)).collect())
+
+
 def market_part(market: F.Column) -> F.Column:
-    """A folder-safe key per market: a lower-case slug, then a hash of the exact
-    text, so two spellings never share a folder."""
+    """A readable key per market: a lower-case slug, then a hash of the exact
+    text, so two spellings never share one."""
     slug = F.regexp_replace(F.lower(market), "[^a-z0-9]+", "_")
     tag = F.lower(F.hex(F.xxhash64(market)))
     return F.when(market.isNull(), F.lit("no_market")).otherwise(F.concat(slug, F.lit("_"), tag))
@@ -41,6 +55,8 @@ def per_market_tables(spark: SparkSession, layout: Layout, table: str) -> list[s
     staged = spark.table(layout.name(layout.staging, table))
     found = (re.match(rf"(.*/{PART}=([^/]+))/", file) for file in staged.inputFiles())
     folders = {m[2]: m[1] for m in found if m}
+    parts = market_parts(spark, list(folders))
+    folders = {parts[key]: folder for key, folder in folders.items()}
     slugs = {part: re.sub(r"_[0-9a-f]+$", "", part).strip("_") or "market" for part in sorted(folders)}
     names = []
     for part, slug in slugs.items():
@@ -68,7 +84,7 @@ def read_raw(spark: SparkSession, raw_root: str, name: str, fmt: str = "parquet"
 
 def stage_market_table(spark: SparkSession, df: DataFrame, layout: Layout, table: str) -> DataFrame:
     """Write ``df`` as the all-markets staging table and one table per market."""
-    keyed = df.withColumn(PART, market_part(F.col("market")))
+    keyed = df.withColumn(PART, market_folder(F.col("market")))
     name = save_table(keyed, layout, layout.staging, table, partition_by=(PART,))
     per_market_tables(spark, layout, table)
     return spark.table(name)

@@ -243,3 +243,15 @@ def test_merge_reads_its_input_once_and_keeps_nothing_on_executors(spark, sf0001
     assert source.storageLevel.useDisk is source.storageLevel.useMemory is False
     dump = read_json_lines(spark, f"{scratch}/runs/listing_cleanse/s/input", source.select(*cleanse.LISTING_MERGE.inputs).schema)
     assert_same_frames(dump, source.select(*cleanse.LISTING_MERGE.inputs))
+
+
+def test_every_odd_market_name_has_its_table(spark, scratch):
+    markets = ["Los Angeles", "los angeles", "L'Aquila", "Köln", "a/b=%41", "x" * 150, "", " ", None]
+    days = [(i, dt.date(2021, 1, 1), m) for i, m in enumerate(markets)]
+    layout = Layout(scratch)
+    staged = loads.stage_market_table(spark, spark.createDataFrame(days, "listing_id BIGINT, date DATE, market STRING"), layout, "odd_reviews")
+    names = loads.per_market_tables(spark, layout, "odd_reviews")
+    assert {"staging.odd_reviews_l_aquila", "staging.odd_reviews_k_ln", "staging.odd_reviews_no_market"} <= set(names)
+    assert sum(name.startswith("staging.odd_reviews_los_angeles_") for name in names) == 2
+    assert [spark.table(name).count() for name in names] == [1] * len(markets)
+    assert {r["market"] for name in names for r in spark.table(name).collect()} == {r["market"] for r in staged.collect()} == set(markets)

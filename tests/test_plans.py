@@ -5,7 +5,9 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
+from staylens.jobs.loads import market_folder
 from staylens.plans import approx, explore, market, mart, quality, reports, trends
 from staylens.sources.staging import stage_checked_calendar
 from staylens.sources.tables import read_table
@@ -113,3 +115,7 @@ def test_staging_parses_each_amount_once(spark, sf0001):
     with contextlib.redirect_stdout(out):
         staged.explain("extended")
     assert out.getvalue().split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0].count("as double)") == 2
+
+
+def test_folder_key_of_an_ordinary_market_is_plain_hex(spark):
+    assert spark.createDataFrame([("LA",)], "market STRING").select(market_folder(F.col("market"))).first()[0] == "4C41"
